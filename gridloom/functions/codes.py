@@ -77,8 +77,8 @@ def crop_parts(label) -> dict[str, Column]:
     """
     words = F.split(_c(label), " ")
     n = F.size(words)
-    crop = F.array_join(F.slice(words, F.lit(1), n - 2), " ")
-    irrigation = F.element_at(words, -2)
-    intensity = F.element_at(words, -1)
+    crop = F.array_join(F.slice(words, F.lit(1), F.greatest(n - 2, F.lit(0))), " ")
+    irrigation = F.try_element_at(words, F.lit(-2))
+    intensity = F.try_element_at(words, F.lit(-1))
     combo = F.concat(crop, F.substring(intensity, 1, 1), F.substring(irrigation, 1, 1))
     return {"crop": crop, "irrigation": irrigation, "intensity": intensity, "combo": combo}

@@ -39,5 +39,12 @@ def number_rows(
     w_off = Window.partitionBy(*part).orderBy(*[_sort_col(c, nulls_first) for c in groups]).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    keyed = local.join(bounded_broadcast(offsets), [*part, *groups], "inner") if (part or groups) else local.withColumn("_off", F.lit(0))
+    keys = [*part, *groups]
+    if not keys:
+        keyed = local.withColumn("_off", F.lit(0))
+    else:
+        # Null-safe: a null group key is a group of its own, not a lost row.
+        offs = bounded_broadcast(offsets.select(*[F.col(k).alias("_k_" + k) for k in keys], "_off"))
+        cond = [local[k].eqNullSafe(offs["_k_" + k]) for k in keys]
+        keyed = local.join(offs, cond, "inner").drop(*["_k_" + k for k in keys])
     return keyed.withColumn(out, (F.col("_off") + F.col("_rn") + F.lit(start)).cast("long")).drop("_rn", "_off")
