@@ -35,6 +35,7 @@ from gridloom.operators.relational import (
     flatten_crosswalk,
     latest,
     timeslices_frame,
+    typed_base,
     typed_national,
     upsert,
     years_frame,
@@ -122,22 +123,36 @@ def current_national(national_rows: DataFrame, rule: Rule, horizon: tuple[int, i
     return cur
 
 
-def map_to_shared(rows: DataFrame, crosswalk: DataFrame, rule: Rule) -> DataFrame:
+def crosswalk_dictionary(crosswalk: DataFrame) -> DataFrame:
+    """(country, name, kind, shared) for every listed national name, size-checked for broadcast.
+
+    Technology kinds map to shared technology codes, the demand kind to
+    shared demand fuels.  Built once and shared by every rule of a run.
+    """
+    flat = flatten_crosswalk(crosswalk.filter(F.col("kind").isin([*TECHNOLOGY_KINDS, DEMAND_KIND])))
+    shared = F.when(F.col("kind") == DEMAND_KIND, demand_fuel_code("code", "node")).otherwise(
+        technology_code("kind", "code", "node"))
+    return bounded_broadcast(
+        flat.select("country", F.col("source").alias("name"), "kind", shared.alias("shared")).distinct())
+
+
+def map_to_shared(rows: DataFrame, crosswalk: DataFrame, rule: Rule, dictionary: DataFrame | None = None) -> DataFrame:
     """Attach the shared code of every crosswalk entry listing a row's name.
 
     Exact match on (country, name); a name under two codes or nodes feeds
     each, unlisted names drop out.  Adds a ``shared`` column.
     """
-    flat = flatten_crosswalk(crosswalk.filter(F.col("kind").isin(list(rule.kinds))))
-    if rule.name_col == "fuel":
-        shared = demand_fuel_code("code", "node")
-    else:
-        shared = technology_code("kind", "code", "node")
-    dictionary = bounded_broadcast(flat.select("country", F.col("source").alias(rule.name_col), shared.alias("shared")).distinct())
-    return rows.join(dictionary, ["country", rule.name_col])
+    if dictionary is None:
+        dictionary = crosswalk_dictionary(crosswalk)
+    d = dictionary.filter(F.col("kind").isin(list(rule.kinds))).select(
+        "country", F.col("name").alias(rule.name_col), "shared").distinct()
+    return rows.join(d, ["country", rule.name_col])
 
 
-def harmonised_updates(national_rows: DataFrame, crosswalk: DataFrame, rule: Rule, horizon: tuple[int, int] | None = HORIZON) -> DataFrame:
+def harmonised_updates(
+    national_rows: DataFrame, crosswalk: DataFrame, rule: Rule, horizon: tuple[int, int] | None = HORIZON,
+    dictionary: DataFrame | None = None,
+) -> DataFrame:
     """Aggregated shared-model rows of one parameter, before the upsert.
 
     Columns follow ``rule.out_key`` plus ``value``.
@@ -146,7 +161,7 @@ def harmonised_updates(national_rows: DataFrame, crosswalk: DataFrame, rule: Rul
     grain = ["country", rule.name_col] + (["year"] if rule.has_year else [])
     # Pre-aggregate to one row per national name and year before the join.
     partial = cur.groupBy(*grain).agg(F.sum("value").alias("s"), F.count("value").alias("n"))
-    mapped = map_to_shared(partial, crosswalk, rule)
+    mapped = map_to_shared(partial, crosswalk, rule, dictionary)
     out_grain = ["shared"] + (["year"] if rule.has_year else [])
     totals = mapped.groupBy(*out_grain).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     if rule.agg == "sum":
@@ -174,18 +189,15 @@ def harmonised_updates(national_rows: DataFrame, crosswalk: DataFrame, rule: Rul
 
 def base_table(base_rows: DataFrame, rule: Rule, horizon: tuple[int, int] | None = HORIZON) -> DataFrame:
     """Current rows of the rule's base table, keyed like the output."""
-    rows = base_rows.filter(F.col("table_name") == rule.table)
-    from gridloom.operators.relational import typed_base
-
-    rows = typed_base(rows)
+    rows = typed_base(base_rows.filter(F.col("table_name") == rule.table))
     if rule.has_year and horizon is not None:
         rows = clip_years(rows, horizon)
     return rows.select(*rule.out_key, "line_no", "value")
 
 
-def harmonize(inputs: Inputs, rule: Rule, horizon: tuple[int, int] = HORIZON) -> DataFrame:
+def harmonize(inputs: Inputs, rule: Rule, horizon: tuple[int, int] = HORIZON, dictionary: DataFrame | None = None) -> DataFrame:
     """Shared-model table of one parameter after national data overrides the base."""
-    updates = harmonised_updates(inputs.national_rows, inputs.crosswalk, rule, horizon)
+    updates = harmonised_updates(inputs.national_rows, inputs.crosswalk, rule, horizon, dictionary)
     base = base_table(inputs.base_rows, rule, horizon)
     return upsert(base, updates, rule.out_key)
 

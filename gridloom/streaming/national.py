@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridloom.operators.relational import NATIONAL_KEY, latest, typed_national, upsert
-from gridloom.plans.harmonize import RULES, base_table, current_national, map_to_shared
+from gridloom.plans.harmonize import RULES, base_table, crosswalk_dictionary, current_national, map_to_shared
 from gridloom.plans.national import VERSION_ORDER, VERSION_PAYLOAD
 from gridloom.session import scratch_path
 from gridloom.settings import GLOBAL_REGION, HORIZON
@@ -146,6 +146,7 @@ def run_incremental_capital_cost(
     updates upserted, within the horizon.
     """
     rule = RULES["CapitalCost"]
+    dictionary = crosswalk_dictionary(crosswalk)
     national = VersionedTable(spark, f"{state_root}/national", NAT_COST_SCHEMA)
     shared = VersionedTable(spark, f"{state_root}/shared", SHARED_COST_SCHEMA)
 
@@ -156,10 +157,10 @@ def run_incremental_capital_cost(
             ["country", "technology", "year"], ["submitted_at", "line_no"], ["value"],
         ).select(*[f.name for f in NAT_COST_SCHEMA.fields])
         merged = merged.persist()
-        touched = map_to_shared(fresh.select("country", "technology", "year").distinct(), crosswalk, rule).select(
+        touched = map_to_shared(fresh.select("country", "technology", "year").distinct(), crosswalk, rule, dictionary).select(
             "shared", "year").distinct()
         recomputed = (
-            map_to_shared(merged, crosswalk, rule)
+            map_to_shared(merged, crosswalk, rule, dictionary)
             .join(touched, ["shared", "year"])
             .groupBy("shared", "year").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
             .select(F.lit(GLOBAL_REGION).alias("region"), F.col("shared").alias("technology"), "year", "value")
