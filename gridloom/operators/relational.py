@@ -139,3 +139,51 @@ def first_position(df: DataFrame, key: Sequence[str], order: Column | str, paylo
     order = F.col(order) if isinstance(order, str) else order
     best = F.min(F.struct(order.alias("_o"), *[F.col(c) for c in payload])).alias("_b")
     return df.groupBy(*key).agg(best).select(*key, F.col("_b._o").alias("_order"), *[F.col("_b." + c).alias(c) for c in payload])
+
+
+def relabel(df: DataFrame, **constants) -> DataFrame:
+    """Overwrite dimensions with constants (region='GLOBAL', emission='CO2', ...)."""
+    return df.withColumns({k: F.lit(v) for k, v in constants.items()})
+
+
+def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a missing field (in ``columns``, or in any column)."""
+    return df.dropna(how="any", subset=list(columns) if columns else None)
+
+
+def replicate_modes(df: DataFrame, modes: Sequence[int] = (1, 2)) -> DataFrame:
+    """Discard the source mode and copy each row to every mode in ``modes``."""
+    return df.withColumn("mode_of_operation", F.explode(F.array(*[F.lit(int(m)) for m in modes])))
+
+
+def timeslice_labels(seasons: DataFrame, dayparts: DataFrame) -> DataFrame:
+    """Timeslices as the product of season and daypart labels, season first (S1D1 ... S2D4).
+
+    Both inputs are (label, ord); the result is (timeslice, ord) in season-major order.
+    """
+    s = seasons.select(F.col("label").alias("s"), F.col("ord").alias("so"))
+    d = dayparts.select(F.col("label").alias("d"), F.col("ord").alias("do"))
+    n = d.agg(F.count(F.lit(1)).alias("n"))
+    return s.crossJoin(F.broadcast(d)).crossJoin(F.broadcast(n)).select(
+        F.concat("s", "d").alias("timeslice"), (F.col("so") * F.col("n") + F.col("do")).alias("ord"))
+
+
+def merge_set(base: DataFrame, new: DataFrame, replace: bool = False) -> DataFrame:
+    """Members of a set after adding new ones.
+
+    ``base`` and ``new`` are (member, ord).  Base members keep their order and
+    new members follow in theirs, each member once at its first position; with
+    ``replace`` the new members are the whole set.  Returns (member, ord,
+    origin) where ord orders the merged set.
+    """
+    tagged_new = new.select("member", F.lit(1).alias("_src"), F.col("ord").alias("_ord"))
+    if replace:
+        merged = tagged_new
+    else:
+        merged = base.select("member", F.lit(0).alias("_src"), F.col("ord").alias("_ord")).unionByName(tagged_new)
+    first = merged.groupBy("member").agg(F.min(F.struct("_src", "_ord")).alias("_f"))
+    return first.select(
+        "member",
+        F.struct(F.col("_f._src"), F.col("_f._ord")).alias("ord"),
+        F.when(F.col("_f._src") == 0, F.lit("base")).otherwise(F.lit("new")).alias("origin"),
+    )

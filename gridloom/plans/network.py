@@ -1,7 +1,10 @@
 """Generation of the technology-commodity network from the structure spec.
 
 Every spec country expands to its nodes (one join), and each generator is a
-set of edge templates evaluated over (node x spec item) rows.  Creation
+set of edge templates evaluated over (node x spec item) rows.  The spec
+tables (end uses, plants, flows, transformations) are fixed-size
+configuration and are broadcast directly; base sets grow with the model and
+are broadcast only after a size check.  Creation
 guards -- "only if the technology is not yet in the base" -- are anti joins
 against the base sets; "the first plant with that fuel creates it" is a
 minimum over the spec order.  Edges are year-free until the last step.
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.codes import plant_fuel
 from gridloom.operators.edges import drop_zero, edge, emit, per_year
-from gridloom.operators.relational import members
+from gridloom.operators.relational import bounded_broadcast, members
 from gridloom.settings import HORIZON
 from gridloom.sources.tables import Inputs
 
@@ -46,7 +49,8 @@ def _base_set(base_members: DataFrame | None, set_name: str, col: str) -> DataFr
 
 
 def _new_only(df: DataFrame, existing: DataFrame | None, col: str) -> DataFrame:
-    return df if existing is None else df.join(F.broadcast(existing), col, "left_anti")
+    # Base sets grow with the model: broadcast only after a size check.
+    return df if existing is None else df.join(bounded_broadcast(existing), col, "left_anti")
 
 
 # ---------------------------------------------------------------- demand side
@@ -200,7 +204,7 @@ def unused_boundary_fuels_from(flows: DataFrame, end_uses: DataFrame, plants: Da
         .unionByName(plants.filter(F.col("type").isNull() | (F.col("type") != "RNW")).select(plant_fuel("plant").alias("fuel")))
         .distinct()
     )
-    return flows.select("kind", "fuel").distinct().join(F.broadcast(known), "fuel", "left_anti").select("kind", "fuel")
+    return flows.select("kind", "fuel").distinct().join(bounded_broadcast(known), "fuel", "left_anti").select("kind", "fuel")
 
 
 # ---------------------------------------------------------------- transformations

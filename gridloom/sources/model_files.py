@@ -65,3 +65,24 @@ def read_set(spark: SparkSession, folder: str, set_name: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/{set_name}.csv"
     raw = spark.read.schema("VALUE string").option("header", True).csv(path)
     return raw.select(F.trim("VALUE").alias("member")).filter(F.length("member") > 0)
+
+
+def read_national_folders(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """One parameter from every country's model folder, as delivered.
+
+    National models sit in ``root/<node>/<table>.csv``; the country is the
+    first three letters of the folder name, taken from each row's file path
+    so that one scan covers every country.  Header-only files are valid.
+    """
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in parameter_schema(table).fields])
+    raw = (
+        spark.read.schema(text_schema).option("header", True).option("enforceSchema", False)
+        .csv(f"{root.rstrip('/')}/*/{table}.csv")
+        .withColumn("_path", F.col("_metadata.file_path"))
+    )
+    folder = F.element_at(F.split(F.col("_path"), "/"), -2)
+    cols = [F.substring(folder, 1, 3).alias("country")]
+    for c in index_of(table):
+        h = FILE_HEADER[c]
+        cols.append((F.col(h).try_cast("double").try_cast("int") if c in INT_COLUMNS else F.col(h)).alias(c))
+    return raw.select(*cols, F.col("VALUE").try_cast("double").alias("value"))
