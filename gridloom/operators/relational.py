@@ -2,10 +2,11 @@
 
 Design notes for large inputs:
 
-* "Latest version per key" is a hash aggregate of ``max(struct(order...,
+* "Latest version per key" is an aggregate of ``max(struct(order...,
   payload...))``.  It combines map-side, so a key that holds a third of all
   rows is reduced inside each input task before the shuffle, unlike a
-  ``row_number`` window that sorts a whole group in one task.
+  ``row_number`` window that sorts a whole group in one task.  Grouping on a
+  64-bit key hash first keeps its sort cheap.
 * An upsert is one more aggregate over the union of base and update rows,
   keyed like the target table, with the update side ranked first.  One
   shuffle replaces "dedupe base, anti-join, union".
@@ -44,7 +45,17 @@ def latest(df: DataFrame, key: Sequence[str], order: Sequence[str], payload: Seq
     fields sort lowest.  Returns ``key + order + payload`` columns.
     """
     best = F.max(F.struct(*[F.col(c) for c in list(order) + list(payload)])).alias("_best")
-    return df.groupBy(*key).agg(best).select(*key, *[F.col("_best." + c).alias(c) for c in list(order) + list(payload)])
+    return df.groupBy(_key_hash(key), *key).agg(best).select(*key, *[F.col("_best." + c).alias(c) for c in list(order) + list(payload)])
+
+
+def _key_hash(key: Sequence[str]) -> Column:
+    """A 64-bit hash of the key, grouped on first.
+
+    ``max(struct)`` runs as a sort-based aggregate; with the hash first, the
+    sort compares one long and reads the key's strings only for equal hashes.
+    The key columns stay in the grouping, so colliding keys are never merged.
+    """
+    return F.xxhash64(*[F.col(c) for c in key]).alias("_key_hash")
 
 
 def upsert(base: DataFrame, updates: DataFrame, key: Sequence[str], value: str = "value", order: str = "line_no") -> DataFrame:
@@ -55,7 +66,7 @@ def upsert(base: DataFrame, updates: DataFrame, key: Sequence[str], value: str =
     """
     b = base.select(*key, F.lit(0).alias("_rank"), F.col(order).alias("_order"), F.col(value).alias("_value"))
     u = updates.select(*key, F.lit(1).alias("_rank"), F.lit(None).cast("long").alias("_order"), F.col(value).alias("_value"))
-    merged = b.unionByName(u).groupBy(*key).agg(F.max(F.struct("_rank", "_order", "_value")).alias("_best"))
+    merged = b.unionByName(u).groupBy(_key_hash(key), *key).agg(F.max(F.struct("_rank", "_order", "_value")).alias("_best"))
     return merged.select(*key, F.col("_best._value").alias(value))
 
 
