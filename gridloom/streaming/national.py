@@ -21,7 +21,7 @@ from gridloom.plans.national import VERSION_ORDER, VERSION_PAYLOAD
 from gridloom.session import scratch_path
 from gridloom.settings import GLOBAL_REGION, HORIZON
 from gridloom.sources.tables import SCHEMAS, Inputs
-from gridloom.streaming.state import VersionedTable
+from gridloom.streaming.state import PartitionedVersions, VersionedTable
 
 # File name of the national deliveries inside an input folder.
 NATIONAL_FILE = "national_rows.parquet"
@@ -63,11 +63,22 @@ def merge_current(previous: DataFrame, batch: DataFrame) -> DataFrame:
 def run_current_national_rows(
     spark: SparkSession, source: str, state_root: str, pattern: str = "*.parquet", files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Merge every delivered line into the current-rows table; returns the table after the run."""
-    table = VersionedTable(spark, f"{state_root}/table", CURRENT_SCHEMA)
+    """Merge every delivered line into the current-rows table; returns the table after the run.
+
+    The table is partitioned by country and parameter; a micro-batch reads
+    and rewrites only the partitions its lines belong to.
+    """
+    table = PartitionedVersions(spark, f"{state_root}/table", CURRENT_SCHEMA, ["country", "param"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write(merge_current(table.read(before=batch_id), batch), batch_id)
+        batch = batch.persist()
+        try:
+            # One row per (country, param) present in the batch: small, and needed to pick partitions.
+            touched = [tuple(r) for r in batch.select("country", "param").distinct().collect()]
+            previous = table.read(before=batch_id, only=touched)
+            table.write(merge_current(previous, batch), batch_id)
+        finally:
+            batch.unpersist()
 
     _run(national_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(merge), f"{state_root}/checkpoint")
     return table.read()
@@ -147,29 +158,35 @@ def run_incremental_capital_cost(
     """
     rule = RULES["CapitalCost"]
     dictionary = crosswalk_dictionary(crosswalk)
-    national = VersionedTable(spark, f"{state_root}/national", NAT_COST_SCHEMA)
+    national = PartitionedVersions(spark, f"{state_root}/national", NAT_COST_SCHEMA, ["country"])
     shared = VersionedTable(spark, f"{state_root}/shared", SHARED_COST_SCHEMA)
+    cols = [f.name for f in NAT_COST_SCHEMA.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = current_national(batch, rule, horizon)
-        merged = latest(
-            national.read(before=batch_id).unionByName(fresh.select(*[f.name for f in NAT_COST_SCHEMA.fields])),
-            ["country", "technology", "year"], ["submitted_at", "line_no"], ["value"],
-        ).select(*[f.name for f in NAT_COST_SCHEMA.fields])
-        merged = merged.persist()
-        touched = map_to_shared(fresh.select("country", "technology", "year").distinct(), crosswalk, rule, dictionary).select(
-            "shared", "year").distinct()
-        recomputed = (
-            map_to_shared(merged, crosswalk, rule, dictionary)
-            .join(touched, ["shared", "year"])
-            .groupBy("shared", "year").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
-            .select(F.lit(GLOBAL_REGION).alias("region"), F.col("shared").alias("technology"), "year", "value")
-        )
-        prev = shared.read(before=batch_id)
-        keep = prev.join(recomputed.select("technology", "year"), ["technology", "year"], "left_anti")
-        national.write(merged, batch_id)
-        shared.write(keep.unionByName(recomputed), batch_id)
-        merged.unpersist()
+        fresh = current_national(batch, rule, horizon).select(*cols).persist()
+        try:
+            # A shared technology is fed only by its own country's names, so the
+            # countries in the batch bound both the rows to re-read and the keys to recompute.
+            touched = [tuple(r) for r in fresh.select("country").distinct().collect()]
+            merged = latest(
+                national.read(before=batch_id, only=touched).unionByName(fresh),
+                ["country", "technology", "year"], ["submitted_at", "line_no"], ["value"],
+            ).select(*cols).persist()
+            keys = map_to_shared(fresh.select("country", "technology", "year").distinct(), crosswalk, rule, dictionary).select(
+                "shared", "year").distinct()
+            recomputed = (
+                map_to_shared(merged, crosswalk, rule, dictionary)
+                .join(keys, ["shared", "year"])
+                .groupBy("shared", "year").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
+                .select(F.lit(GLOBAL_REGION).alias("region"), F.col("shared").alias("technology"), "year", "value")
+            )
+            prev = shared.read(before=batch_id)
+            keep = prev.join(recomputed.select("technology", "year"), ["technology", "year"], "left_anti")
+            national.write(merged, batch_id)
+            shared.write(keep.unionByName(recomputed), batch_id)
+            merged.unpersist()
+        finally:
+            fresh.unpersist()
 
     stream = national_stream(spark, source, pattern, files_per_batch).filter(F.col("param") == rule.table)
     _run(stream.writeStream.foreachBatch(merge), f"{state_root}/checkpoint")

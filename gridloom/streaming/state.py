@@ -11,6 +11,7 @@ batch runs next.  Readers take the newest complete version (one with a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -50,3 +51,92 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(version))
+
+
+class PartitionedVersions:
+    """A table partitioned by some columns, where each micro-batch rewrites only the partitions it touches.
+
+    Batch ``n`` writes the new content of its touched partitions under
+    ``root/v=n/<col>=<value>/...``.  The current table is, for every partition,
+    the newest version that wrote it.  Partitions are found by listing
+    folders (one entry per partition, not per row), so a batch that touches
+    one country's deliveries reads and writes that country's rows only.
+    Replaying batch ``n`` reads versions older than ``n`` and rewrites
+    ``v=n``, so the result does not change.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_cols: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition_cols = partition_cols
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf), jvm
+
+    def partitions(self, before: int | None = None) -> dict[tuple[str, ...], str]:
+        """Newest folder of every partition written by a complete version older than ``before``."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return {}
+        found: dict[tuple[str, ...], tuple[int, str]] = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("v="):
+                continue
+            version = int(name[2:])
+            if before is not None and version >= before:
+                continue
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            paths = [status.getPath()]
+            for _ in self.partition_cols:
+                paths = [c.getPath() for p in paths for c in fs.listStatus(p) if c.isDirectory() and "=" in c.getPath().getName()]
+            for p in paths:
+                parts, q = [], p
+                for _ in self.partition_cols:
+                    parts.append(q.getName())
+                    q = q.getParent()
+                key = tuple(reversed(parts))
+                if key not in found or found[key][0] < version:
+                    found[key] = (version, p.toString())
+        return {k: v[1] for k, v in found.items()}
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        # Rows carry their partition values as data columns too, so leaf folders read directly.
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, before: int | None = None, only: list[tuple] | None = None) -> DataFrame:
+        """Current rows (as of versions older than ``before``), optionally of some partitions only."""
+        parts = self.partitions(before)
+        if only is not None:
+            wanted = {tuple(f"{c}={_escape(v)}" for c, v in zip(self._folder_cols, key)) for key in only}
+            parts = {k: v for k, v in parts.items() if k in wanted}
+        return self._read_paths(sorted(parts.values()))
+
+    @property
+    def _folder_cols(self) -> list[str]:
+        return ["_part_" + c for c in self.partition_cols]
+
+    def write(self, df: DataFrame, version: int) -> None:
+        out = df.select(*[f.name for f in self.schema.fields])
+        out = out.withColumns({"_part_" + c: F.col(c) for c in self.partition_cols})
+        out.write.mode("overwrite").partitionBy(*self._folder_cols).parquet(f"{self.root}/v={version:012d}")
+
+
+def _escape(value) -> str:
+    """Folder-name form of a partition value, as Spark writes it."""
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    out = []
+    for ch in str(value):
+        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:
+            out.append("%%%02X" % ord(ch))
+        else:
+            out.append(ch)
+    return "".join(out)

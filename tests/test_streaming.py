@@ -76,3 +76,22 @@ def test_incremental_capital_cost_equals_batch(spark, tmp_path, tables, deliveri
     streamed = streaming.run_incremental_capital_cost(
         spark, folder, inp.crosswalk, inp.base_rows, str(tmp_path / "cost"), files_per_batch=1)
     assert sorted_rows(streamed) == sorted_rows(harmonize(inp, RULES["CapitalCost"]))
+
+
+def test_partitioned_state_keeps_untouched_partitions(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from gridloom.streaming.state import PartitionedVersions
+
+    schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("param", T.StringType()),
+                           T.StructField("value", T.DoubleType())])
+    table = PartitionedVersions(spark, str(tmp_path / "t"), schema, ["country", "param"])
+    # Made-up partition values, one with characters that need escaping in folder names and one null.
+    first = [("AAA", "Cost", 1.0), ("B/B=", "Cost", 2.0), (None, "Cost", 3.0)]
+    table.write(spark.createDataFrame(first, schema), 0)
+    table.write(spark.createDataFrame([("AAA", "Cost", 10.0)], schema), 1)
+    got = sorted((tuple(r) for r in table.read().collect()), key=str)
+    assert got == sorted([("AAA", "Cost", 10.0), ("B/B=", "Cost", 2.0), (None, "Cost", 3.0)], key=str)
+    assert sorted(tuple(r) for r in table.read(only=[("B/B=", "Cost")]).collect()) == [("B/B=", "Cost", 2.0)]
+    assert [tuple(r) for r in table.read(only=[(None, "Cost")]).collect()] == [(None, "Cost", 3.0)]
+    assert sorted(tuple(r) for r in table.read(before=1, only=[("AAA", "Cost")]).collect()) == [("AAA", "Cost", 1.0)]
