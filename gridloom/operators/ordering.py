@@ -1,10 +1,13 @@
 """Consecutive row numbers over a whole table without a one-task window.
 
-A window with no partition clause sorts every row in a single task.  Here
-rows are numbered inside ordered groups (a window partitioned by the group),
-each group's size is counted, and a running total over the small table of
-group sizes gives every group its offset.  The groups must be a prefix of
-the sort order, so that group order and row order agree.
+A window with no partition clause sorts every row in a single task, and a
+window per group puts a hot group in a single task.  Instead rows are
+range-partitioned on the sort key (Spark samples the key to balance the
+ranges), sorted within each range, and given a per-range row id.  The ranges
+are written with ``checkpoint()`` so that the counting pass and the
+numbering pass see the same partitioning, even after a lost executor.  A
+small table of per-range counts -- at most one row per (range, numbering
+partition) -- gives every range its offset.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.operators.relational import bounded_broadcast
+from gridloom.session import shared_dir
 
 
 def _sort_col(c: str | Column, nulls_first: bool) -> Column:
@@ -25,26 +28,36 @@ def _sort_col(c: str | Column, nulls_first: bool) -> Column:
 def number_rows(
     df: DataFrame,
     partition: Sequence[str],
-    groups: Sequence[str],
     order: Sequence[str],
     start: int = 0,
     out: str = "position",
     nulls_first: bool = True,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Number rows ``start, start+1, ...`` within each ``partition`` by ``groups + order``."""
+    """Number rows ``start, start+1, ...`` within each ``partition`` value, in ``order``.
+
+    Rows that tie on ``partition + order`` get consecutive numbers in an
+    unspecified order among themselves.
+    """
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [_sort_col(c, True) for c in partition] + [_sort_col(c, nulls_first) for c in order]
+    shared_dir(spark)
+    ranged = (
+        df.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumns({"_range": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
+        .checkpoint(eager=True)
+    )
     part = list(partition)
-    w_in = Window.partitionBy(*part, *groups).orderBy(*[_sort_col(c, nulls_first) for c in order])
-    local = df.withColumn("_rn", F.row_number().over(w_in) - 1)
-    sizes = local.groupBy(*part, *groups).agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy(*part).orderBy(*[_sort_col(c, nulls_first) for c in groups]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    keys = [*part, *groups]
-    if not keys:
-        keyed = local.withColumn("_off", F.lit(0))
-    else:
-        # Null-safe: a null group key is a group of its own, not a lost row.
-        offs = bounded_broadcast(offsets.select(*[F.col(k).alias("_k_" + k) for k in keys], "_off"))
-        cond = [local[k].eqNullSafe(offs["_k_" + k]) for k in keys]
-        keyed = local.join(offs, cond, "inner").drop(*["_k_" + k for k in keys])
-    return keyed.withColumn(out, (F.col("_off") + F.col("_rn") + F.lit(start)).cast("long")).drop("_rn", "_off")
+    counts = ranged.groupBy(*part, "_range").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id"))
+    w = Window.partitionBy(*part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    # At most (ranges + partition values) rows: a proven bound, so it is broadcast.
+    offs = F.broadcast(offsets.select(*[F.col(k).alias("_k_" + k) for k in part], F.col("_range").alias("_k_range"),
+                                      "_first_id", "_off"))
+    cond = [ranged["_range"] == offs["_k_range"]] + [ranged[k].eqNullSafe(offs["_k_" + k]) for k in part]
+    numbered = ranged.join(offs, cond, "inner").withColumn(
+        out, (F.col("_off") + F.col("_row_id") - F.col("_first_id") + F.lit(start)).cast("long"))
+    return numbered.drop("_range", "_row_id", "_first_id", "_off", *["_k_" + k for k in part], "_k_range")

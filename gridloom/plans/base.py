@@ -80,8 +80,7 @@ def reconcile_emissions(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_members(base_members: DataFrame, set_name: str | None = None) -> DataFrame:
     """Set members numbered from 1 by first line, ties by member (set_name, member, first_line, position)."""
-    m = members(base_members, set_name).withColumn("_block", F.floor(F.col("first_line") / 4096))
-    return number_rows(m, ["set_name"], ["_block"], ["first_line", "member"], start=1).drop("_block")
+    return number_rows(members(base_members, set_name), ["set_name"], ["first_line", "member"], start=1)
 
 
 def merge_technology_set_from(base_members: DataFrame, transformations: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def merge_technology_set_from(base_members: DataFrame, transformations: DataFram
         .select(F.col("technology").alias("member"), F.col("_f.ord").alias("ord"), F.col("_f.name").alias("name"))
     )
     new = firsts.join(base.select("member"), "member", "left_anti")
-    new = number_rows(new.withColumn("_g", F.floor(F.col("ord") / 4096)), [], ["_g"], ["ord", "member"], start=1).drop("_g")
+    new = number_rows(new, [], ["ord", "member"], start=1)
     new = new.crossJoin(F.broadcast(k)).select(
         "member", (F.col("position") + F.col("k")).alias("position"), F.lit("new").alias("origin"), "name")
     return base.unionByName(new)
@@ -185,13 +184,12 @@ def write_model_files(spark: SparkSession, root: str, folder: str | None = None)
 def bundle_ratio_documents_from(base_rows: DataFrame, size: int = DOCUMENT_BUNDLE_SIZE) -> DataFrame:
     """Ratio rows packed into ordered documents of at most ``size`` items.
 
-    Rows are numbered per table in key order without a one-task window:
-    numbering runs within each (region, technology) and a running total of
-    group sizes gives the offsets.
+    Rows are numbered per table in key order by a range-partitioned
+    numbering (no one-task window, no per-technology group in one task).
     """
     rows = ratio_edges(base_rows)
     order = ["fuel", "emission", "timeslice", "mode_of_operation", "year"]
-    numbered = number_rows(rows, ["table_name"], ["region", "technology"], order, start=0, out="pos")
+    numbered = number_rows(rows, ["table_name"], ["region", "technology", *order], start=0, out="pos")
     item = F.struct(
         F.array(F.col("region"), F.col("technology"), F.col("fuel"),
                 F.col("mode_of_operation").cast("string"), F.col("year").cast("string")).alias("c"),

@@ -209,7 +209,7 @@ def build_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFr
     fuels = new_members(year_free, None, "COMMODITY", "fuel")
     all_sets = dim_sets.unionByName(techs.select("set_name", "member", F.col("stage").cast("double")))
     all_sets = all_sets.unionByName(fuels.select("set_name", "member", F.col("stage").cast("double")))
-    sets = number_rows(all_sets, ["set_name"], ["stage"], ["member"], start=1).select(*SET_COLUMNS)
+    sets = number_rows(all_sets, ["set_name"], ["stage", "member"], start=1).select(*SET_COLUMNS)
     return params, publish_sets(sets)
 
 
@@ -245,7 +245,7 @@ def extend_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataF
     new_e = emissions.join(members(base_members, "EMISSION").select("member"), "member", "left_anti").select(
         F.lit("EMISSION").alias("set_name"), "member", "stage")
     added = new_t.unionByName(new_f).unionByName(new_e.select("set_name", "member", F.col("stage").cast("double")))
-    added = number_rows(added, ["set_name"], ["stage"], ["member"], start=1)
+    added = number_rows(added, ["set_name"], ["stage", "member"], start=1)
     added = added.join(k, "set_name", "left").select(
         "set_name", "member", (F.col("position") + F.coalesce(F.col("k"), F.lit(0))).alias("position"))
     sets = base_sets.unionByName(added)
