@@ -124,8 +124,12 @@ class PartitionedVersions:
         return ["_part_" + c for c in self.partition_cols]
 
     def write(self, df: DataFrame, version: int) -> None:
-        out = df.select(*[f.name for f in self.schema.fields])
-        out = out.withColumns({"_part_" + c: F.col(c) for c in self.partition_cols})
+        cols = [f.name for f in self.schema.fields]
+        out = df.select(*cols).withColumns({"_part_" + c: F.col(c) for c in self.partition_cols})
+        # Range-partition on (partition, row hash): a small partition lands in one
+        # file, a large one is split over several tasks instead of one.
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *self._folder_cols, F.xxhash64(*cols))
         out.write.mode("overwrite").partitionBy(*self._folder_cols).parquet(f"{self.root}/v={version:012d}")
 
 
