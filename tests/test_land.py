@@ -105,3 +105,19 @@ def test_retirement_schedule_worked_example(spark, tables):
     root = tables(land_settings=[("retirement_years", None, 10.0), ("residual_capacity", "MZER", 50.0)])
     got = [(r.year, r.value) for r in land.land_retirement_schedule(spark, root).orderBy("year").collect()]
     assert got == [(2022 + i, pytest.approx(50.0 - 5 * i)) for i in range(10)]
+
+
+def test_crop_water_balance_closes_up_to_rounding(spark, data_dir):
+    out = land.crop_water_balance(spark, f"{data_dir}/sf0.01").filter("year = 2022").collect()
+    per = {}
+    for r in out:
+        per.setdefault((r.technology, r.mode_of_operation), {})[r.fuel[:6]] = r.value
+    checked = 0
+    for flows in per.values():
+        if {"WTRPRC", "AGRWAT", "WTREVT", "WTRGRC", "WTRSUR"} <= set(flows):
+            excess = flows["WTRPRC"] + flows["AGRWAT"] - flows["WTREVT"]
+            # Each output is rounded to two significant digits of its own size.
+            tolerance = 0.05 * (abs(flows["WTRGRC"]) + abs(flows["WTRSUR"])) + 1e-9
+            assert abs(flows["WTRGRC"] + flows["WTRSUR"] - excess) <= tolerance
+            checked += 1
+    assert checked > 100

@@ -50,3 +50,18 @@ def test_graph_jobs_have_no_python_udf(spark, data_dir):
     for job in (topology.commodity_reachability, topology.network_components):
         text = plan_text(job(spark, f"{data_dir}/sf0.001"))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_join_count_does_not_grow_with_the_crosswalk(spark, tables):
+    from pyspark.sql import functions as F
+
+    from gridloom.plans.harmonize import RULES, harmonize
+    from gridloom.sources.tables import Inputs
+
+    def joins(n_entries):
+        crosswalk = [(f"CRI{i:02d}", "PowerPlants", f"C{i:02d}", [f"N{i}"]) for i in range(n_entries)]
+        root = tables(crosswalk=crosswalk)
+        df = harmonize(Inputs(spark, root), RULES["CapitalCost"])
+        return plan_text(df).count("Join")
+
+    assert joins(3) == joins(60)
