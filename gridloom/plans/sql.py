@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, kept beside them as ``.sql`` files.
+"""Expected results of the jobs, stated in SQL, kept beside them as ``.sql`` files.
 
 Each file states in plain SQL (DuckDB dialect) what one job returns, over
 views named like the input tables.  The test suite runs both and compares.
@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Text of ``<name>.sql`` in this folder."""
     return (_HERE / f"{name}.sql").read_text()
 

@@ -1,11 +1,11 @@
-"""Every job with a reference SQL file returns exactly what DuckDB returns on the same tables."""
+"""Every job with an expected-result SQL file returns exactly what DuckDB returns on the same tables."""
 
 import os
 
 import pytest
 
 from gridloom.plans import base, harmonize, land, national, network
-from gridloom.plans.sql import reference_sql
+from gridloom.plans.sql import expected_sql
 from gridloom.streaming import national as streaming
 from gridloom.testing import diff, duck_rows, duckdb_over, spark_rows
 
@@ -83,7 +83,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("job,sql_name", JOBS, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in JOBS])
-def test_matches_reference_sql(spark, folder, duck, job, sql_name):
+def test_matches_expected_sql(spark, folder, duck, job, sql_name):
     cols, got = spark_rows(job(spark, folder))
-    expected = duck_rows(duck, reference_sql(sql_name), cols)
+    expected = duck_rows(duck, expected_sql(sql_name), cols)
     assert got == expected, diff(got, expected)

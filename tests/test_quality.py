@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from gridloom.plans import quality
-from gridloom.plans.sql import reference_sql
+from gridloom.plans.sql import expected_sql
 from gridloom.testing import diff, duck_rows, duckdb_over, spark_rows
 
 T0 = datetime(2026, 1, 5)
@@ -13,7 +13,7 @@ def test_mapping_coverage_matches_sql(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         root = f"{data_dir}/{folder}"
         cols, got = spark_rows(quality.national_mapping_coverage(spark, root))
-        expected = duck_rows(duckdb_over(root), reference_sql("national_mapping_coverage"), cols)
+        expected = duck_rows(duckdb_over(root), expected_sql("national_mapping_coverage"), cols)
         assert got == expected, diff(got, expected)
 
 
