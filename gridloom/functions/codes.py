@@ -13,6 +13,11 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def strip_space(text) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+
+
 def parse_int(text) -> Column:
     """Integer from numeric text, truncated toward zero ('2031.0' -> 2031).
 

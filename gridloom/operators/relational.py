@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.codes import country_of, parse_int
+from gridloom.functions.codes import country_of, parse_int, strip_space
 from gridloom.settings import HORIZON, MODEL_TIMESLICES
 
 # Largest row count a dimension table may have to be broadcast to every task.
@@ -138,7 +138,7 @@ def members(base_members: DataFrame, set_name: str | None = None) -> DataFrame:
     if set_name is not None:
         rows = rows.filter(F.col("set_name") == set_name)
     return (
-        rows.select("set_name", F.trim(F.col("value")).alias("member"), "line_no")
+        rows.select("set_name", strip_space("value").alias("member"), "line_no")
         .filter(F.length("member") > 0)
         .groupBy("set_name", "member")
         .agg(F.min("line_no").alias("first_line"))

@@ -5,7 +5,7 @@ WITH nodes AS (
     UNION
     SELECT country, ord, country || 'XX' AS node FROM spec_countries WHERE nodes IS NULL
 ),
-base_tech AS (SELECT DISTINCT trim(value) AS m FROM base_members WHERE set_name = 'TECHNOLOGY'),
+base_tech AS (SELECT DISTINCT regexp_replace(value, '^\s+|\s+$', '', 'g') AS m FROM base_members WHERE set_name = 'TECHNOLOGY'),
 t AS (
     SELECT n.node, p.sector, p.fuel, 'DEM' || p.sector || p.fuel || n.node AS technology
     FROM nodes n CROSS JOIN (SELECT DISTINCT sector, fuel FROM spec_end_uses WHERE fuel <> 'ELC') p

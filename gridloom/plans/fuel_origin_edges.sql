@@ -5,7 +5,7 @@ WITH nodes AS (
     UNION
     SELECT country, ord, country || 'XX' AS node FROM spec_countries WHERE nodes IS NULL
 ),
-base_fuel AS (SELECT DISTINCT trim(value) AS m FROM base_members WHERE set_name = 'FUEL'),
+base_fuel AS (SELECT DISTINCT regexp_replace(value, '^\s+|\s+$', '', 'g') AS m FROM base_members WHERE set_name = 'FUEL'),
 f AS (
     SELECT DISTINCT fuel FROM spec_end_uses u
     WHERE fuel <> 'ELC' AND NOT EXISTS (SELECT 1 FROM base_fuel b WHERE b.m = u.fuel)

@@ -1,7 +1,7 @@
 -- Base technologies by first line, then new transformation technologies by first spec line.
 WITH b AS (
-    SELECT trim(value) AS member, min(line_no) AS fl FROM base_members
-    WHERE set_name = 'TECHNOLOGY' AND length(trim(value)) > 0 GROUP BY 1
+    SELECT regexp_replace(value, '^\s+|\s+$', '', 'g') AS member, min(line_no) AS fl FROM base_members
+    WHERE set_name = 'TECHNOLOGY' AND length(regexp_replace(value, '^\s+|\s+$', '', 'g')) > 0 GROUP BY 1
 ),
 bp AS (SELECT member, row_number() OVER (ORDER BY fl, member) AS position FROM b),
 n AS (

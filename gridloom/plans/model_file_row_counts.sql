@@ -4,5 +4,5 @@ FROM (SELECT DISTINCT table_name, region, technology, fuel, emission, timeslice,
 GROUP BY 1
 UNION ALL
 SELECT set_name AS name, 'set' AS kind,
-       count(DISTINCT CASE WHEN length(trim(value)) > 0 THEN trim(value) END) AS rows
+       count(DISTINCT CASE WHEN length(regexp_replace(value, '^\s+|\s+$', '', 'g')) > 0 THEN regexp_replace(value, '^\s+|\s+$', '', 'g') END) AS rows
 FROM base_members GROUP BY 1

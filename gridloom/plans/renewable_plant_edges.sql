@@ -5,7 +5,7 @@ WITH land_nodes AS (
     UNION
     SELECT country, country || 'XX' AS node FROM spec_countries WHERE land_region AND nodes IS NULL
 ),
-base_tech AS (SELECT DISTINCT trim(value) AS m FROM base_members WHERE set_name = 'TECHNOLOGY'),
+base_tech AS (SELECT DISTINCT regexp_replace(value, '^\s+|\s+$', '', 'g') AS m FROM base_members WHERE set_name = 'TECHNOLOGY'),
 first_plant AS (
     SELECT substr(plant, 4, 3) AS fuel, plant, type, ratio FROM spec_plants
     QUALIFY row_number() OVER (PARTITION BY substr(plant, 4, 3) ORDER BY ord) = 1

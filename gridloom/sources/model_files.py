@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridloom.functions.codes import strip_space
 from gridloom.schema import FILE_HEADER, index_of
 
 INT_COLUMNS = ("year", "mode_of_operation")
@@ -64,7 +65,7 @@ def read_set(spark: SparkSession, folder: str, set_name: str) -> DataFrame:
     """Members of one set file, trimmed, without empty lines."""
     path = f"{folder.rstrip('/')}/{set_name}.csv"
     raw = spark.read.schema("VALUE string").option("header", True).csv(path)
-    return raw.select(F.trim("VALUE").alias("member")).filter(F.length("member") > 0)
+    return raw.select(strip_space("VALUE").alias("member")).filter(F.length("member") > 0)
 
 
 def read_national_folders(spark: SparkSession, root: str, table: str) -> DataFrame:

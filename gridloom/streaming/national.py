@@ -114,7 +114,9 @@ def run_national_deliveries_per_day(
         .withWatermark("submitted_at", lateness)
         .groupBy("country", "param", F.window("submitted_at", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("lines"))
-        .select("country", F.to_date(F.col("w.start")).alias("day"), "param", "lines")
+        # Days since the epoch, so the UTC date does not depend on the session time zone.
+        .select("country", F.date_from_unix_date((F.unix_micros(F.col("w.start")) / 86_400_000_000).cast("int")).alias("day"),
+                "param", "lines")
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:

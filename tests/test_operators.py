@@ -42,3 +42,11 @@ def test_read_national_folders_takes_country_from_folder(spark, tmp_path):
         (tmp_path / node / "CapitalCost.csv").write_text(body)
     got = [tuple(r) for r in read_national_folders(spark, str(tmp_path), "CapitalCost").collect()]
     assert got == [("CRI", "CR", "PP", 2031, 4.0)]
+
+
+def test_members_strip_all_white_space(spark):
+    from gridloom.operators.relational import members
+
+    rows = [("TECHNOLOGY", "\tPWRCOA \n", 3), ("TECHNOLOGY", "PWRCOA", 2), ("TECHNOLOGY", "   ", 4), ("TECHNOLOGY", "pwrcoa", 5)]
+    got = sorted(tuple(r) for r in members(spark.createDataFrame(rows, "set_name string, value string, line_no long")).collect())
+    assert got == [("TECHNOLOGY", "PWRCOA", 2), ("TECHNOLOGY", "pwrcoa", 5)]

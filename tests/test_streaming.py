@@ -51,12 +51,18 @@ def test_current_rows_stream_equals_batch_and_survives_restart(spark, tmp_path,
     assert gt[0][-1] == 5.0  # the late line with an older stamp does not win
 
 
-def test_deliveries_per_day_counts_late_lines_in_their_own_day(spark, tmp_path, deliveries):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_deliveries_per_day_counts_late_lines_in_their_own_day(spark, tmp_path, deliveries, zone):
     folder, first, second = deliveries
     write_delivery(spark, folder, "b=1", first)
     write_delivery(spark, folder, "b=2", second)
-    out = streaming.run_national_deliveries_per_day(spark, folder, str(tmp_path / "days"), files_per_batch=1)
-    got = {(r.country, r.day.isoformat()): (r.lines, r.distinct_params) for r in out.collect()}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        out = streaming.run_national_deliveries_per_day(spark, folder, str(tmp_path / "days"), files_per_batch=1)
+        got = {(r.country, r.day.isoformat()): (r.lines, r.distinct_params) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
     assert got == {
         ("CRI", "2026-03-01"): (3, 1),
         ("CRI", "2026-03-04"): (2, 1),
