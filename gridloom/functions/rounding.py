@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 
 def round_sig(x, digits: int = 2) -> Column:
+    """Round to ``digits`` significant digits of the shortest decimal form, half to even."""
     x = F.col(x) if isinstance(x, str) else x
     text = F.abs(x).cast("string")  # shortest form, e.g. '1.234', '1.0E-5', '1250.0'
     mantissa = F.regexp_extract(text, r"^([0-9.]+)", 1)

@@ -21,6 +21,7 @@ EDGE_COLUMNS = ["direction", "region", "technology", "fuel", "mode_of_operation"
 
 
 def edge(direction: str, technology: Column, fuel: Column, mode, value=1.0) -> Column:
+    """One edge template: direction, technology, fuel, mode and ratio as a struct."""
     mode_col = mode if isinstance(mode, Column) else F.lit(mode)
     value_col = value if isinstance(value, Column) else F.lit(float(value))
     return F.struct(

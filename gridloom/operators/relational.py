@@ -71,6 +71,7 @@ def upsert(base: DataFrame, updates: DataFrame, key: Sequence[str], value: str =
 
 
 def clip_years(df: DataFrame, horizon: tuple[int, int] = HORIZON, col: str = "year") -> DataFrame:
+    """Keep rows whose year lies in the horizon (inclusive)."""
     return df.filter(F.col(col).between(horizon[0], horizon[1]))
 
 
@@ -83,6 +84,7 @@ def years_frame(spark: SparkSession, horizon: tuple[int, int] = HORIZON) -> Data
 
 
 def timeslices_frame(spark: SparkSession, slices: Sequence[str] = MODEL_TIMESLICES) -> DataFrame:
+    """One row per model timeslice label (a fixed, small table)."""
     return spark.createDataFrame([(s,) for s in slices], "timeslice string")
 
 

@@ -20,6 +20,7 @@ def current_base_rows_from(base_rows: DataFrame) -> DataFrame:
 
 
 def current_base_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The base model as it stands: one row per key, the last line winning."""
     return current_base_rows_from(Inputs(spark, root).base_rows)
 
 
@@ -39,6 +40,7 @@ def base_duplicate_keys_from(base_rows: DataFrame) -> DataFrame:
 
 
 def base_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Base keys written on several lines, to review conflicting values before a run."""
     return base_duplicate_keys_from(Inputs(spark, root).base_rows)
 
 
@@ -58,6 +60,7 @@ def power_unit_constants_from(base_members: DataFrame) -> DataFrame:
 
 
 def power_unit_constants(spark: SparkSession, root: str) -> DataFrame:
+    """CapacityToActivityUnit rebuilt for every power technology of the base sets."""
     return power_unit_constants_from(Inputs(spark, root).base_members)
 
 
@@ -75,6 +78,7 @@ def reconcile_emissions_from(base_members: DataFrame, configured=CONFIGURED_EMIS
 
 
 def reconcile_emissions(spark: SparkSession, root: str) -> DataFrame:
+    """Configured and base emissions side by side, so each is written once."""
     return reconcile_emissions_from(Inputs(spark, root).base_members)
 
 
@@ -101,6 +105,7 @@ def merge_technology_set_from(base_members: DataFrame, transformations: DataFram
 
 
 def merge_technology_set(spark: SparkSession, root: str) -> DataFrame:
+    """The technology set after adding configured transformation technologies."""
     inp = Inputs(spark, root)
     return merge_technology_set_from(inp.base_members, inp.spec_transformations)
 
@@ -125,6 +130,7 @@ def dangling_commodities_from(base_rows: DataFrame) -> DataFrame:
 
 
 def dangling_commodities(spark: SparkSession, root: str) -> DataFrame:
+    """Fuels the base model consumes but never produces (infeasible or idle chains)."""
     return dangling_commodities_from(Inputs(spark, root).base_rows)
 
 
@@ -204,6 +210,7 @@ def bundle_ratio_documents_from(base_rows: DataFrame, size: int = DOCUMENT_BUNDL
 
 
 def bundle_ratio_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Input and output ratios packed into ordered documents of at most 10,000 items."""
     return bundle_ratio_documents_from(Inputs(spark, root).base_rows)
 
 
@@ -216,6 +223,7 @@ def set_documents_from(base_members: DataFrame) -> DataFrame:
 
 
 def set_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One document per base set with its members in order."""
     return set_documents_from(Inputs(spark, root).base_members)
 
 

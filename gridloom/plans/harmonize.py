@@ -203,6 +203,7 @@ def harmonize(inputs: Inputs, rule: Rule, horizon: tuple[int, int] = HORIZON, di
 
 
 def harmonize_table(spark: SparkSession, root: str, table: str, horizon: tuple[int, int] = HORIZON) -> DataFrame:
+    """Harmonise one parameter table by name, reading the input tables under ``root``."""
     return harmonize(Inputs(spark, root), RULES[table], horizon)
 
 

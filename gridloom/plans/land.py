@@ -50,6 +50,7 @@ def cluster_table_from(cluster_sheets: DataFrame) -> DataFrame:
 
 
 def cluster_table(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster sheets lined up per region, cluster and crop label."""
     return cluster_table_from(Inputs(spark, root).cluster_sheets)
 
 
@@ -61,6 +62,7 @@ def crop_combinations_from(cluster_sheets: DataFrame) -> DataFrame:
 
 
 def crop_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Crop labels split into crop, irrigation and intensity, with their combination code."""
     return crop_combinations_from(Inputs(spark, root).cluster_sheets)
 
 
@@ -85,6 +87,7 @@ def operating_modes_from(cluster_sheets: DataFrame, land_uses: DataFrame) -> Dat
 
 
 def operating_modes(spark: SparkSession, root: str) -> DataFrame:
+    """Mode numbers of the land technologies: crop combinations, then land uses."""
     inp = Inputs(spark, root)
     return operating_modes_from(inp.cluster_sheets, inp.land_uses)
 
@@ -114,6 +117,7 @@ def land_network_members(cluster_sheets: DataFrame, land_uses: DataFrame) -> Dat
 
 
 def land_network(spark: SparkSession, root: str) -> DataFrame:
+    """Land supply and land-tracking technologies per combination and land use, per year."""
     inp = Inputs(spark, root)
     return land_network_from(inp.cluster_sheets, inp.land_uses)
 
@@ -142,6 +146,7 @@ def water_network_from(spec_countries: DataFrame, horizon=HORIZON) -> DataFrame:
 
 
 def water_network(spark: SparkSession, root: str) -> DataFrame:
+    """Water supply technologies of every land region, powered by its nodes, per year."""
     return water_network_from(Inputs(spark, root).spec_countries)
 
 
@@ -175,6 +180,7 @@ def crop_yield_edges_from(cluster_sheets: DataFrame, land_settings: DataFrame, h
 
 
 def crop_yield_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Land input and rounded crop output of every cluster technology per crop mode."""
     inp = Inputs(spark, root)
     return crop_yield_edges_from(inp.cluster_sheets, inp.land_settings)
 
@@ -213,6 +219,7 @@ def crop_water_balance_from(cluster_sheets: DataFrame, land_settings: DataFrame,
 
 
 def crop_water_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Rain, irrigation, evaporation, groundwater and runoff of every cluster per crop mode."""
     inp = Inputs(spark, root)
     return crop_water_balance_from(inp.cluster_sheets, inp.land_settings)
 
@@ -242,6 +249,7 @@ def land_cover_water_balance_from(cluster_sheets: DataFrame, land_uses: DataFram
 
 
 def land_cover_water_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Land, rain, evaporation, groundwater and runoff of every cluster per land-use mode."""
     inp = Inputs(spark, root)
     return land_cover_water_balance_from(inp.cluster_sheets, inp.land_uses)
 
@@ -255,6 +263,7 @@ def cluster_codes_from(cluster_sheets: DataFrame) -> DataFrame:
 
 
 def cluster_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The agricultural land technology name of every cluster."""
     return cluster_codes_from(Inputs(spark, root).cluster_sheets)
 
 
@@ -266,6 +275,7 @@ def round_cluster_values_from(cluster_sheets: DataFrame) -> DataFrame:
 
 
 def round_cluster_values(spark: SparkSession, root: str) -> DataFrame:
+    """Yield-sheet values with the two-significant-digit rounding the network uses."""
     return round_cluster_values_from(Inputs(spark, root).cluster_sheets)
 
 
@@ -283,6 +293,7 @@ def land_retirement_schedule_from(land_settings: DataFrame, horizon=HORIZON) ->
 
 
 def land_retirement_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Agricultural residual capacity retired linearly, per land technology and year."""
     return land_retirement_schedule_from(Inputs(spark, root).land_settings)
 
 
@@ -295,4 +306,5 @@ def land_capital_cost_from(land_settings: DataFrame, horizon=HORIZON) -> DataFra
 
 
 def land_capital_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Configured land capital costs repeated for every model year."""
     return land_capital_cost_from(Inputs(spark, root).land_settings)

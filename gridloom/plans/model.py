@@ -54,6 +54,7 @@ def edges_to_long(edges: DataFrame) -> DataFrame:
 
 
 def base_parameters(base_rows: DataFrame) -> DataFrame:
+    """The base model's parameters in long form, one row per current key."""
     return current_base(base_rows).select(*PARAM_COLUMNS)
 
 
@@ -71,6 +72,7 @@ def publish_sets(sets: DataFrame) -> DataFrame:
 
 def write_long_model(spark: SparkSession, params: DataFrame, sets: DataFrame, folder: str,
                      tables: list[str], set_names: list[str]) -> DataFrame:
+    """Write a long model as one headed file per table and per set."""
     return write_model(params, sets, folder, tables, set_names)
 
 
@@ -91,6 +93,7 @@ def harmonized_parameters(inputs: Inputs, horizon=HORIZON) -> DataFrame:
 
 
 def harmonized_model(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFrame]:
+    """The base model with every harmonised table replacing its base table, and the base sets."""
     params = carry_over(base_parameters(inputs.base_rows), harmonized_parameters(inputs, horizon), HARMONISED_TABLES)
     sets = ordered_members(inputs.base_members).select(*SET_COLUMNS)
     return params, sets
@@ -145,6 +148,7 @@ def harmonization_changes_from(inputs: Inputs, horizon=HORIZON) -> DataFrame:
 
 
 def harmonization_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per parameter key, whether a harmonisation run updates, adds, keeps or removes it."""
     return harmonization_changes_from(Inputs(spark, root))
 
 

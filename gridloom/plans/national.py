@@ -86,6 +86,7 @@ def current_national_rows_from(national_rows: DataFrame) -> DataFrame:
 
 
 def current_national_rows_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of every national key, computed in one batch pass."""
     return current_national_rows_from(Inputs(spark, root).national_rows)
 
 
@@ -118,6 +119,7 @@ def superseded_national_rows_from(national_rows: DataFrame) -> DataFrame:
 
 
 def superseded_national_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines that a later version replaces, for review of revisions."""
     return superseded_national_rows_from(Inputs(spark, root).national_rows)
 
 
@@ -152,6 +154,7 @@ def national_coverage_from(national_rows: DataFrame, horizon: tuple[int, int] =
 
 
 def national_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, deliveries, current keys, year range and quality counts per country and parameter."""
     return national_coverage_from(Inputs(spark, root).national_rows)
 
 
@@ -171,6 +174,7 @@ def national_value_quantiles_from(national_rows: DataFrame, accuracy: int = 1000
 
 
 def national_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivered values per country and parameter."""
     return national_value_quantiles_from(Inputs(spark, root).national_rows)
 
 
@@ -188,6 +192,7 @@ def distinct_names_estimate_from(national_rows: DataFrame, rsd: float = 0.01) ->
 
 
 def distinct_names_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct technology names each country delivers."""
     return distinct_names_estimate_from(Inputs(spark, root).national_rows)
 
 
@@ -206,6 +211,7 @@ def national_year_gaps_from(national_rows: DataFrame, horizon: tuple[int, int] =
 
 
 def national_year_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing years inside each national series, within the horizon."""
     return national_year_gaps_from(Inputs(spark, root).national_rows)
 
 
@@ -227,6 +233,7 @@ def shared_technology_codes_from(crosswalk: DataFrame) -> DataFrame:
 
 
 def shared_technology_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The shared technology code of every technology-kind crosswalk entry."""
     return shared_technology_codes_from(Inputs(spark, root).crosswalk)
 
 
@@ -242,6 +249,7 @@ def crosswalk_conflicts_from(crosswalk: DataFrame) -> DataFrame:
 
 
 def crosswalk_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """National names one node lists under several shared codes (they count twice)."""
     return crosswalk_conflicts_from(Inputs(spark, root).crosswalk)
 
 
@@ -274,6 +282,7 @@ def unmapped_national_names_from(national_rows: DataFrame, crosswalk: DataFrame)
 
 
 def unmapped_national_names(spark: SparkSession, root: str) -> DataFrame:
+    """National names no crosswalk list maps, with the lines they carry."""
     inp = Inputs(spark, root)
     return unmapped_national_names_from(inp.national_rows, inp.crosswalk)
 
@@ -306,6 +315,7 @@ def crosswalk_usage_from(crosswalk: DataFrame, national_rows: DataFrame) -> Data
 
 
 def crosswalk_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per crosswalk entry: names listed, names seen in deliveries, lines fed."""
     inp = Inputs(spark, root)
     return crosswalk_usage_from(inp.crosswalk, inp.national_rows)
 
@@ -328,6 +338,7 @@ def national_to_shared_lineage_from(national_rows: DataFrame, crosswalk: DataFra
 
 
 def national_to_shared_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Which national names and countries feed each shared technology, for audit."""
     inp = Inputs(spark, root)
     return national_to_shared_lineage_from(inp.national_rows, inp.crosswalk)
 
@@ -343,5 +354,6 @@ def scope_difference_from(crosswalk: DataFrame, spec_countries: DataFrame) -> Da
 
 
 def scope_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Countries in the crosswalk or the spec but not in both."""
     inp = Inputs(spark, root)
     return scope_difference_from(inp.crosswalk, inp.spec_countries)

@@ -39,6 +39,7 @@ def resolve_nodes_from(spec_countries: DataFrame) -> DataFrame:
 
 
 def resolve_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """The model nodes of every spec country."""
     return resolve_nodes_from(Inputs(spark, root).spec_countries)
 
 
@@ -231,43 +232,52 @@ def _spec(spark: SparkSession, root: str):
 
 
 def electricity_demand_edges(spark, root):
+    """Electricity demand technologies of every node and sector, per model year."""
     inp, nodes = _spec(spark, root)
     return per_year(electricity_demand(nodes, inp.spec_end_uses, inp.base_members))
 
 
 def fuel_origin_edges(spark, root):
+    """Mining and international pool chain of each new end-use fuel, per model year."""
     inp, nodes = _spec(spark, root)
     return per_year(fuel_origin(nodes, inp.spec_end_uses, inp.base_members))
 
 
 def fuel_supply_edges(spark, root):
+    """Supply technology of every node for every non-electric end-use fuel, per model year."""
     inp, nodes = _spec(spark, root)
     return per_year(fuel_supply(nodes, inp.spec_end_uses, inp.base_members))
 
 
 def fuel_demand_edges(spark, root):
+    """Final demand technology of every node, sector and non-electric fuel, per model year."""
     inp, nodes = _spec(spark, root)
     return per_year(fuel_demand(nodes, inp.spec_end_uses, inp.base_members))
 
 
 def renewable_plant_edges(spark, root):
+    """Renewable plants and their resource technologies on every land-region node, per year."""
     inp = Inputs(spark, root)
     return per_year(renewable_plants(inp.spec_countries, inp.spec_plants, inp.base_members))
 
 
 def thermal_plant_edges(spark, root):
+    """Thermal plants on every land-region node with missing mining chains, per year."""
     inp = Inputs(spark, root)
     return per_year(thermal_plants(inp.spec_countries, inp.spec_plants, inp.base_members))
 
 
 def boundary_flow_edges(spark, root):
+    """Import, mining, renewable and export technologies of the boundary fuels, per year."""
     return per_year(boundary_flows(Inputs(spark, root).spec_flows))
 
 
 def unused_boundary_fuels(spark, root):
+    """Boundary fuels nothing else in the model creates (a warning list)."""
     inp = Inputs(spark, root)
     return unused_boundary_fuels_from(inp.spec_flows, inp.spec_end_uses, inp.spec_plants, inp.base_members)
 
 
 def transformation_edges(spark, root):
+    """Edges of the configured transformation lines, per model year."""
     return transformation_edges_from(Inputs(spark, root).spec_transformations)

@@ -36,6 +36,7 @@ def national_mapping_coverage_from(national_rows: DataFrame, crosswalk: DataFram
 
 
 def national_mapping_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each country's delivered lines the crosswalk maps, per parameter."""
     inp = Inputs(spark, root)
     return national_mapping_coverage_from(inp.national_rows, inp.crosswalk)
 
@@ -65,4 +66,5 @@ def national_value_outliers_from(national_rows: DataFrame, fence: float = 3.0, a
 
 
 def national_value_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Current national values far outside their parameter's usual range."""
     return national_value_outliers_from(Inputs(spark, root).national_rows)

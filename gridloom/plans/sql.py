@@ -17,4 +17,5 @@ def expected_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of every expected-result SQL file."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

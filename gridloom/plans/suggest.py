@@ -88,5 +88,6 @@ def crosswalk_code_suggestions_from(national_rows: DataFrame, crosswalk: DataFra
 
 
 def crosswalk_code_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """A suggested shared kind and code for every unmapped national technology name."""
     inp = Inputs(spark, root)
     return crosswalk_code_suggestions_from(inp.national_rows, inp.crosswalk)

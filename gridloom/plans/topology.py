@@ -25,6 +25,7 @@ def commodity_reachability_from(base_rows: DataFrame) -> DataFrame:
 
 
 def commodity_reachability(spark: SparkSession, root: str) -> DataFrame:
+    """Which base-model fuels an active chain of technologies can supply, and at what depth."""
     return commodity_reachability_from(Inputs(spark, root).base_rows)
 
 
@@ -35,4 +36,5 @@ def network_components_from(base_rows: DataFrame) -> DataFrame:
 
 
 def network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected parts of the base model's technology-commodity network."""
     return network_components_from(Inputs(spark, root).base_rows)

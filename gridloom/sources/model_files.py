@@ -39,6 +39,7 @@ def write_set(members: DataFrame, folder: str, set_name: str) -> str:
 
 
 def parameter_schema(table: str) -> T.StructType:
+    """File schema of one parameter table: index columns, then VALUE."""
     fields = [T.StructField(FILE_HEADER[c], T.IntegerType() if c in INT_COLUMNS else T.StringType(), True) for c in index_of(table)]
     return T.StructType(fields + [T.StructField("VALUE", T.DoubleType(), True)])
 

@@ -130,6 +130,7 @@ def run_national_deliveries_per_day(
 
 
 def national_deliveries_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines per country and UTC day, from a windowed stream over the deliveries."""
     return run_national_deliveries_per_day(spark, root, scratch_path(spark, "deliveries"), pattern=NATIONAL_FILE)
 
 
@@ -196,6 +197,7 @@ def run_incremental_capital_cost(
 
 
 def incremental_capital_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Harmonised CapitalCost maintained by a stream over the deliveries."""
     inp = Inputs(spark, root)
     return run_incremental_capital_cost(
         spark, root, inp.crosswalk, inp.base_rows, scratch_path(spark, "capital-cost"), pattern=NATIONAL_FILE)

@@ -61,11 +61,13 @@ def _rows(records, columns):
 
 
 def spark_rows(df: DataFrame) -> tuple[list[str], list[str]]:
+    """Column names and normalised, sorted rows of a Spark result."""
     cols = df.columns
     return cols, _rows([r.asDict(recursive=True) for r in df.collect()], cols)
 
 
 def duck_rows(con, sql: str, columns: list[str]) -> list[str]:
+    """Normalised, sorted rows of a DuckDB query, in the given column order."""
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     recs = [dict(zip(names, r)) for r in res.fetchall()]
@@ -73,6 +75,7 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[str]:
 
 
 def diff(a: list[str], b: list[str], limit: int = 5) -> str:
+    """Rows found on only one side, for an assertion message."""
     from collections import Counter
 
     ca, cb = Counter(a), Counter(b)
