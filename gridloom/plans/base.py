@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,6 +138,10 @@ def dangling_commodities(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- files
 
+# Files written at the same time by one model write.
+WRITE_THREADS = 8
+
+
 def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: list[str], set_names: list[str]) -> DataFrame:
     """Write a long model as one headed file per table and per set.
 
@@ -148,11 +154,22 @@ def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: lis
     parameters.persist()
     sets.persist()
     try:
-        for t in tables:
+        # Fill the caches once, so the file writes below all read them.
+        parameters.count()
+        sets.count()
+
+        def write_table(t: str) -> None:
             write_parameter(parameter_frame(parameters.filter(F.col("table_name") == t), t), folder, t)
-        for s in set_names:
+
+        def write_one_set(s: str) -> None:
             rows = sets.filter(F.col("set_name") == s).repartitionByRange("position").sortWithinPartitions("position")
             write_set(rows, folder, s)
+
+        # One job per file; submitted together so small tables do not leave the cluster idle.
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            futures = [pool.submit(write_table, t) for t in tables] + [pool.submit(write_one_set, s) for s in set_names]
+            for f in futures:
+                f.result()
         p_counts = parameters.groupBy(F.col("table_name").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
         s_counts = sets.groupBy(F.col("set_name").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
         names_p = spark.createDataFrame([(t,) for t in tables], "name string")
