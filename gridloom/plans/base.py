@@ -151,8 +151,11 @@ def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: lis
     Returns one row per file: name, kind and rows written.
     """
     spark = parameters.sparkSession
-    parameters.persist()
-    sets.persist()
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range-partition on (table, row hash): a small table lands in one or two
+    # partitions (one or two files), a large one is spread over many tasks.
+    parameters = parameters.repartitionByRange(n, "table_name", F.xxhash64(*parameters.columns)).persist()
+    sets = sets.repartitionByRange(n, "set_name", "position").persist()
     try:
         # Fill the caches once, so the file writes below all read them.
         parameters.count()
@@ -162,7 +165,7 @@ def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: lis
             write_parameter(parameter_frame(parameters.filter(F.col("table_name") == t), t), folder, t)
 
         def write_one_set(s: str) -> None:
-            rows = sets.filter(F.col("set_name") == s).repartitionByRange("position").sortWithinPartitions("position")
+            rows = sets.filter(F.col("set_name") == s).sortWithinPartitions("position")
             write_set(rows, folder, s)
 
         # One job per file; submitted together so small tables do not leave the cluster idle.
