@@ -119,3 +119,18 @@ def test_harmonization_changes_cover_both_sides(spark, data_dir):
     kinds = {r.change for r in changes.select("change").distinct().collect()}
     assert {"updated", "added", "kept"} <= kinds
     assert changes.filter("change = 'updated' and (base_value is null and new_value is null)").count() >= 0
+
+
+def test_written_sets_keep_member_order(spark, data_dir, tmp_path):
+    from gridloom.plans.base import ordered_members
+
+    root = f"{data_dir}/sf0.01"
+    folder = str(tmp_path / "ordered")
+    base.write_model_files(spark, root, folder).collect()
+    path = os.path.join(folder, "TECHNOLOGY.csv")
+    members = []
+    for f in sorted(os.listdir(path)):
+        if f.endswith(".csv"):
+            members += [line.rstrip("\n") for line in open(os.path.join(path, f))][1:]
+    expected = [r.member for r in ordered_members(Inputs(spark, root).base_members, "TECHNOLOGY").orderBy("position").collect()]
+    assert members == expected
