@@ -154,12 +154,16 @@ def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: lis
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range-partition on (table, row hash): a small table lands in one or two
     # partitions (one or two files), a large one is spread over many tasks.
+    # The inputs are cached first so the range sampling pass does not recompute them.
+    inputs = [parameters.persist(), sets.persist()]
     parameters = parameters.repartitionByRange(n, "table_name", F.xxhash64(*parameters.columns)).persist()
     sets = sets.repartitionByRange(n, "set_name", "position").persist()
     try:
         # Fill the caches once, so the file writes below all read them.
         parameters.count()
         sets.count()
+        for df in inputs:
+            df.unpersist()
 
         def write_table(t: str) -> None:
             write_parameter(parameter_frame(parameters.filter(F.col("table_name") == t), t), folder, t)

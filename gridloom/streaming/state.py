@@ -129,8 +129,14 @@ class PartitionedVersions:
         # Range-partition on (partition, row hash): a small partition lands in one
         # file, a large one is split over several tasks instead of one.
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *self._folder_cols, F.xxhash64(*cols))
-        out.write.mode("overwrite").partitionBy(*self._folder_cols).parquet(f"{self.root}/v={version:012d}")
+        # Range partitioning samples its input first; the cache keeps that pass
+        # from recomputing the merge.
+        out = out.persist()
+        try:
+            ranged = out.repartitionByRange(n, *self._folder_cols, F.xxhash64(*cols))
+            ranged.write.mode("overwrite").partitionBy(*self._folder_cols).parquet(f"{self.root}/v={version:012d}")
+        finally:
+            out.unpersist()
 
 
 def _escape(value) -> str:
