@@ -43,12 +43,19 @@ def number_rows(
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [_sort_col(c, True) for c in partition] + [_sort_col(c, nulls_first) for c in order]
     shared_dir(spark)
-    ranged = (
-        df.repartitionByRange(n, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumns({"_range": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
-        .checkpoint(eager=True)
-    )
+    # Cached so the range sampling pass and the checkpoint pass compute the input once.
+    owned = not df.is_cached
+    source = df.persist() if owned else df
+    try:
+        ranged = (
+            source.repartitionByRange(n, *sort)
+            .sortWithinPartitions(*sort)
+            .withColumns({"_range": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
+            .checkpoint(eager=True)
+        )
+    finally:
+        if owned:
+            source.unpersist()
     part = list(partition)
     counts = ranged.groupBy(*part, "_range").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id"))
