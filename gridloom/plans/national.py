@@ -63,14 +63,21 @@ def write_ingested(validated: DataFrame, national_path: str, quarantine_path: st
     Both tables are partitioned by country and parameter so that later jobs
     read only the deliveries they need.
     """
-    validated.persist()
+    spark = validated.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cached = validated.persist()
     try:
-        (validated.filter(F.col("problem").isNull()).drop("problem")
+        # Range-partition on (country, param, row hash): a small delivery becomes
+        # one file, a country holding a large share of all lines is spread over many tasks.
+        ranged = cached.repartitionByRange(
+            n, "country", "param", F.xxhash64(*[F.col(c) for c in NATIONAL_COLUMNS])).persist()
+        (ranged.filter(F.col("problem").isNull()).drop("problem")
          .write.mode("overwrite").partitionBy("country", "param").parquet(national_path))
-        (validated.filter(F.col("problem").isNotNull())
+        (ranged.filter(F.col("problem").isNotNull())
          .write.mode("overwrite").partitionBy("country", "param").parquet(quarantine_path))
+        ranged.unpersist()
     finally:
-        validated.unpersist()
+        cached.unpersist()
 
 
 # ---------------------------------------------------------------- versions

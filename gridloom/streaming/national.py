@@ -6,7 +6,8 @@ micro-batch into a versioned table (see :mod:`gridloom.streaming.state`), so
 a stopped job resumes where it stopped.  Merges are order-independent: the
 latest stamp wins whatever the arrival order, and re-reading rows changes
 nothing.  ``run_*`` functions process everything available and stop
-(``availableNow``); the same plans run with any other trigger.
+(``availableNow``); with another trigger, such as ``{"processingTime":
+"5 minutes"}``, they keep running until the stream is stopped.
 """
 
 from __future__ import annotations
@@ -44,8 +45,13 @@ def national_stream(spark: SparkSession, source: str, pattern: str = "*.parquet"
     return reader.parquet(source)
 
 
-def _run(stream_writer, checkpoint: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# Trigger of the stream runs: process what is available, then stop.  Pass for
+# example {"processingTime": "5 minutes"} to keep a job running.
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _run(stream_writer, checkpoint: str, trigger: dict | None = None) -> None:
+    query = stream_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -62,6 +68,7 @@ def merge_current(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 def run_current_national_rows(
     spark: SparkSession, source: str, state_root: str, pattern: str = "*.parquet", files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Merge every delivered line into the current-rows table; returns the table after the run.
 
@@ -80,7 +87,8 @@ def run_current_national_rows(
         finally:
             batch.unpersist()
 
-    _run(national_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(merge), f"{state_root}/checkpoint")
+    _run(national_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(merge), f"{state_root}/checkpoint",
+         trigger)
     return table.read()
 
 
@@ -99,7 +107,7 @@ DAY_SCHEMA = T.StructType([
 
 def run_national_deliveries_per_day(
     spark: SparkSession, source: str, state_root: str, lateness: str = "21 days",
-    pattern: str = "*.parquet", files_per_batch: int | None = None,
+    pattern: str = "*.parquet", files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Lines per country and UTC day of their stamp, as an event-time windowed stream.
 
@@ -124,7 +132,7 @@ def run_national_deliveries_per_day(
         keep = prev.join(batch.select("country", "day", "param"), ["country", "day", "param"], "left_anti")
         table.write(keep.unionByName(batch.select(*[f.name for f in DAY_SCHEMA.fields])), batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{state_root}/checkpoint")
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{state_root}/checkpoint", trigger)
     return table.read().groupBy("country", "day").agg(
         F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_params"))
 
@@ -150,6 +158,7 @@ SHARED_COST_SCHEMA = T.StructType([
 def run_incremental_capital_cost(
     spark: SparkSession, source: str, crosswalk: DataFrame, base_rows: DataFrame, state_root: str,
     horizon: tuple[int, int] = HORIZON, pattern: str = "*.parquet", files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Harmonised CapitalCost kept current as deliveries arrive.
 
@@ -192,7 +201,7 @@ def run_incremental_capital_cost(
             fresh.unpersist()
 
     stream = national_stream(spark, source, pattern, files_per_batch).filter(F.col("param") == rule.table)
-    _run(stream.writeStream.foreachBatch(merge), f"{state_root}/checkpoint")
+    _run(stream.writeStream.foreachBatch(merge), f"{state_root}/checkpoint", trigger)
     return upsert(base_table(base_rows, rule, horizon), shared.read(), rule.out_key)
 
 

@@ -87,3 +87,20 @@ def test_matches_expected_sql(spark, folder, duck, job, sql_name):
     cols, got = spark_rows(job(spark, folder))
     expected = duck_rows(duck, expected_sql(sql_name), cols)
     assert got == expected, diff(got, expected)
+
+
+def test_ingested_lines_split_into_national_and_quarantine(spark, data_dir, tmp_path):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    validated = national.ingest_national_rows(spark, f"{data_dir}/sf0.001")
+    national.write_ingested(validated, str(tmp_path / "national"), str(tmp_path / "quarantine"))
+    good = spark.read.parquet(str(tmp_path / "national"))
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert good.count() == validated.filter(F.col("problem").isNull()).count()
+    assert bad.count() == validated.filter(F.col("problem").isNotNull()).count()
+    assert {"country", "param"} <= set(good.columns)
+    partitions = glob.glob(str(tmp_path / "national" / "country=*" / "param=*"))
+    files = glob.glob(str(tmp_path / "national" / "country=*" / "param=*" / "*.parquet"))
+    assert len(files) <= 2 * len(partitions) + 8
