@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.edges import drop_zero, per_year
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import current_base, members
+from gridloom.operators.relational import bounded_broadcast, current_base, members
 from gridloom.plans import harmonize as H
 from gridloom.plans import land as LAND
 from gridloom.plans import network as N
@@ -286,3 +286,28 @@ def carry_over_model(spark: SparkSession, root: str, folder: str | None = None)
     set_names = sorted({r[0] for r in sets.select("set_name").distinct().collect()})
     written = write_long_model(spark, params, sets, folder or scratch_path(spark, "published-model"), tables, set_names)
     return written.withColumn("source", F.when(F.col("name") == "CapacityToActivityUnit", F.lit("changed")).otherwise(F.lit("base")))
+
+
+def harmonization_changes_by_country_from(inputs: Inputs, horizon=HORIZON) -> DataFrame:
+    """Per country and table: shared-model keys its deliveries update, add, or leave to the base.
+
+    Every shared technology belongs to one node and so to one country; the
+    crosswalk dictionary gives that country, and one join attaches it to the
+    per-key changes.  Base keys no delivery touches are counted as 'kept'
+    for the country whose node the technology names, when the crosswalk
+    lists that technology.
+    """
+    changes = harmonization_changes_from(inputs, horizon)
+    owners = H.crosswalk_dictionary(inputs.crosswalk).filter(
+        F.col("kind").isin(list(H.TECHNOLOGY_KINDS))).select(F.col("shared").alias("technology"), "country").distinct()
+    owned = changes.join(bounded_broadcast(owners), "technology")
+    return owned.groupBy("country", "table_name").agg(
+        F.sum(F.when(F.col("change") == "updated", 1).otherwise(0)).cast("long").alias("updated"),
+        F.sum(F.when(F.col("change") == "added", 1).otherwise(0)).cast("long").alias("added"),
+        F.sum(F.when(F.col("change") == "kept", 1).otherwise(0)).cast("long").alias("kept"),
+    )
+
+
+def harmonization_changes_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and table, how many shared-model values its deliveries update, add or leave."""
+    return harmonization_changes_by_country_from(Inputs(spark, root))

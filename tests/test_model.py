@@ -134,3 +134,21 @@ def test_written_sets_keep_member_order(spark, data_dir, tmp_path):
             members += [line.rstrip("\n") for line in open(os.path.join(path, f))][1:]
     expected = [r.member for r in ordered_members(Inputs(spark, root).base_members, "TECHNOLOGY").orderBy("position").collect()]
     assert members == expected
+
+
+def test_changes_by_country_add_up(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    inp = Inputs(spark, root)
+    per_country = model.harmonization_changes_by_country(spark, root).collect()
+    changes = model.harmonization_changes_from(inp)
+    from gridloom.plans.harmonize import crosswalk_dictionary
+
+    owners = crosswalk_dictionary(inp.crosswalk).filter(F.col("kind") != "SpecifiedDemand").select(
+        F.col("shared").alias("technology"), "country").distinct()
+    expected = changes.join(owners, "technology").groupBy("change").count().collect()
+    totals = {r["change"]: r["count"] for r in expected}
+    assert sum(r.updated for r in per_country) == totals.get("updated", 0)
+    assert sum(r.added for r in per_country) == totals.get("added", 0)
+    assert sum(r.kept for r in per_country) == totals.get("kept", 0)
+    # A shared technology is owned by one country only.
+    assert owners.groupBy("technology").count().filter("count > 1").count() == 0
