@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from gridloom.operators.relational import years_frame
 from gridloom.settings import GLOBAL_REGION, HORIZON
 
-EDGE_COLUMNS = ["direction", "region", "technology", "fuel", "mode_of_operation", "year", "value"]
-
-
 def edge(direction: str, technology: Column, fuel: Column, mode, value=1.0) -> Column:
     """One edge template: direction, technology, fuel, mode and ratio as a struct."""
     mode_col = mode if isinstance(mode, Column) else F.lit(mode)

@@ -147,13 +147,6 @@ def members(base_members: DataFrame, set_name: str | None = None) -> DataFrame:
     )
 
 
-def first_position(df: DataFrame, key: Sequence[str], order: Column | str, payload: Sequence[str] = ()) -> DataFrame:
-    """One row per key with the smallest ``order`` and that row's payload."""
-    order = F.col(order) if isinstance(order, str) else order
-    best = F.min(F.struct(order.alias("_o"), *[F.col(c) for c in payload])).alias("_b")
-    return df.groupBy(*key).agg(best).select(*key, F.col("_b._o").alias("_order"), *[F.col("_b." + c).alias(c) for c in payload])
-
-
 def relabel(df: DataFrame, **constants) -> DataFrame:
     """Overwrite dimensions with constants (region='GLOBAL', emission='CO2', ...)."""
     return df.withColumns({k: F.lit(v) for k, v in constants.items()})

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import BASE_KEY, current_base, latest, members, typed_base
-from gridloom.schema import index_of
+from gridloom.operators.relational import BASE_KEY, current_base, members, typed_base
 from gridloom.session import scratch_path
 from gridloom.settings import CONFIGURED_EMISSIONS, DOCUMENT_BUNDLE_SIZE, GLOBAL_REGION, POWER_UNIT_CONSTANT
 from gridloom.sources.model_files import parameter_frame, write_parameter, write_set

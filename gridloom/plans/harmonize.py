@@ -31,7 +31,6 @@ from gridloom.functions.codes import demand_fuel_code, technology_code
 from gridloom.operators.relational import (
     bounded_broadcast,
     clip_years,
-    current_base,
     flatten_crosswalk,
     latest,
     timeslices_frame,

@@ -8,7 +8,6 @@ import json
 import math
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 
 TABLES = (

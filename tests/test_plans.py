@@ -53,8 +53,6 @@ def test_graph_jobs_have_no_python_udf(spark, data_dir):
 
 
 def test_join_count_does_not_grow_with_the_crosswalk(spark, tables):
-    from pyspark.sql import functions as F
-
     from gridloom.plans.harmonize import RULES, harmonize
     from gridloom.sources.tables import Inputs
 
