@@ -63,6 +63,8 @@ JOBS = [
     (land.cluster_codes, "cluster_codes"),
     (land.land_retirement_schedule, "land_retirement_schedule"),
     (land.land_capital_cost, "land_capital_cost"),
+    (land.round_cluster_values, "rounded_cluster_values"),
+    (land.crop_yield_edges, "crop_yield_edges"),
 ]
 
 # 'odd' is a small copy of the tables with nulls, repeated rows and repeated keys.
