@@ -65,6 +65,8 @@ JOBS = [
     (land.land_capital_cost, "land_capital_cost"),
     (land.round_cluster_values, "rounded_cluster_values"),
     (land.crop_yield_edges, "crop_yield_edges"),
+    (land.crop_water_balance, "crop_water_balance"),
+    (land.land_cover_water_balance, "land_cover_water_balance"),
 ]
 
 # 'odd' is a small copy of the tables with nulls, repeated rows and repeated keys.
