@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gridloom.plans import base, harmonize, land, national, network
+from gridloom.plans import base, harmonize, land, model, national, network
 from gridloom.plans.sql import expected_sql
 from gridloom.streaming import national as streaming
 from gridloom.testing import diff, duck_rows, duckdb_over, spark_rows
@@ -67,6 +67,7 @@ JOBS = [
     (land.crop_yield_edges, "crop_yield_edges"),
     (land.crop_water_balance, "crop_water_balance"),
     (land.land_cover_water_balance, "land_cover_water_balance"),
+    (model.carry_over_model, "published_model_row_counts"),
 ]
 
 # 'odd' is a small copy of the tables with nulls, repeated rows and repeated keys.
