@@ -1,4 +1,7 @@
-"""Hand-worked harmonisation cases on small tables built here (with odd rows)."""
+"""Hand-worked harmonisation cases on small tables built here (with odd rows).
+
+All deliveries, crosswalk entries and base rows below are made up for the tests.
+"""
 
 from datetime import datetime
 

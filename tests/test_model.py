@@ -62,7 +62,7 @@ def test_bundles_are_full_ordered_and_complete(spark, data_dir, tmp_path):
 
 
 def test_network_counts_for_a_small_spec(spark, tables):
-    # Two countries; the second has two sub-region nodes.  Three end uses, two plant types.
+    # A made-up spec: two countries, the second with two sub-region nodes; three end uses, two plant types.
     root = tables(
         spec_countries=[("AAA", 0, None, True), ("BBB", 1, ["BBBNO", "BBBSO"], True), ("CCC", 2, [], True)],
         spec_end_uses=[("RES", "ELC", 0), ("RES", "BIO", 1), ("TRA", "BIO", 2), ("TRA", "DSL", 3), ("RES", "ELC", 4)],

@@ -1,4 +1,4 @@
-"""Small relational operators on rows built here."""
+"""Small relational operators on rows built here (made up for the tests)."""
 
 from gridloom.operators.relational import (
     drop_incomplete, latest, merge_set, relabel, replicate_modes, timeslice_labels,

@@ -1,4 +1,7 @@
-"""Streaming jobs: arrival order, restarts and late lines do not change the result."""
+"""Streaming jobs: arrival order, restarts and late lines do not change the result.
+
+The delivered lines below are made up for the tests.
+"""
 
 from datetime import datetime, timedelta
 
