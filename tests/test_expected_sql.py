@@ -68,6 +68,7 @@ JOBS = [
     (land.crop_water_balance, "crop_water_balance"),
     (land.land_cover_water_balance, "land_cover_water_balance"),
     (model.carry_over_model, "published_model_row_counts"),
+    (model.harmonization_changes, "harmonization_changes"),
 ]
 
 # 'odd' is a small copy of the tables with nulls, repeated rows and repeated keys.
