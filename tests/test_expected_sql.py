@@ -69,6 +69,8 @@ JOBS = [
     (land.land_cover_water_balance, "land_cover_water_balance"),
     (model.carry_over_model, "published_model_row_counts"),
     (model.harmonization_changes, "harmonization_changes"),
+    (model.harmonization_changes_by_country, "harmonization_changes_by_country"),
+    (model.harmonize_model, "harmonized_model_row_counts"),
 ]
 
 # 'odd' is a small copy of the tables with nulls, repeated rows and repeated keys.
