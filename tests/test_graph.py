@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from gridloom.operators.graph import connected_components, reachability
 from gridloom.plans.topology import commodity_reachability, network_components
 
@@ -74,12 +76,13 @@ def test_components_match_brute_force(spark):
     assert got == brute_components(links)
 
 
-def test_base_model_network_jobs_match_brute_force(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_base_model_network_jobs_match_brute_force(spark, data_dir, folder):
     from gridloom.plans.base import ratio_edges
     from gridloom.sources.tables import Inputs
     from pyspark.sql import functions as F
 
-    root = f"{data_dir}/sf0.001"
+    root = f"{data_dir}/{folder}"
     edges = ratio_edges(Inputs(spark, root).base_rows).filter(
         F.col("technology").isNotNull() & F.col("fuel").isNotNull()).collect()
     live = [e for e in edges if e.value is not None and e.value != 0]
