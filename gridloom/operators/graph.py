@@ -20,6 +20,13 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with nulls equal (a missing mode is a mode of its own)."""
+    renamed = right.select(*[F.col(c).alias("_r_" + c) if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed["_r_" + k]) for k in keys]
+    return left.join(renamed, cond, how).drop(*["_r_" + k for k in keys])
+
+
 def reachability(inputs: DataFrame, outputs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Least fixed point of "a fuel is reachable when an active producer outputs it".
 
@@ -30,20 +37,21 @@ def reachability(inputs: DataFrame, outputs: DataFrame, max_rounds: int = 10_000
     fuels of depth k, so the loop stops once a round adds nothing.
     Returns (fuel, depth) for reachable fuels.
     """
-    n_in = inputs.groupBy("technology", "mode").agg(F.count(F.lit(1)).alias("n_in"))
-    producers = outputs.select("technology", "mode").distinct().join(n_in, ["technology", "mode"], "left")
+    key = ["technology", "mode"]
+    n_in = inputs.groupBy(*key).agg(F.count(F.lit(1)).alias("n_in"))
+    producers = _join_null_safe(outputs.select(*key).distinct(), n_in, key, "left")
     producers = _cut(producers.fillna(0, ["n_in"]))
     spark = inputs.sparkSession
     depth = spark.createDataFrame([], "fuel string, depth int")
     found = 0
     for _ in range(max_rounds):
-        reached = inputs.join(depth, "fuel").groupBy("technology", "mode").agg(
+        reached = inputs.join(depth, "fuel").groupBy(*key).agg(
             F.count(F.lit(1)).alias("n_ok"), F.max("depth").alias("d"))
-        active = producers.join(reached, ["technology", "mode"], "left").filter(
+        active = _join_null_safe(producers, reached, key, "left").filter(
             (F.col("n_in") == 0) | (F.col("n_ok") == F.col("n_in"))
-        ).select("technology", "mode", (F.coalesce(F.col("d"), F.lit(0)) + 1).alias("level"))
+        ).select(*key, (F.coalesce(F.col("d"), F.lit(0)) + 1).alias("level"))
         new_depth = _cut(
-            outputs.join(active, ["technology", "mode"]).groupBy("fuel").agg(F.min("level").cast("int").alias("depth")))
+            _join_null_safe(outputs, active, key).groupBy("fuel").agg(F.min("level").cast("int").alias("depth")))
         n = new_depth.count()
         depth = new_depth
         if n == found:
