@@ -2,13 +2,16 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from gridloom.plans.national import distinct_names_estimate, national_value_quantiles
 
 
-def test_quantiles_rank_within_one_percent(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_rank_within_one_percent(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     got = {(r.country, r.param): r for r in national_value_quantiles(spark, root).collect()}
     nat = spark.read.parquet(f"{root}/national_rows.parquet").filter(F.col("value").isNotNull())
     groups = {}
@@ -26,8 +29,9 @@ def test_quantiles_rank_within_one_percent(spark, data_dir):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (key, q)
 
 
-def test_distinct_estimate_within_five_percent(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_estimate_within_five_percent(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     nat = spark.read.parquet(f"{root}/national_rows.parquet").filter(F.col("technology").isNotNull())
     exact = {r.country: (r.d, r.n) for r in nat.groupBy("country").agg(
         F.countDistinct("technology").alias("d"), F.count(F.lit(1)).alias("n")).collect()}

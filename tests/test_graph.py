@@ -57,13 +57,13 @@ def test_reachability_matches_brute_force_on_random_graphs(spark):
         fuels = [f"F{i}" for i in range(12)]
         inputs, outputs = set(), set()
         for t in range(15):
-            m = rnd.choice([1, 2])
+            m = rnd.choice([1, 2, None])  # a missing mode is a mode of its own
             for f in rnd.sample(fuels, rnd.choice([0, 1, 2])):
                 inputs.add((f"T{t}", m, f))
             outputs.add((f"T{t}", m, rnd.choice(fuels)))
         schema = "technology string, mode int, fuel string"
-        got = {r.fuel: r.depth for r in reachability(spark.createDataFrame(sorted(inputs), schema),
-                                                     spark.createDataFrame(sorted(outputs), schema)).collect()}
+        got = {r.fuel: r.depth for r in reachability(spark.createDataFrame(sorted(inputs, key=repr), schema),
+                                                     spark.createDataFrame(sorted(outputs, key=repr), schema)).collect()}
         assert got == brute_reachability(inputs, outputs)
 
 
