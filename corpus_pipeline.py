@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import decontamination, mixing, sharding, simhash
+from gridloom.llm import decontamination, mixing, quality, sharding, simhash
 from gridloom.llm.texts import read_texts
 from gridloom.session import scratch_path
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the quality classifier keeps."""
+    return quality.good_documents(docs, read_texts(spark, root, "labels"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate group."""
     return simhash.one_of_each_group(docs)
@@ -37,6 +42,7 @@ def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", drop_low_quality),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
     ("mixing", mix),
