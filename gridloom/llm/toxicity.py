@@ -50,6 +50,38 @@ class Reading:
         self.starts = begin[self.texts] + order * STEP
         self.lengths = np.minimum(size[self.texts] - order * STEP, WINDOW)
 
+    def only(self, rows: np.ndarray) -> Reading:
+        """A reading of the given windows alone, each with words of its own."""
+        at, filled_places = self.window_words(rows)
+        at = at[filled_places]
+        counts = np.diff(self.first_gram)[at]
+        part = object.__new__(Reading)
+        part.words, part.texts, part.lengths = self.words[at], self.texts[rows], self.lengths[rows]
+        part.starts = np.cumsum(part.lengths) - part.lengths
+        part.first_gram = np.concatenate(([0], np.cumsum(counts)))
+        part.gram_words = np.repeat(np.arange(len(at)), counts)
+        part.grams = self.grams[np.arange(len(part.gram_words)) + np.repeat(self.first_gram[at] - part.first_gram[:-1], counts)]
+        return part
+
+    @staticmethod
+    def together(parts: list[Reading]) -> Reading:
+        """Several readings as one; their text numbers must already differ."""
+        whole, words, grams = object.__new__(Reading), 0, 0
+        for part in parts:
+            part.starts, part.gram_words, part.first_gram = part.starts + words, part.gram_words + words, part.first_gram + grams
+            words, grams = words + len(part.words), grams + len(part.grams)
+        for name in ("words", "texts", "lengths", "starts", "gram_words", "grams"):
+            setattr(whole, name, np.concatenate([getattr(part, name) for part in parts]))
+        whole.first_gram = np.concatenate([part.first_gram[:-1] for part in parts] + [[grams]])
+        return whole
+
+    def word_texts(self) -> np.ndarray:
+        """Text number of every word."""
+        owner = np.zeros(len(self.words), np.int64)
+        at, filled_places = self.window_words(np.arange(len(self.starts)))
+        owner[at[filled_places]] = np.broadcast_to(self.texts[:, None], at.shape)[filled_places]
+        return owner
+
     def window_words(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers [window, place], and which places are filled."""
         places = np.arange(WINDOW)
@@ -148,33 +180,49 @@ class RecurrentNetwork:
             out.append(self.logits(np.concatenate([self.words[reading.words[at]], letters[at]], axis=2), filled_places.T))
         return np.concatenate(out)
 
-    def text_scores(self, texts: pa.Array) -> np.ndarray:
-        """Probability for each text that it is toxic: that of its worst window; a text without words has the lowest logit's."""
+    def worst(self, texts: pa.Array) -> np.ndarray:
+        """Highest logit of any window of each text; a low one for a text without words."""
         reading = Reading(texts)
         worst = np.full(len(texts), -12.0)
         np.maximum.at(worst, reading.texts, self.window_logits(reading))
-        return sigmoid(self.scale * worst + self.shift)
+        return worst
+
+    def text_scores(self, texts: pa.Array) -> np.ndarray:
+        """Probability for each text that it is toxic: that of its worst window."""
+        return sigmoid(self.scale * self.worst(texts) + self.shift)
+
+
+class Telling:
+    """How much likelier words and letter groups are in toxic texts."""
+
+    def __init__(self):
+        self.seen = {name: np.zeros((2, rows)) for name, rows in (("words", WORD_ROWS), ("grams", GRAM_ROWS))}
+        self.texts = np.zeros(2)
 
+    def count(self, reading: Reading, toxic: np.ndarray) -> None:
+        """Add the texts of a reading, each counted once for all that it holds."""
+        owner = reading.word_texts()
+        self.texts += np.bincount(toxic.astype(int), minlength=2)
+        for name, ids, texts in (("words", reading.words, owner), ("grams", reading.grams, owner[reading.gram_words])):
+            pairs = np.unique(ids.astype(np.int64) * len(toxic) + texts)
+            np.add.at(self.seen[name], (toxic[pairs % len(toxic)].astype(int), pairs // len(toxic)), 1)
 
-def _telling(reading: Reading, toxic: np.ndarray) -> np.ndarray:
-    """For each window, how much likelier its most telling word or letter group is in toxic texts."""
-    owner = np.zeros(len(reading.words), np.int64)
-    for shift in range(0, WINDOW, STEP):
-        at = reading.starts[:, None] + np.arange(STEP) + shift
-        ok = np.arange(STEP) + shift < reading.lengths[:, None]
-        owner[at[ok]] = np.broadcast_to(reading.texts[:, None], at.shape)[ok]
+    def windows(self, reading: Reading) -> np.ndarray:
+        """For each window, the log odds of its most telling word or letter group."""
+        odds = {name: np.log((yes + 0.1) / (self.texts[1] + 1)) - np.log((no + 1) / (self.texts[0] + 1)) for name, (no, yes) in self.seen.items()}
+        best = np.maximum(odds["words"][reading.words], np.maximum.reduceat(odds["grams"][reading.grams], reading.first_gram[:-1]))
+        at, filled_places = reading.window_words(np.arange(len(reading.starts)))
+        return np.where(filled_places, best[at], -np.inf).max(axis=1)
 
-    def odds(ids: np.ndarray, texts: np.ndarray, rows: int) -> np.ndarray:
-        seen = np.unique(ids.astype(np.int64) * len(toxic) + texts)
-        ids, hot = seen // len(toxic), toxic[seen % len(toxic)]
-        yes, no = np.bincount(ids[hot], minlength=rows), np.bincount(ids[~hot], minlength=rows)
-        return np.log((yes + 0.1) / (toxic.sum() + 1)) - np.log((no + 1) / ((~toxic).sum() + 1))
 
-    by_word = odds(reading.words, owner, WORD_ROWS)[reading.words]
-    by_gram = odds(reading.grams, owner[reading.gram_words], GRAM_ROWS)[reading.grams]
-    best = np.maximum(by_word, np.maximum.reduceat(by_gram, reading.first_gram[:-1]))
-    at, filled_places = reading.window_words(np.arange(len(reading.starts)))
-    return np.where(filled_places, best[at], -np.inf).max(axis=1)
+def _in_parts(texts: list[str], letters: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that hold about ``letters`` each."""
+    begin, held = 0, 0
+    for i, text in enumerate(texts):
+        held += len(text)
+        if held >= letters or i == len(texts) - 1:
+            yield begin, i + 1
+            begin, held = i + 1, 0
 
 
 def _best_windows(scores: np.ndarray, texts: np.ndarray, most: int) -> np.ndarray:
@@ -193,10 +241,22 @@ def fit_network(texts: list[str], labels: np.ndarray, rounds: int = 3, seed: int
     the network finds worst among the few most telling, of clean texts too.
     """
     rng, network = np.random.default_rng(seed), RecurrentNetwork(seed)
-    reading, toxic = Reading(pa.array(texts, pa.string())), labels.astype(bool)
+    toxic = labels.astype(bool)
     learn = rng.random(len(texts)) >= 0.15
-    scores = _telling(reading, toxic & learn)
-    telling = _best_windows(scores, reading.texts, 4)
+    telling, parts, scores = Telling(), [], []
+    for a, b in _in_parts(texts):
+        telling.count(Reading(pa.array([t if use else "" for t, use in zip(texts[a:b], learn[a:b], strict=True)], pa.string())), toxic[a:b])
+    for a, b in _in_parts(texts):  # a few windows of each text are enough to learn from
+        whole = Reading(pa.array(texts[a:b], pa.string()))
+        if len(whole.starts):
+            found = telling.windows(whole)
+            rows = np.union1d(_best_windows(found, whole.texts, 4), _best_windows(rng.random(len(found)), whole.texts, 2))
+            parts.append(whole.only(rows))
+            parts[-1].texts = parts[-1].texts + a
+            scores.append(found[rows])
+    if not parts:
+        return network
+    reading, scores = Reading.together(parts), np.concatenate(scores)
     step = Adam(network.w, 0.01)
     squares = {"words": np.zeros(WORD_ROWS, np.float32), "grams": np.zeros(GRAM_ROWS, np.float32)}
     for _ in range(rounds):
@@ -225,12 +285,12 @@ def fit_network(texts: list[str], labels: np.ndarray, rounds: int = 3, seed: int
                     total = np.stack([np.bincount(place, weights=slope[:, d], minlength=len(used)) for d in range(INPUT)], axis=1)
                     squares[name][used] += (total**2).mean(axis=1)
                     table[used] -= (0.1 * total / (np.sqrt(squares[name][used]) + 1e-6)[:, None]).astype(np.float32)
-        scores = np.full(len(scores), -np.inf)
-        scores[telling] = network.window_logits(reading, telling)
-    back = np.flatnonzero(~learn[reading.texts])
-    worst = np.full(len(texts), -12.0)
-    np.maximum.at(worst, reading.texts[back], network.window_logits(reading, back))
-    _calibrate(network, worst[~learn], toxic[~learn])
+        scores = network.window_logits(reading)
+    back = np.flatnonzero(~learn)
+    held = [texts[i] for i in back]
+    worst = [network.worst(pa.array(held[a:b], pa.string())) for a, b in _in_parts(held)]
+    if worst:
+        _calibrate(network, np.concatenate(worst), toxic[back])
     return network
 
 
