@@ -66,8 +66,8 @@ def _stretches(text: bytes, size: int) -> Iterator[tuple[int, int, int, int, int
                 np.count_nonzero(hashes[a : b + size - run] == anchors[a]) > 1)
 
 
-def _equal_windows(parts: list[bytes], size: int) -> list[tuple[int, int]]:
-    """(part, place) of every window that occurs more than once in ``parts``, by their suffix array."""
+def _equal_windows(parts: list[bytes], size: int) -> np.ndarray:
+    """Rows (part, first place, place after the last) of neighbouring windows that occur more than once in ``parts``, by their suffix array."""
     joined = b"\0".join(parts)
     starts = np.concatenate(([0], np.cumsum([len(p) + 1 for p in parts])))
     text = np.frombuffer(joined, np.uint8).astype(np.int64) + 2
@@ -75,18 +75,13 @@ def _equal_windows(parts: list[bytes], size: int) -> list[tuple[int, int]]:
     order = np.asarray(suffix_array(np.append(text, 0)))
     part = np.searchsorted(starts, order, side="right") - 1
     whole = order + size < starts[np.minimum(part + 1, len(parts))]  # the window ends within its part
-    order, part = order[whole].tolist(), part[whole].tolist()
-    found, open_run = [], False
-    for i in range(1, len(order)):
-        a, b = order[i - 1], order[i]
-        if joined[a : a + size] == joined[b : b + size]:
-            if not open_run:
-                found.append((part[i - 1], a - int(starts[part[i - 1]])))
-            found.append((part[i], b - int(starts[part[i]])))
-            open_run = True
-        else:
-            open_run = False
-    return found
+    order = order[whole]
+    same = np.fromiter((joined[a : a + size] == joined[b : b + size] for a, b in zip(order[:-1].tolist(), order[1:].tolist())), bool, max(0, len(order) - 1))
+    again = np.sort(order[np.concatenate((same, [False]))[: len(order)] | np.concatenate(([False], same))[: len(order)]])
+    begins = np.flatnonzero(np.diff(again, prepend=-2) != 1)
+    first, last = again[begins], again[np.append(begins[1:], len(again)) - 1] if len(again) else again
+    part = np.searchsorted(starts, first, side="right") - 1
+    return np.stack([part, first - starts[part], last - starts[part] + 1], axis=1)
 
 
 def repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, crowded: int = CROWDED_BYTES) -> DataFrame:
@@ -146,7 +141,7 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, crowded: int =
         contents = table.column("content").to_pylist()
         found = _equal_windows(table.column("data").to_pylist(), size)
         return pa.table({"anchor": pa.array([table.column("anchor")[0].as_py()] * len(found), pa.int64()),
-                         "content": pa.array([contents[p] for p, _ in found], pa.int64()), "place": pa.array([w for _, w in found], pa.int64())})
+                         "content": pa.array([contents[p] for p in found[:, 0]], pa.int64()), "first": pa.array(found[:, 1]), "stop": pa.array(found[:, 2])})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,15 +150,15 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, crowded: int =
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), anchor)), pa.array(np.full(len(hashes), content)),
                                                   pa.array(np.arange(len(hashes))), pa.array(hashes)], names=["anchor", "content", "place", "window"])
 
-    found = parts.join(crowds, "anchor", "left_anti").groupBy("anchor").applyInArrow(sort, "anchor long, content long, place long")
+    found = parts.join(crowds, "anchor", "left_anti").groupBy("anchor").applyInArrow(sort, "anchor long, content long, first long, stop long")
     if not crowds.isEmpty():
         windows = parts.join(crowds, "anchor", "left_semi").mapInArrow(count, "anchor long, content long, place long, window long")
         twice = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        found = found.union(windows.join(twice, ["anchor", "window"]).select("anchor", "content", "place"))
+        found = found.union(windows.join(twice, ["anchor", "window"]).select("anchor", "content", F.col("place").alias("first"), (F.col("place") + 1).alias("stop")))
     place = ["doc_id", "text_key", "a", "b"]
     again = shared.filter("differ").join(contents.filter("n > 1").select("anchor", "content"), ["anchor", "content"]).select(*place)
     single = contents.filter("n = 1").join(found, ["anchor", "content"]).select(
-        "at.doc_id", "at.text_key", (F.col("at.a") + F.col("place")).alias("a"), (F.col("at.a") + F.col("place") + 1).alias("b"))
+        "at.doc_id", "at.text_key", (F.col("at.a") + F.col("first")).alias("a"), (F.col("at.a") + F.col("stop")).alias("b"))
     return shared.filter("NOT differ").select(*place).union(again).union(single).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("a", "b")).alias("windows"))
 
