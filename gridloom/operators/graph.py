@@ -27,7 +27,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*["_r_" + k for k in keys])
 
 
-def reachability(inputs: DataFrame, outputs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachability(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Least fixed point of "a fuel is reachable when an active producer outputs it".
 
     ``inputs`` and ``outputs`` hold distinct (technology, mode, fuel) rows.  A
@@ -44,7 +44,7 @@ def reachability(inputs: DataFrame, outputs: DataFrame, max_rounds: int = 10_000
     spark = inputs.sparkSession
     depth = spark.createDataFrame([], "fuel string, depth int")
     found = 0
-    for _ in range(max_rounds):
+    while True:
         reached = inputs.join(depth, "fuel").groupBy(*key).agg(
             F.count(F.lit(1)).alias("n_ok"), F.max("depth").alias("d"))
         active = _join_null_safe(producers, reached, key, "left").filter(
@@ -60,7 +60,7 @@ def reachability(inputs: DataFrame, outputs: DataFrame, max_rounds: int = 10_000
     return depth
 
 
-def connected_components(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected bipartite graph.
 
     ``links`` holds (technology, fuel) pairs; a technology and a fuel with the
@@ -74,7 +74,7 @@ def connected_components(links: DataFrame, max_rounds: int = 10_000) -> DataFram
     nodes = links.select(F.lit("technology").alias("kind"), F.col("technology").alias("name")).unionByName(
         links.select(F.lit("fuel").alias("kind"), F.col("fuel").alias("name"))).distinct()
     labels = _cut(nodes.withColumn("label", F.struct(F.col("name").alias("n"), F.col("kind").alias("k"))))
-    for _ in range(max_rounds):
+    while True:
         tech_l = labels.filter(F.col("kind") == "technology").select(F.col("name").alias("technology"), F.col("label").alias("tl"))
         fuel_l = labels.filter(F.col("kind") == "fuel").select(F.col("name").alias("fuel"), F.col("label").alias("fl"))
         both = links.join(tech_l, "technology").join(fuel_l, "fuel")

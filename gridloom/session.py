@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
+    elif not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridloom-shared-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")

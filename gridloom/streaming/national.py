@@ -21,12 +21,9 @@ from gridloom.plans.harmonize import RULES, base_table, crosswalk_dictionary, cu
 from gridloom.plans.national import VERSION_ORDER, VERSION_PAYLOAD
 from gridloom.session import scratch_path
 from gridloom.settings import GLOBAL_REGION, HORIZON
-from gridloom.sources.tables import SCHEMAS, Inputs
+from gridloom.sources.tables import SCHEMAS, Inputs, table_path
 from gridloom.streaming.state import PartitionedVersions, VersionedTable
 
-# File name of the national deliveries inside an input folder.
-NATIONAL_FILE = "national_rows.parquet"
-
 CURRENT_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()), T.StructField("param", T.StringType()),
     T.StructField("technology", T.StringType()), T.StructField("fuel", T.StringType()),
@@ -38,11 +35,13 @@ CURRENT_SCHEMA = T.StructType([
 
 
 def national_stream(spark: SparkSession, source: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Deliveries landing in folder ``source`` as files matching ``pattern``."""
+    """Deliveries of the table at ``source``: one file, or a folder in which files matching ``pattern`` land."""
     reader = spark.readStream.schema(SCHEMAS["national_rows"]).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    # A stream takes a single file only through a pattern; this one matches the path itself.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 # Trigger of the stream runs: process what is available, then stop.  Pass for
@@ -94,7 +93,7 @@ def run_current_national_rows(
 
 def current_national_rows(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of every national key, maintained by a stream over the deliveries."""
-    return run_current_national_rows(spark, root, scratch_path(spark, "current-national"), pattern=NATIONAL_FILE)
+    return run_current_national_rows(spark, table_path(root, "national_rows"), scratch_path(spark, "current-national"))
 
 
 # ---------------------------------------------------------------- deliveries per day
@@ -106,40 +105,34 @@ DAY_SCHEMA = T.StructType([
 
 
 def run_national_deliveries_per_day(
-    spark: SparkSession, source: str, state_root: str, lateness: str = "21 days",
-    pattern: str = "*.parquet", files_per_batch: int | None = None, trigger: dict | None = None,
+    spark: SparkSession, source: str, state_root: str, pattern: str = "*.parquet", files_per_batch: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
-    """Lines per country and UTC day of their stamp, as an event-time windowed stream.
+    """Lines per country and UTC day of their stamp, over one-day windows.
 
-    The watermark keeps day windows open for ``lateness`` behind the newest
-    stamp, so lines stamped up to 20 days before others still count in their
-    own day.  Updated window counts are merged into a versioned table.
+    Every micro-batch adds its window counts to a versioned table.  A day
+    never closes, so a line counts in its own day however late it comes; a
+    batch that is run again starts from the version before it.
     """
     table = VersionedTable(spark, f"{state_root}/table", DAY_SCHEMA)
-    counts = (
-        national_stream(spark, source, pattern, files_per_batch)
-        .select("country", "param", "submitted_at")
-        .withWatermark("submitted_at", lateness)
-        .groupBy("country", "param", F.window("submitted_at", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-        # Days since the epoch, so the UTC date does not depend on the session time zone.
-        .select("country", F.date_from_unix_date((F.unix_micros(F.col("w.start")) / 86_400_000_000).cast("int")).alias("day"),
-                "param", "lines")
-    )
+    columns = [f.name for f in DAY_SCHEMA.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id)
-        keep = prev.join(batch.select("country", "day", "param"), ["country", "day", "param"], "left_anti")
-        table.write(keep.unionByName(batch.select(*[f.name for f in DAY_SCHEMA.fields])), batch_id)
+        # Days since the epoch, so the UTC date does not depend on the session time zone.
+        day = F.date_from_unix_date((F.unix_micros(F.col("w.start")) / 86_400_000_000).cast("int"))
+        counts = batch.groupBy("country", "param", F.window("submitted_at", "1 day").alias("w")).agg(
+            F.count(F.lit(1)).alias("lines")).withColumn("day", day)
+        both = table.read(before=batch_id).select(*columns).unionByName(counts.select(*columns))
+        table.write(both.groupBy("country", "day", "param").agg(F.sum("lines").alias("lines")).select(*columns), batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{state_root}/checkpoint", trigger)
+    _run(national_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(merge), f"{state_root}/checkpoint", trigger)
     return table.read().groupBy("country", "day").agg(
         F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_params"))
 
 
 def national_deliveries_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Delivered lines per country and UTC day, from a windowed stream over the deliveries."""
-    return run_national_deliveries_per_day(spark, root, scratch_path(spark, "deliveries"), pattern=NATIONAL_FILE)
+    return run_national_deliveries_per_day(spark, table_path(root, "national_rows"), scratch_path(spark, "deliveries"))
 
 
 # ---------------------------------------------------------------- incremental capital cost
@@ -209,4 +202,4 @@ def incremental_capital_cost(spark: SparkSession, root: str) -> DataFrame:
     """Harmonised CapitalCost maintained by a stream over the deliveries."""
     inp = Inputs(spark, root)
     return run_incremental_capital_cost(
-        spark, root, inp.crosswalk, inp.base_rows, scratch_path(spark, "capital-cost"), pattern=NATIONAL_FILE)
+        spark, table_path(root, "national_rows"), inp.crosswalk, inp.base_rows, scratch_path(spark, "capital-cost"))

@@ -140,8 +140,8 @@ class PartitionedVersions:
 
 
 def _escape(value) -> str:
-    """Folder-name form of a partition value, as Spark writes it."""
-    if value is None:
+    """Folder-name form of a partition value, as Spark writes it; an empty text shares the folder of null."""
+    if value is None or value == "":
         return "__HIVE_DEFAULT_PARTITION__"
     out = []
     for ch in str(value):

@@ -104,3 +104,17 @@ def test_partitioned_state_keeps_untouched_partitions(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read(only=[("B/B=", "Cost")]).collect()) == [("B/B=", "Cost", 2.0)]
     assert [tuple(r) for r in table.read(only=[(None, "Cost")]).collect()] == [(None, "Cost", 3.0)]
     assert sorted(tuple(r) for r in table.read(before=1, only=[("AAA", "Cost")]).collect()) == [("AAA", "Cost", 1.0)]
+
+
+def test_streams_read_every_part_file_in_any_order(spark, data_dir, tmp_path):
+    """Three part files, newest stamps first, one file for each batch: the results are those of the single file."""
+    root = f"{data_dir}/sf0.001"
+    rows = spark.read.parquet(f"{root}/national_rows.parquet")
+    rows.repartitionByRange(3, rows["submitted_at"].desc()).write.parquet(str(tmp_path / "national_rows.parquet"))
+    folder = str(tmp_path / "national_rows.parquet")
+    days = streaming.run_national_deliveries_per_day(spark, folder, str(tmp_path / "days"), files_per_batch=1)
+    assert days.selectExpr("sum(lines)").first()[0] == rows.count()
+    assert days.exceptAll(streaming.national_deliveries_per_day(spark, root)).isEmpty()
+    current = streaming.run_current_national_rows(spark, folder, str(tmp_path / "current"), files_per_batch=1)
+    assert current.exceptAll(streaming.current_national_rows(spark, root)).isEmpty()
+    assert current.count() == streaming.current_national_rows(spark, root).count()
