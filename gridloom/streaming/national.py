@@ -39,9 +39,11 @@ def national_stream(spark: SparkSession, source: str, pattern: str = "*.parquet"
     reader = spark.readStream.schema(SCHEMAS["national_rows"]).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a single file only through a pattern; this one matches the path itself.
-    source = source.rstrip("/")
-    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        # A stream takes a single file only through a pattern; this one matches the path itself.
+        source = f"{source[:-1]}[{source[-1]}]"
+    return reader.parquet(source)
 
 
 # Trigger of the stream runs: process what is available, then stop.  Pass for
