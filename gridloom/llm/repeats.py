@@ -4,9 +4,10 @@ Suffixes of a whole corpus can't be sorted in one place.  So the places of
 each text are dealt out by content: the smallest hash of the short runs
 inside a passage-long window is the same wherever the window occurs, and
 neighbouring windows mostly share it.  Stretches under one such anchor are
-brought together, equal ones collapsed, and the different ones are sorted
-with a suffix array, in which equal windows are neighbours.  No pair of
-equal passages is missed, and only bytes that are equal count.
+brought together, equal ones collapsed, and the different ones are cut into
+short words and sorted with a suffix array, in which suffixes that share a
+passage are neighbours.  No pair of equal passages is missed, and only bytes
+that are equal count.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from gridloom.session import scratch_path
 PASSAGE_BYTES = 400
 #: Bytes of a text that are hashed together.
 PIECE_BYTES = 1 << 20
+#: Bytes that decide where a word begins.
+WORD_CONTEXT = 4
 #: Bytes of different stretches under one anchor that go into one suffix array; with more, their windows are counted by hash instead.
 CROWDED_BYTES = 1 << 20
 
@@ -66,24 +69,64 @@ def _stretches(text: bytes, size: int) -> Iterator[tuple[int, int, int, int, int
                 np.count_nonzero(hashes[a : b + size - run] == anchors[a]) > 1)
 
 
+def _words(joined: bytes, near: int, context: int) -> np.ndarray:
+    """Where words begin: at every place whose next ``context`` bytes hash lowest among ``near`` neighbours, so equal passages are cut alike."""
+    hashes = _run_hashes(np.frombuffer(joined, np.uint8), context)
+    edge = np.zeros(near - 1, np.uint64)
+    lowest = np.concatenate((edge, _smallest(hashes, near), edge))
+    return hashes == ~_smallest(~lowest, near)
+
+
 def _equal_windows(parts: list[bytes], size: int) -> np.ndarray:
-    """Rows (part, first place, place after the last) of neighbouring windows that occur more than once in ``parts``, by their suffix array."""
+    """Rows (part, first place, place after the last) of neighbouring windows that occur more than once in ``parts``.
+
+    A suffix array over words instead of bytes puts suffixes that share a
+    passage's inner words next to each other.  Windows around such words are
+    then compared in full.
+    """
     joined = b"\0".join(parts)
     starts = np.concatenate(([0], np.cumsum([len(p) + 1 for p in parts])))
-    text = np.frombuffer(joined, np.uint8).astype(np.int64) + 2
-    text[starts[1:-1] - 1] = 1
-    order = np.asarray(suffix_array(np.append(text, 0)))
-    part = np.searchsorted(starts, order, side="right") - 1
-    whole = order + size < starts[np.minimum(part + 1, len(parts))]  # the window ends within its part
-    order = order[whole]
-    same = np.fromiter((joined[a : a + size] == joined[b : b + size] for a, b in zip(order[:-1].tolist(), order[1:].tolist())), bool, max(0, len(order) - 1))
-    again = np.sort(order[np.concatenate((same, [False]))[: len(order)] | np.concatenate(([False], same))[: len(order)]])
+    near, context = max(1, size // 12), min(WORD_CONTEXT, size)
+    cut = _words(joined, near, context)
+    begins = np.flatnonzero(cut)
+    words = pa.array([joined[a:b] for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(joined)], strict=True)], pa.binary())
+    order = np.asarray(suffix_array(np.append(words.dictionary_encode().indices.to_numpy() + 1, 0)))[1:]
+    # Equal windows share all words but those within ``near`` places of their ends.
+    inner, at = max(0, size - 4 * near - context), begins[order].tolist()
+    same = np.array([joined[a : a + inner] == joined[b : b + inner] for a, b in zip(at[:-1], at[1:])], bool)
+    shared = np.zeros(len(begins) + 1, bool)
+    shared[order] = np.append(same, False) | np.append(False, same)
+
+    place = np.arange(len(joined) - size + 1)
+    first_word = np.concatenate(([0], np.cumsum(cut)))[place + near - 1]
+    part = np.searchsorted(starts, place, side="right") - 1
+    place = place[shared[first_word] & (place + size < starts[part + 1])]  # the window ends within its part
+    hashes = _run_hashes(np.frombuffer(joined, np.uint8), size)[place]
+    order = np.argsort(hashes, kind="stable")
+    place, hashes = place[order], hashes[order]
+    pairs = np.flatnonzero(hashes[1:] == hashes[:-1])
+    pairs = pairs[np.array([joined[a : a + size] == joined[b : b + size] for a, b in zip(place[pairs].tolist(), place[pairs + 1].tolist())], bool)]
+    again = np.unique(np.concatenate((place[pairs], place[pairs + 1])))
     begins = np.flatnonzero(np.diff(again, prepend=-2) != 1)
     first, last = again[begins], again[np.append(begins[1:], len(again)) - 1] if len(again) else again
     part = np.searchsorted(starts, first, side="right") - 1
     return np.stack([part, first - starts[part], last - starts[part] + 1], axis=1)
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Tables of about ``limit`` bytes of data that split no anchor; rows come sorted by anchor."""
+    held: list[pa.RecordBatch] = []
+    for block in blocks(batches, "data", limit):
+        anchors = block.column("anchor").to_numpy()
+        last = int(np.searchsorted(anchors, anchors[-1]))  # first row of the block's last anchor
+        if last or (held and held[-1].column("anchor")[0].as_py() != anchors[0]):
+            yield pa.Table.from_batches([*held, block.slice(0, last)])
+            held = []
+        held.append(block.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, crowded: int = CROWDED_BYTES) -> DataFrame:
     """Where each text of ``docs`` (doc_id, text) repeats a passage of ``size`` UTF-8 bytes found elsewhere in any text.
 
@@ -137,11 +180,12 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, crowded: int =
     parts = spark.read.parquet(parts_path)
     crowds = parts.groupBy("anchor").agg(F.sum(F.octet_length("data")).alias("held")).filter(F.col("held") > crowded).drop("held")
 
-    def sort(table: pa.Table) -> pa.Table:
-        contents = table.column("content").to_pylist()
-        found = _equal_windows(table.column("data").to_pylist(), size)
-        return pa.table({"anchor": pa.array([table.column("anchor")[0].as_py()] * len(found), pa.int64()),
-                         "content": pa.array([contents[p] for p in found[:, 0]], pa.int64()), "first": pa.array(found[:, 1]), "stop": pa.array(found[:, 2])})
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_anchors(batches, CROWDED_BYTES):
+            found = _equal_windows(table.column("data").to_pylist(), size)
+            part = pa.array(found[:, 0])
+            yield from pa.table({"anchor": table.column("anchor").take(part), "content": table.column("content").take(part),
+                                 "first": found[:, 1], "stop": found[:, 2]}).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +194,8 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, crowded: int =
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), anchor)), pa.array(np.full(len(hashes), content)),
                                                   pa.array(np.arange(len(hashes))), pa.array(hashes)], names=["anchor", "content", "place", "window"])
 
-    found = parts.join(crowds, "anchor", "left_anti").groupBy("anchor").applyInArrow(sort, "anchor long, content long, first long, stop long")
+    found = parts.join(crowds, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        sort, "anchor long, content long, first long, stop long")
     if not crowds.isEmpty():
         windows = parts.join(crowds, "anchor", "left_semi").mapInArrow(count, "anchor long, content long, place long, window long")
         twice = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
