@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm.suffix_array import suffix_array
@@ -127,6 +127,13 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa
         yield pa.Table.from_batches(held)
 
 
+def _ranges(places: Column) -> Column:
+    """Sorted places as pairs of the first of each unbroken run and the place after its last."""
+    first = F.filter(places, lambda p, i: ~F.get(places, i - 1).eqNullSafe(p - 1))
+    last = F.filter(places, lambda p, i: ~F.get(places, i + 1).eqNullSafe(p + 1))
+    return F.arrays_zip(first.alias("first"), F.transform(last, lambda p: p + 1).alias("stop"))
+
+
 def repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, crowded: int = CROWDED_BYTES) -> DataFrame:
     """Where each text of ``docs`` (doc_id, text) repeats a passage of ``size`` UTF-8 bytes found elsewhere in any text.
 
@@ -199,7 +206,8 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_BYTES, crowded: int =
     if not crowds.isEmpty():
         windows = parts.join(crowds, "anchor", "left_semi").mapInArrow(count, "anchor long, content long, place long, window long")
         twice = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        found = found.union(windows.join(twice, ["anchor", "window"]).select("anchor", "content", F.col("place").alias("first"), (F.col("place") + 1).alias("stop")))
+        places = windows.join(twice, ["anchor", "window"]).groupBy("anchor", "content").agg(F.sort_array(F.collect_list("place")).alias("places"))
+        found = found.union(places.select("anchor", "content", F.inline(_ranges(F.col("places")))))
     place = ["doc_id", "text_key", "a", "b"]
     again = shared.filter("differ").join(contents.filter("n > 1").select("anchor", "content"), ["anchor", "content"]).select(*place)
     single = contents.filter("n = 1").join(found, ["anchor", "content"]).select(

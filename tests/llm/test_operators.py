@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,17 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(np.array(text)) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_equal_windows_are_found_at_every_size():
+    rng = random.Random(12)
+    for _ in range(200):
+        size, letters = rng.choice([1, 4, 5, 13, 30, 60]), rng.choice([b"a", b"ab", b"abc\0", bytes(range(97, 123))])
+        base = bytes(rng.choices(letters, k=300))
+        parts = [base[a : a + size + rng.randrange(150)] + bytes(rng.choices(letters, k=9)) for a in rng.sample(range(90), 4)]
+        seen = Counter(p[i : i + size] for p in parts for i in range(len(p) - size + 1))
+        want = {(k, i) for k, p in enumerate(parts) for i in range(len(p) - size + 1) if seen[p[i : i + size]] > 1}
+        assert {(k, i) for k, a, b in repeats._equal_windows(parts, size).tolist() for i in range(a, b)} == want
+
+
 @pytest.mark.parametrize("crowded", [1 << 20, 1])
 def test_repeated_passages_match_a_count_of_all_windows(docs, crowded):
     rng, size = random.Random(8), 50
