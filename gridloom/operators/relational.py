@@ -10,9 +10,8 @@ Design notes for large inputs:
 * An upsert is one more aggregate over the union of base and update rows,
   keyed like the target table, with the update side ranked first.  One
   shuffle replaces "dedupe base, anti-join, union".
-* Small dimension tables (crosswalk, years, timeslices) are broadcast only
-  after their row count is checked; above the bound the join is left to a
-  shuffle join, where adaptive execution splits skewed partitions.
+* How to join the crosswalk and base sets is left to Spark, which broadcasts a
+  side by its measured bytes and otherwise shuffles, splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -25,18 +24,6 @@ from pyspark.sql import functions as F
 from gridloom.functions.codes import country_of, parse_int, strip_space
 from gridloom.settings import HORIZON, MODEL_TIMESLICES
 
-# Largest row count a dimension table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def latest(df: DataFrame, key: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row that is largest in ``order``, then ``payload``.

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.codes import demand_fuel_code, technology_code
 from gridloom.operators.relational import (
-    bounded_broadcast,
     clip_years,
     flatten_crosswalk,
     latest,
@@ -123,7 +122,7 @@ def current_national(national_rows: DataFrame, rule: Rule, horizon: tuple[int, i
 
 
 def crosswalk_dictionary(crosswalk: DataFrame) -> DataFrame:
-    """(country, name, kind, shared) for every listed national name, size-checked for broadcast.
+    """(country, name, kind, shared) for every listed national name.
 
     Technology kinds map to shared technology codes, the demand kind to
     shared demand fuels.  Built once and shared by every rule of a run.
@@ -131,8 +130,7 @@ def crosswalk_dictionary(crosswalk: DataFrame) -> DataFrame:
     flat = flatten_crosswalk(crosswalk.filter(F.col("kind").isin([*TECHNOLOGY_KINDS, DEMAND_KIND])))
     shared = F.when(F.col("kind") == DEMAND_KIND, demand_fuel_code("code", "node")).otherwise(
         technology_code("kind", "code", "node"))
-    return bounded_broadcast(
-        flat.select("country", F.col("source").alias("name"), "kind", shared.alias("shared")).distinct())
+    return flat.select("country", F.col("source").alias("name"), "kind", shared.alias("shared")).distinct()
 
 
 def map_to_shared(rows: DataFrame, crosswalk: DataFrame, rule: Rule, dictionary: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.codes import cluster_code, crop_parts
 from gridloom.functions.rounding import round_sig
 from gridloom.operators.edges import edge, emit, per_year
-from gridloom.operators.relational import bounded_broadcast, years_frame
+from gridloom.operators.relational import years_frame
 from gridloom.plans.network import resolve_nodes_from
 from gridloom.settings import GLOBAL_REGION, GROUNDWATER_PUMPING_ELECTRICITY, HORIZON
 from gridloom.sources.tables import Inputs
@@ -162,7 +162,7 @@ def _crop_rows(cluster_sheets: DataFrame, land_uses: DataFrame | None = None) ->
         "*", cluster_code("region", "cluster_id").alias("technology"),
         parts["crop"].alias("crop"), parts["irrigation"].alias("irrigation"), parts["combo"].alias("combo"),
     )
-    return rows.join(bounded_broadcast(modes), "combo")
+    return rows.join(modes, "combo")
 
 
 def crop_yield_edges_from(cluster_sheets: DataFrame, land_settings: DataFrame, horizon=HORIZON) -> DataFrame:

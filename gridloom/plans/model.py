@@ -13,12 +13,14 @@ union of the changed tables with the base tables that were not changed
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators.edges import drop_zero, per_year
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import bounded_broadcast, current_base, members
+from gridloom.operators.relational import current_base, members
 from gridloom.plans import harmonize as H
 from gridloom.plans import land as LAND
 from gridloom.plans import network as N
@@ -228,22 +230,33 @@ def build_model(spark: SparkSession, root: str) -> DataFrame:
     return p.unionByName(s)
 
 
+def first_of_key(parts: list[DataFrame]) -> DataFrame:
+    """Parameter rows of all ``parts``; where several hold a key, the earliest part's row stays."""
+    key = ["table_name", *LONG_INDEX]
+    ranked = [p.select(*key, F.struct(F.lit(i).alias("part"), "value").alias("row")) for i, p in enumerate(parts)]
+    return reduce(DataFrame.unionByName, ranked).groupBy(*key).agg(F.min("row").alias("row")).select(*key, "row.value")
+
+
 def extend_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFrame]:
-    """Base model plus generated structure, retirement schedule and land capital costs."""
+    """Base model plus generated structure, retirement schedule and land capital costs.
+
+    Rows of the base model stay as they are: what is generated fills only keys
+    that the base lacks.  Every technology with a row added here is in its set.
+    """
     base_members = inputs.base_members
     year_free = generated_edges(inputs, base_members, horizon)
     generated = edges_to_long(per_year(year_free.drop("stage"), horizon))
     base_params = base_parameters(inputs.base_rows)
     retire = to_long(LAND.land_retirement_schedule_from(inputs.land_settings, horizon), "ResidualCapacity")
     capital = to_long(LAND.land_capital_cost_from(inputs.land_settings, horizon), "CapitalCost")
-    # Bag union: generated rows are appended to the base tables without a key check.
-    params = base_params.unionByName(generated).unionByName(retire).unionByName(capital)
+    params = first_of_key([base_params, generated, retire, capital])
 
     base_sets = ordered_members(base_members).select(*SET_COLUMNS)
     k = base_sets.groupBy("set_name").agg(F.max("position").alias("k"))
     base_tech = members(base_members, "TECHNOLOGY")
     base_fuel = members(base_members, "FUEL")
-    new_t = new_members(year_free, base_tech, "TECHNOLOGY", "technology")
+    land = retire.unionByName(capital).select("technology", F.lit(float("inf")).alias("stage"))  # after all generated ones
+    new_t = new_members(year_free.select("technology", "stage").unionByName(land), base_tech, "TECHNOLOGY", "technology")
     new_f = new_members(year_free, base_fuel, "FUEL", "fuel")
     emissions = inputs.spark.createDataFrame([(e, float(i)) for i, e in enumerate(CONFIGURED_EMISSIONS)], "member string, stage double")
     new_e = emissions.join(members(base_members, "EMISSION").select("member"), "member", "left_anti").select(
@@ -300,7 +313,7 @@ def harmonization_changes_by_country_from(inputs: Inputs, horizon=HORIZON) -> Da
     changes = harmonization_changes_from(inputs, horizon)
     owners = H.crosswalk_dictionary(inputs.crosswalk).filter(
         F.col("kind").isin(list(H.TECHNOLOGY_KINDS))).select(F.col("shared").alias("technology"), "country").distinct()
-    owned = changes.join(bounded_broadcast(owners), "technology")
+    owned = changes.join(owners, "technology")
     return owned.groupBy("country", "table_name").agg(
         F.sum(F.when(F.col("change") == "updated", 1).otherwise(0)).cast("long").alias("updated"),
         F.sum(F.when(F.col("change") == "added", 1).otherwise(0)).cast("long").alias("added"),

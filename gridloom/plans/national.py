@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from gridloom.functions.codes import country_of, technology_code
 from gridloom.operators.relational import (
     NATIONAL_KEY,
-    bounded_broadcast,
     flatten_crosswalk,
     latest,
     typed_national,
@@ -281,7 +280,7 @@ def _dictionary_by_context(crosswalk: DataFrame) -> DataFrame:
 def unmapped_national_names_from(national_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """National names no crosswalk list maps, with their line and parameter counts."""
     counts = _name_context(national_rows).groupBy("country", "name", "context", "param").agg(F.count(F.lit(1)).alias("lines"))
-    dictionary = bounded_broadcast(_dictionary_by_context(crosswalk))
+    dictionary = _dictionary_by_context(crosswalk)
     unmapped = counts.join(dictionary, ["country", "name", "context"], "left_anti")
     return unmapped.groupBy("country", "name").agg(
         F.sum("lines").cast("long").alias("lines"), F.countDistinct("param").alias("params"),
@@ -334,10 +333,10 @@ def national_to_shared_lineage_from(national_rows: DataFrame, crosswalk: DataFra
         .groupBy("country", "param", "technology").agg(F.count(F.lit(1)).alias("lines"))
     )
     flat = flatten_crosswalk(crosswalk.filter(F.col("kind").isin(list(TECHNOLOGY_KINDS))))
-    dictionary = bounded_broadcast(flat.select(
+    dictionary = flat.select(
         "country", F.col("source").alias("source_name"),
         technology_code("kind", "code", "node").alias("shared"),
-    ).distinct())
+    ).distinct()
     mapped = counts.join(dictionary, (counts.country == dictionary.country) & (counts.technology == dictionary.source_name))
     return mapped.groupBy(
         F.col("shared").alias("technology"), "param", counts.country.alias("country"), "source_name",

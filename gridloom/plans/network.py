@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.codes import plant_fuel
 from gridloom.operators.edges import drop_zero, edge, emit, per_year
-from gridloom.operators.relational import bounded_broadcast, members
+from gridloom.operators.relational import members
 from gridloom.settings import HORIZON
 from gridloom.sources.tables import Inputs
 
@@ -51,7 +51,7 @@ def _base_set(base_members: DataFrame | None, set_name: str, col: str) -> DataFr
 
 def _new_only(df: DataFrame, existing: DataFrame | None, col: str) -> DataFrame:
     # Base sets grow with the model: broadcast only after a size check.
-    return df if existing is None else df.join(bounded_broadcast(existing), col, "left_anti")
+    return df if existing is None else df.join(existing, col, "left_anti")
 
 
 # ---------------------------------------------------------------- demand side
@@ -205,7 +205,7 @@ def unused_boundary_fuels_from(flows: DataFrame, end_uses: DataFrame, plants: Da
         .unionByName(plants.filter(F.col("type").isNull() | (F.col("type") != "RNW")).select(plant_fuel("plant").alias("fuel")))
         .distinct()
     )
-    return flows.select("kind", "fuel").distinct().join(bounded_broadcast(known), "fuel", "left_anti").select("kind", "fuel")
+    return flows.select("kind", "fuel").distinct().join(known, "fuel", "left_anti").select("kind", "fuel")
 
 
 # ---------------------------------------------------------------- transformations

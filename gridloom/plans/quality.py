@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.relational import NATIONAL_KEY, bounded_broadcast
+from gridloom.operators.relational import NATIONAL_KEY
 from gridloom.plans.national import _dictionary_by_context, _name_context, current_national_rows_from
 from gridloom.sources.tables import Inputs
 
@@ -25,7 +25,7 @@ def national_mapping_coverage_from(national_rows: DataFrame, crosswalk: DataFram
     """
     counts = _name_context(national_rows).groupBy("country", "param", "name", "context").agg(
         F.count(F.lit(1)).alias("lines"))
-    dictionary = bounded_broadcast(_dictionary_by_context(crosswalk).withColumn("mapped", F.lit(True)))
+    dictionary = _dictionary_by_context(crosswalk).withColumn("mapped", F.lit(True))
     joined = counts.join(dictionary, ["country", "name", "context"], "left")
     return joined.groupBy("country", "param").agg(
         F.sum("lines").cast("long").alias("lines"),
@@ -56,7 +56,7 @@ def national_value_outliers_from(national_rows: DataFrame, fence: float = 3.0, a
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     stats = cur.groupBy("param").agg(q.alias("q")).select(
         "param", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    rows = cur.join(bounded_broadcast(stats), "param")
+    rows = cur.join(stats, "param")
     iqr = F.col("q3") - F.col("q1")
     share_bad = F.col("param").isin(list(SHARE_PARAMETERS)) & ((F.col("value") < 0) | (F.col("value") > 1))
     far = (F.col("value") < F.col("q1") - F.lit(fence) * iqr) | (F.col("value") > F.col("q3") + F.lit(fence) * iqr)

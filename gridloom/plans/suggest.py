@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.relational import bounded_broadcast, flatten_crosswalk
+from gridloom.operators.relational import flatten_crosswalk
 from gridloom.settings import TECHNOLOGY_KINDS
 from gridloom.sources.tables import Inputs
 
@@ -67,7 +67,7 @@ def crosswalk_code_suggestions_from(national_rows: DataFrame, crosswalk: DataFra
     scope_weight = F.when(F.col("scope") == "*", F.lit(0.5)).otherwise(F.lit(1.0))
     word_weight = F.when(F.col("token").startswith("#"), F.lit(1.0)).otherwise(F.lit(2.0))
     stats = (
-        token_code.join(token_df, ["scope", "token"]).join(bounded_broadcast(n_listed), "scope")
+        token_code.join(token_df, ["scope", "token"]).join(n_listed, "scope")
         .withColumn("idf", F.log(F.col("n_names") / F.col("df")) + F.lit(1e-3))
         .select("scope", "token", "kind", "code", "n_tc",
                 (scope_weight * word_weight * F.col("idf") * F.col("n_tc") / F.col("df")).alias("w"))

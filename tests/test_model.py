@@ -103,6 +103,21 @@ def test_extend_twice_adds_no_edges(spark, data_dir):
                           | F.col("technology").startswith("PWR")).count() == 0
 
 
+def test_extended_model_has_one_value_a_key_and_no_stray_technology(spark, data_dir):
+    inp = Inputs(spark, f"{data_dir}/sf0.001")
+    params, sets = model.extend_model_from(inp)
+    params = params.cache()
+    key = [c for c in params.columns if c != "value"]
+    assert params.groupBy(*key).count().filter("count > 1").count() == 0
+    base_rows = model.base_parameters(inp.base_rows).filter("table_name <> 'CapacityToActivityUnit'")
+    assert base_rows.exceptAll(params).count() == 0  # the base's own rows are all kept
+    land = params.filter("technology LIKE 'LND%' AND table_name IN ('ResidualCapacity', 'CapitalCost')").select("technology").distinct()
+    known = sets.filter("set_name = 'TECHNOLOGY'").select(F.col("member").alias("technology"))
+    assert land.count() > 0 and land.join(known, "technology", "left_anti").count() == 0
+    assert sets.groupBy("set_name", "member").count().filter("count > 1").count() == 0
+    params.unpersist()
+
+
 def test_build_model_sets_cover_edges(spark, data_dir):
     out = model.build_model(spark, f"{data_dir}/sf0.001")
     techs = {r.member for r in out.filter("kind = 'set' and table_name = 'TECHNOLOGY'").select("member").collect()}
