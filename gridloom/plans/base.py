@@ -7,12 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.functions.codes import parse_int
 from gridloom.operators.ordering import number_rows
 from gridloom.operators.relational import BASE_KEY, current_base, members, typed_base
+from gridloom.schema import LONG_INDEX
 from gridloom.session import scratch_path
 from gridloom.settings import CONFIGURED_EMISSIONS, DOCUMENT_BUNDLE_SIZE, GLOBAL_REGION, POWER_UNIT_CONSTANT
 from gridloom.sources.model_files import parameter_frame, write_parameter, write_set
-from gridloom.sources.tables import Inputs
+from gridloom.sources.tables import Inputs, store
 
 
 def current_base_rows_from(base_rows: DataFrame) -> DataFrame:
@@ -60,9 +62,9 @@ def power_unit_constants_from(base_members: DataFrame) -> DataFrame:
     )
 
 
-def power_unit_constants(spark: SparkSession, root: str) -> DataFrame:
-    """CapacityToActivityUnit rebuilt for every power technology of the base sets."""
-    return power_unit_constants_from(Inputs(spark, root).base_members)
+def power_unit_constants(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the CapacityToActivityUnit that replaces the base table: one row per power technology of the base sets."""
+    return store(power_unit_constants_from(Inputs(spark, root).base_members), "CapacityToActivityUnit", folder)
 
 
 def reconcile_emissions_from(base_members: DataFrame, configured=CONFIGURED_EMISSIONS) -> DataFrame:
@@ -88,21 +90,31 @@ def ordered_members(base_members: DataFrame, set_name: str | None = None) -> Dat
     return number_rows(members(base_members, set_name), ["set_name"], ["first_line", "member"], start=1)
 
 
-def merge_technology_set_from(base_members: DataFrame, transformations: DataFrame) -> DataFrame:
-    """Base technologies first, then new transformation technologies, each with a position."""
-    base = ordered_members(base_members, "TECHNOLOGY").select(
-        "member", "position", F.lit("base").alias("origin"), F.lit(None).cast("string").alias("name"))
-    k = base.agg(F.coalesce(F.max("position"), F.lit(0)).alias("k"))
+def merged_sets(base_members: DataFrame, added: DataFrame) -> DataFrame:
+    """Base members first, then the ``added`` ones that their set lacks, numbered on from there.
+
+    ``added`` has set_name, member, ord and name.  A member added several times
+    is placed, and named, by its lowest ``ord``.  Returns set_name, member,
+    position, origin ('base' or 'new') and name.
+    """
+    base = ordered_members(base_members).select(
+        "set_name", "member", "position", F.lit("base").alias("origin"), F.lit(None).cast("string").alias("name"))
+    last = base.groupBy("set_name").agg(F.max("position").alias("last"))
     firsts = (
-        transformations.filter(F.col("technology").isNotNull())
-        .groupBy("technology").agg(F.min(F.struct("ord", "name")).alias("_f"))
-        .select(F.col("technology").alias("member"), F.col("_f.ord").alias("ord"), F.col("_f.name").alias("name"))
+        added.filter(F.col("member").isNotNull())
+        .groupBy("set_name", "member").agg(F.min(F.struct("ord", "name")).alias("_f"))
+        .select("set_name", "member", "_f.ord", "_f.name")
     )
-    new = firsts.join(base.select("member"), "member", "left_anti")
-    new = number_rows(new, [], ["ord", "member"], start=1)
-    new = new.crossJoin(F.broadcast(k)).select(
-        "member", (F.col("position") + F.col("k")).alias("position"), F.lit("new").alias("origin"), "name")
-    return base.unionByName(new)
+    new = number_rows(firsts.join(base, ["set_name", "member"], "left_anti"), ["set_name"], ["ord", "member"], start=1)
+    return base.unionByName(new.join(last, "set_name", "left").select(
+        "set_name", "member", (F.col("position") + F.coalesce("last", F.lit(0))).alias("position"),
+        F.lit("new").alias("origin"), "name"))
+
+
+def merge_technology_set_from(base_members: DataFrame, transformations: DataFrame) -> DataFrame:
+    """Base technologies first, then new transformation technologies, each with a position."""
+    added = transformations.select(F.lit("TECHNOLOGY").alias("set_name"), F.col("technology").alias("member"), "ord", "name")
+    return merged_sets(base_members.filter(F.col("set_name") == "TECHNOLOGY"), added).drop("set_name")
 
 
 def merge_technology_set(spark: SparkSession, root: str) -> DataFrame:
@@ -135,6 +147,29 @@ def dangling_commodities(spark: SparkSession, root: str) -> DataFrame:
     return dangling_commodities_from(Inputs(spark, root).base_rows)
 
 
+def undeclared_members_from(base_rows: DataFrame, base_members: DataFrame) -> DataFrame:
+    """Members that current base rows use although their set doesn't declare them, with the rows using each."""
+    whole = ("year", "mode_of_operation")
+    used = F.explode(F.array(*[
+        F.struct(F.lit(c.upper()).alias("set_name"), F.col(c).cast("string").alias("member")) for c in LONG_INDEX]))
+    uses = (
+        current_base(base_rows).select("table_name", used.alias("u")).select("table_name", "u.*")
+        .filter(F.col("member").isNotNull())
+        .groupBy("table_name", "set_name", "member").agg(F.count(F.lit(1)).alias("uses"))
+    )
+    # Years and modes are compared as integers: a declared '2.0' is 2.
+    number = F.col("set_name").isin([c.upper() for c in whole])
+    declared = members(base_members).select(
+        "set_name", F.when(number, parse_int("member").cast("string")).otherwise(F.col("member")).alias("member"))
+    return uses.join(declared, ["set_name", "member"], "left_anti").select("table_name", "set_name", "member", "uses")
+
+
+def undeclared_members(spark: SparkSession, root: str) -> DataFrame:
+    """Technologies, fuels and other members that base tables use but no set declares, which stops a solver's import."""
+    inp = Inputs(spark, root)
+    return undeclared_members_from(inp.base_rows, inp.base_members)
+
+
 # ---------------------------------------------------------------- files
 
 # Files written at the same time by one model write.
@@ -151,45 +186,34 @@ def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: lis
     """
     spark = parameters.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range-partition on (table, row hash): a small table lands in one or two
-    # partitions (one or two files), a large one is spread over many tasks.
-    # The inputs are cached first so the range sampling pass does not recompute them.
-    inputs = [parameters.persist(), sets.persist()]
-    parameters = parameters.repartitionByRange(n, "table_name", F.xxhash64(*parameters.columns)).persist()
-    sets = sets.repartitionByRange(n, "set_name", "position").persist()
-    try:
-        # Fill the caches once, so the file writes below all read them.
-        parameters.count()
-        sets.count()
-        for df in inputs:
-            df.unpersist()
-
-        def write_table(t: str) -> None:
-            write_parameter(parameter_frame(parameters.filter(F.col("table_name") == t), t), folder, t)
-
-        def write_one_set(s: str) -> None:
-            rows = sets.filter(F.col("set_name") == s).sortWithinPartitions("position")
-            write_set(rows, folder, s)
-
-        # One job per file; submitted together so small tables do not leave the cluster idle.
-        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-            futures = [pool.submit(write_table, t) for t in tables] + [pool.submit(write_one_set, s) for s in set_names]
-            for f in futures:
-                f.result()
-        p_counts = parameters.groupBy(F.col("table_name").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
-        s_counts = sets.groupBy(F.col("set_name").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
-        names_p = spark.createDataFrame([(t,) for t in tables], "name string")
-        names_s = spark.createDataFrame([(s,) for s in set_names], "name string")
-        out_p = names_p.join(p_counts, "name", "left").select("name", F.lit("parameter").alias("kind"),
-                                                              F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-        out_s = names_s.join(s_counts, "name", "left").select("name", F.lit("set").alias("kind"),
-                                                              F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-        result = out_p.unionByName(out_s)
-        # One row per written file: small, and computed while the inputs are cached.
-        return spark.createDataFrame(result.collect(), result.schema)
-    finally:
-        parameters.unpersist()
-        sets.unpersist()
+    # Stored first, as ranging samples its input; then once more in one folder per
+    # table, ranged on (table, row hash): a small table becomes one or two files, a
+    # large one is spread over many tasks, and each file below reads only its own table.
+    by_table = scratch_path(spark, "by-table")
+    stored = store(parameters, "parameters")
+    (stored.repartitionByRange(n, "table_name", F.xxhash64(*parameters.columns))
+     .write.partitionBy("table_name").parquet(by_table))
+    parameters = spark.read.schema(parameters.schema).parquet(by_table)
+    sets = store(sets, "sets")
+
+    def write_table(t: str) -> None:
+        write_parameter(parameter_frame(parameters.filter(F.col("table_name") == t), t), folder, t)
+
+    def write_one_set(s: str) -> None:
+        write_set(sets.filter(F.col("set_name") == s).orderBy("position"), folder, s)
+
+    # One job per file; submitted together so small tables do not leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = [pool.submit(write_table, t) for t in tables] + [pool.submit(write_one_set, s) for s in set_names]
+        for f in futures:
+            f.result()
+
+    def counts(rows: DataFrame, column: str, names: list[str], kind: str) -> DataFrame:
+        found = rows.groupBy(F.col(column).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+        return spark.createDataFrame([(t,) for t in names], "name string").join(found, "name", "left").select(
+            "name", F.lit(kind).alias("kind"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+
+    return counts(parameters, "table_name", tables, "parameter").unionByName(counts(sets, "set_name", set_names, "set"))
 
 
 def base_model_tables(base_rows: DataFrame, base_members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -232,9 +256,9 @@ def bundle_ratio_documents_from(base_rows: DataFrame, size: int = DOCUMENT_BUNDL
     )
 
 
-def bundle_ratio_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Input and output ratios packed into ordered documents of at most 10,000 items."""
-    return bundle_ratio_documents_from(Inputs(spark, root).base_rows)
+def bundle_ratio_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write input and output ratios as ordered documents of at most 10,000 items."""
+    return write_documents(bundle_ratio_documents_from(Inputs(spark, root).base_rows), folder or scratch_path(spark, "ratio-documents"))
 
 
 def set_documents_from(base_members: DataFrame) -> DataFrame:
@@ -245,12 +269,12 @@ def set_documents_from(base_members: DataFrame) -> DataFrame:
     ).select("set_name", F.size("_m").cast("long").alias("member_count"), F.transform("_m", lambda x: x["member"]).alias("members"))
 
 
-def set_documents(spark: SparkSession, root: str) -> DataFrame:
-    """One document per base set with its members in order."""
-    return set_documents_from(Inputs(spark, root).base_members)
+def set_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write one document per base set with its members in order."""
+    return write_documents(set_documents_from(Inputs(spark, root).base_members), folder or scratch_path(spark, "set-documents"))
 
 
-def write_documents(df: DataFrame, path: str) -> str:
-    """Write documents as JSON lines, one document per row."""
+def write_documents(df: DataFrame, path: str) -> DataFrame:
+    """Write documents as JSON lines, one document per row, and return the written documents."""
     df.write.mode("errorifexists").json(path)
-    return path
+    return df.sparkSession.read.schema(df.schema).json(path)

@@ -9,8 +9,7 @@ Every parameter follows one plan, parameterised by a :class:`Rule`:
 3. pre-aggregate per (country, national name, year) into a sum and a count,
    so the crosswalk join sees one row per name and year, however many
    timeslices, modes or emission species were delivered;
-4. map names to shared technologies through the flattened crosswalk
-   (broadcast after a size check);
+4. map names to shared technologies through the flattened crosswalk;
 5. aggregate per shared technology and year (sum, or mean as sum/count);
 6. copy to model timeslices or modes where the rule says so;
 7. upsert into the base table (one aggregate over base and update rows) and
@@ -22,9 +21,11 @@ shape for two countries or for thousands of nodes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import demand_fuel_code, technology_code
@@ -46,7 +47,11 @@ from gridloom.settings import (
     MODEL_TIMESLICES,
     TECHNOLOGY_KINDS,
 )
-from gridloom.sources.tables import Inputs
+from gridloom.sources.tables import Inputs, store
+
+
+# Index columns that can tell versions of a national value apart, besides country, name and year.
+VERSION_COLUMNS = ("emission", "timeslice", "mode_of_operation")
 
 
 @dataclass(frozen=True)
@@ -94,31 +99,45 @@ RULES: dict[str, Rule] = {
     "ResidualCapacity": Rule("ResidualCapacity", "sum"),
     "OperationalLife": Rule("OperationalLife", "sum", has_year=False),
     "TotalAnnualMaxCapacity": Rule("TotalAnnualMaxCapacity", "sum"),
+    "AvailabilityFactor": Rule("AvailabilityFactor", "mean", drop_null_values=True),
+    "TotalTechnologyAnnualActivityUpperLimit": Rule(
+        "TotalTechnologyAnnualActivityUpperLimit", "sum", drop_null_values=True),  # a missing limit is no limit of 0
 }
 
+# Replaces its base table whole instead of being upserted.
 ANNUAL_DEMAND = Rule("SpecifiedAnnualDemand", "mean", name_col="fuel", kinds=(DEMAND_KIND,))
 
 
-def current_national(national_rows: DataFrame, rule: Rule, horizon: tuple[int, int] | None = HORIZON) -> DataFrame:
-    """Current version of each national key of one parameter.
+def _of(rules: Sequence[Rule], test: Callable[[Rule], bool]) -> Column:
+    """Whether a row's parameter has a rule that passes ``test``."""
+    return F.col("param").isin([r.table for r in rules if test(r)])
+
+
+def current_deliveries(national_rows: DataFrame, rules: Sequence[Rule], horizon: tuple[int, int] | None = HORIZON) -> DataFrame:
+    """Current version of each national key of all parameters in ``rules``, from one scan.
 
-    Returns country, the national name, the version-key columns, year (when
-    the rule has one) and value.
+    Returns param, country, name (the national technology or fuel), emission,
+    timeslice, mode_of_operation, year, submitted_at, line_no and value.
+    Columns that don't tell a parameter's versions apart are null.
     """
-    rows = typed_national(national_rows.filter(F.col("param") == rule.table))
-    rows = rows.filter(F.col(rule.name_col).isNotNull())
-    for c in rule.required:
-        rows = rows.filter(F.col(c).isNotNull())
-    key = ["country", rule.name_col, *rule.version_key]
-    if rule.has_year:
-        rows = rows.filter(F.col("year").isNotNull())
-        if horizon is not None:
-            rows = clip_years(rows, horizon)
-        key.append("year")
-    cur = latest(rows, key, ["submitted_at", "line_no"], ["value"])
-    if rule.drop_null_values:
-        cur = cur.filter(F.col("value").isNotNull())
-    return cur
+    name = F.when(_of(rules, lambda r: r.name_col == "fuel"), F.col("fuel")).otherwise(F.col("technology"))
+    parts = {c: F.when(_of(rules, lambda r: c in r.version_key), F.col(c)) for c in VERSION_COLUMNS}
+    dated = _of(rules, lambda r: r.has_year)
+    rows = typed_national(national_rows.filter(_of(rules, lambda r: True))).select(
+        "param", "country", name.alias("name"), *[v.alias(c) for c, v in parts.items()],
+        F.when(dated, F.col("year")).alias("year"), "submitted_at", "line_no", "value")
+    rows = rows.filter(F.col("name").isNotNull() & (~dated | F.col("year").isNotNull()))
+    if horizon is not None:
+        rows = rows.filter(~dated | F.col("year").between(*horizon))
+    for c in VERSION_COLUMNS:
+        rows = rows.filter(~_of(rules, lambda r: c in r.required) | F.col(c).isNotNull())
+    cur = latest(rows, ["param", "country", "name", *VERSION_COLUMNS, "year"], ["submitted_at", "line_no"], ["value"])
+    return cur.filter(~_of(rules, lambda r: r.drop_null_values) | F.col("value").isNotNull())
+
+
+def current_national(national_rows: DataFrame, rule: Rule, horizon: tuple[int, int] | None = HORIZON) -> DataFrame:
+    """Current version of each national key of one parameter, the name under its own column."""
+    return current_deliveries(national_rows, [rule], horizon).withColumnRenamed("name", rule.name_col)
 
 
 def crosswalk_dictionary(crosswalk: DataFrame) -> DataFrame:
@@ -146,42 +165,45 @@ def map_to_shared(rows: DataFrame, crosswalk: DataFrame, rule: Rule, dictionary:
     return rows.join(d, ["country", rule.name_col])
 
 
-def harmonised_updates(
-    national_rows: DataFrame, crosswalk: DataFrame, rule: Rule, horizon: tuple[int, int] | None = HORIZON,
-    dictionary: DataFrame | None = None,
+def shared_values(
+    national_rows: DataFrame, crosswalk: DataFrame, rules: Sequence[Rule], horizon: tuple[int, int] | None = HORIZON,
 ) -> DataFrame:
-    """Aggregated shared-model rows of one parameter, before the upsert.
+    """Shared-model rows of all parameters in ``rules``, before the upsert, in long form.
 
-    Columns follow ``rule.out_key`` plus ``value``.
+    The deliveries are scanned, versioned, joined and aggregated once, whatever
+    the number of rules: what differs between parameters is a column expression.
     """
-    cur = current_national(national_rows, rule, horizon)
-    grain = ["country", rule.name_col] + (["year"] if rule.has_year else [])
+    cur = current_deliveries(national_rows, rules, horizon)
     # Pre-aggregate to one row per national name and year before the join.
-    partial = cur.groupBy(*grain).agg(F.sum("value").alias("s"), F.count("value").alias("n"))
-    mapped = map_to_shared(partial, crosswalk, rule, dictionary)
-    out_grain = ["shared"] + (["year"] if rule.has_year else [])
-    totals = mapped.groupBy(*out_grain).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    if rule.agg == "sum":
-        value = F.coalesce(F.col("s"), F.lit(0.0))
-    else:
-        value = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
-    name_out = "fuel" if rule.name_col == "fuel" else "technology"
-    cols = {
-        "region": F.lit(GLOBAL_REGION),
-        name_out: F.col("shared"),
-        "value": value.cast("double"),
-    }
-    if rule.has_year:
-        cols["year"] = F.col("year")
-    upd = totals.select(*[v.alias(k) for k, v in cols.items()])
-    spark = national_rows.sparkSession
-    if rule.spread == "timeslices":
-        upd = upd.crossJoin(F.broadcast(timeslices_frame(spark, MODEL_TIMESLICES)))
-    if rule.emission is not None:
-        upd = upd.withColumn("emission", F.lit(rule.emission))
-    if rule.spread == "modes":
-        upd = upd.withColumn("mode_of_operation", F.explode(F.array(F.lit(1), F.lit(2))))
-    return upd.select(*rule.out_key, "value")
+    partial = cur.groupBy("param", "country", "name", "year").agg(F.sum("value").alias("s"), F.count("value").alias("n"))
+    kinds = sorted({k for r in rules for k in r.kinds})
+    allowed = reduce(Column.__or__, [(F.col("kind") == k) & _of(rules, lambda r: k in r.kinds) for k in kinds])
+    mapped = partial.join(crosswalk_dictionary(crosswalk).filter(F.col("kind").isin(kinds)), ["country", "name"]).filter(allowed)
+    totals = mapped.groupBy("param", "shared", "year").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+
+    value = F.when(_of(rules, lambda r: r.agg == "sum"), F.coalesce(F.col("s"), F.lit(0.0))).when(F.col("n") > 0, F.col("s") / F.col("n"))
+    is_fuel = _of(rules, lambda r: r.name_col == "fuel")
+    emission = F.coalesce(*[F.when(F.col("param") == r.table, F.lit(r.emission)) for r in rules])
+
+    def place(timeslice: str | None = None, mode: int | None = None) -> Column:
+        return F.struct(F.lit(timeslice).cast("string").alias("timeslice"), F.lit(mode).cast("int").alias("mode_of_operation"))
+
+    places = (
+        F.when(_of(rules, lambda r: r.spread == "timeslices"), F.array(*[place(timeslice=s) for s in MODEL_TIMESLICES]))
+        .when(_of(rules, lambda r: r.spread == "modes"), F.array(place(mode=1), place(mode=2)))
+        .otherwise(F.array(place()))
+    )
+    return totals.select("*", F.explode(places).alias("at")).select(
+        F.col("param").alias("table_name"), F.lit(GLOBAL_REGION).alias("region"),
+        F.when(~is_fuel, F.col("shared")).alias("technology"), F.when(is_fuel, F.col("shared")).alias("fuel"),
+        emission.cast("string").alias("emission"), "at.timeslice", "at.mode_of_operation", "year", value.cast("double").alias("value"))
+
+
+def harmonised_updates(
+    national_rows: DataFrame, crosswalk: DataFrame, rule: Rule, horizon: tuple[int, int] | None = HORIZON,
+) -> DataFrame:
+    """Aggregated shared-model rows of one parameter, before the upsert: ``rule.out_key`` and value."""
+    return shared_values(national_rows, crosswalk, [rule], horizon).select(*rule.out_key, "value")
 
 
 def base_table(base_rows: DataFrame, rule: Rule, horizon: tuple[int, int] | None = HORIZON) -> DataFrame:
@@ -192,61 +214,71 @@ def base_table(base_rows: DataFrame, rule: Rule, horizon: tuple[int, int] | None
     return rows.select(*rule.out_key, "line_no", "value")
 
 
-def harmonize(inputs: Inputs, rule: Rule, horizon: tuple[int, int] = HORIZON, dictionary: DataFrame | None = None) -> DataFrame:
+def harmonize(inputs: Inputs, rule: Rule, horizon: tuple[int, int] = HORIZON) -> DataFrame:
     """Shared-model table of one parameter after national data overrides the base."""
-    updates = harmonised_updates(inputs.national_rows, inputs.crosswalk, rule, horizon, dictionary)
+    updates = harmonised_updates(inputs.national_rows, inputs.crosswalk, rule, horizon)
     base = base_table(inputs.base_rows, rule, horizon)
     return upsert(base, updates, rule.out_key)
 
 
-def harmonize_table(spark: SparkSession, root: str, table: str, horizon: tuple[int, int] = HORIZON) -> DataFrame:
-    """Harmonise one parameter table by name, reading the input tables under ``root``."""
-    return harmonize(Inputs(spark, root), RULES[table], horizon)
+def harmonize_table(spark: SparkSession, root: str, table: str, folder: str | None = None) -> DataFrame:
+    """Harmonise one parameter table by name, write it under ``folder`` and return the written rows."""
+    return store(harmonize(Inputs(spark, root), RULES[table]), table, folder)
 
 
-def capacity_factor(spark, root):
+def capacity_factor(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Power-plant capacity factors: mean per plant and year, spread over the model timeslices."""
-    return harmonize_table(spark, root, "CapacityFactor")
+    return harmonize_table(spark, root, "CapacityFactor", folder)
 
 
-def capacity_to_activity_unit(spark, root):
+def capacity_to_activity_unit(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Capacity-to-activity units: mean per shared technology."""
-    return harmonize_table(spark, root, "CapacityToActivityUnit")
+    return harmonize_table(spark, root, "CapacityToActivityUnit", folder)
 
 
-def capital_cost(spark, root):
+def capital_cost(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Capital costs: sum per shared technology and year."""
-    return harmonize_table(spark, root, "CapitalCost")
+    return harmonize_table(spark, root, "CapitalCost", folder)
 
 
-def fixed_cost(spark, root):
+def fixed_cost(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Fixed costs: sum per shared technology and year."""
-    return harmonize_table(spark, root, "FixedCost")
+    return harmonize_table(spark, root, "FixedCost", folder)
 
 
-def variable_cost(spark, root):
+def variable_cost(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Variable costs: sum over source modes per year, written for modes 1 and 2."""
-    return harmonize_table(spark, root, "VariableCost")
+    return harmonize_table(spark, root, "VariableCost", folder)
 
 
-def emission_activity_ratio(spark, root):
+def emission_activity_ratio(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Emission ratios: every species as CO2, mean per year, for modes 1 and 2."""
-    return harmonize_table(spark, root, "EmissionActivityRatio")
+    return harmonize_table(spark, root, "EmissionActivityRatio", folder)
 
 
-def residual_capacity(spark, root):
+def residual_capacity(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Residual capacities: sum per shared technology and year."""
-    return harmonize_table(spark, root, "ResidualCapacity")
+    return harmonize_table(spark, root, "ResidualCapacity", folder)
 
 
-def operational_life(spark, root):
+def operational_life(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Operational lives: sum per shared technology (two 40-year plants give 80)."""
-    return harmonize_table(spark, root, "OperationalLife")
+    return harmonize_table(spark, root, "OperationalLife", folder)
 
 
-def total_annual_max_capacity(spark, root):
+def total_annual_max_capacity(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Capacity ceilings: sum per shared technology and year, sentinels included."""
-    return harmonize_table(spark, root, "TotalAnnualMaxCapacity")
+    return harmonize_table(spark, root, "TotalAnnualMaxCapacity", folder)
+
+
+def availability_factor(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Availability factors: mean per shared technology and year."""
+    return harmonize_table(spark, root, "AvailabilityFactor", folder)
+
+
+def activity_upper_limit(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Upper limits on yearly activity: sum per shared technology and year; a missing limit never becomes 0."""
+    return harmonize_table(spark, root, "TotalTechnologyAnnualActivityUpperLimit", folder)
 
 
 def demand_profile_from(crosswalk: DataFrame, horizon: tuple[int, int] = HORIZON, slices=MODEL_TIMESLICES) -> DataFrame:
@@ -267,9 +299,9 @@ def demand_profile_from(crosswalk: DataFrame, horizon: tuple[int, int] = HORIZON
     )
 
 
-def demand_profile(spark: SparkSession, root: str) -> DataFrame:
-    """SpecifiedDemandProfile replacing the base table: a flat profile for every demand fuel."""
-    return demand_profile_from(Inputs(spark, root).crosswalk)
+def demand_profile(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the SpecifiedDemandProfile that replaces the base table: a flat profile for every demand fuel."""
+    return store(demand_profile_from(Inputs(spark, root).crosswalk), "SpecifiedDemandProfile", folder)
 
 
 def annual_demand_from(national_rows: DataFrame, crosswalk: DataFrame, horizon: tuple[int, int] = HORIZON) -> DataFrame:
@@ -277,7 +309,7 @@ def annual_demand_from(national_rows: DataFrame, crosswalk: DataFrame, horizon:
     return harmonised_updates(national_rows, crosswalk, ANNUAL_DEMAND, horizon)
 
 
-def annual_demand(spark: SparkSession, root: str) -> DataFrame:
-    """SpecifiedAnnualDemand replacing the base table."""
+def annual_demand(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the SpecifiedAnnualDemand that replaces the base table."""
     inp = Inputs(spark, root)
-    return annual_demand_from(inp.national_rows, inp.crosswalk)
+    return store(annual_demand_from(inp.national_rows, inp.crosswalk), "SpecifiedAnnualDemand", folder)

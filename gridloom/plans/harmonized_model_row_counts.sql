@@ -1,5 +1,5 @@
--- Rows per file of the harmonised model: each harmonised table (nine parameter rules and
--- the flat demand profile), every other base table as its current keys, every set.
+-- Rows per file of the harmonised model: each harmonised table (the parameter rules,
+-- annual demand and the flat demand profile), every other base table as its current keys, every set.
 SELECT 'CapacityFactor' AS name, 'parameter' AS kind, (SELECT count(*) FROM (
 -- CapacityFactor after national deliveries override the base model: current national
 -- versions, mapped through the crosswalk, averaged per shared technology and year,
@@ -376,6 +376,114 @@ SELECT region, technology, year, value FROM (
 WHERE year BETWEEN 2022 AND 2050
 )) AS rows
 UNION ALL
+SELECT 'AvailabilityFactor' AS name, 'parameter' AS kind, (SELECT count(*) FROM (
+-- AvailabilityFactor after national deliveries override the base model: current national
+-- versions, mapped through the crosswalk, averaged per shared technology and year,
+-- upserted into the base table, kept within 2022-2050.
+WITH nat AS (
+    SELECT country, technology, TRY_CAST(trunc(TRY_CAST(year AS DOUBLE)) AS INTEGER) AS year, submitted_at, line_no, value
+    FROM national_rows WHERE param = 'AvailabilityFactor'
+),
+cur AS (
+    SELECT * FROM nat WHERE technology IS NOT NULL AND year IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY country, technology, year
+                               ORDER BY submitted_at DESC, line_no DESC, value DESC NULLS LAST) = 1
+),
+kept AS (SELECT * FROM cur WHERE value IS NOT NULL),
+dict AS (
+    SELECT DISTINCT substr(node, 1, 3) AS country, source AS technology,
+           CASE kind WHEN 'PowerPlants' THEN 'PWR' || code || node || '01'
+                     WHEN 'SupplyTechs' THEN 'SUP' || code || node
+                     ELSE 'DEM' || code || node || CASE WHEN ends_with(code, 'ELC') THEN '02' ELSE '' END END AS shared
+    FROM (SELECT node, kind, code, unnest(sources) AS source FROM crosswalk WHERE kind IN ('PowerPlants', 'SupplyTechs', 'FinalTechs'))
+    WHERE source IS NOT NULL
+),
+grouped AS (
+    SELECT 'GLOBAL' AS region, d.shared AS technology, c.year, avg(c.value) AS value
+    FROM kept c JOIN dict d USING (country, technology)
+    GROUP BY d.shared, c.year
+),
+upd AS (SELECT g.region, g.technology, g.year, g.value FROM grouped g ),
+base AS (SELECT region, technology, TRY_CAST(trunc(TRY_CAST(year AS DOUBLE)) AS INTEGER) AS year, line_no, value FROM base_rows WHERE table_name = 'AvailabilityFactor'),
+base_cur AS (
+    SELECT region, technology, year, value FROM base
+    QUALIFY row_number() OVER (PARTITION BY region, technology, year ORDER BY line_no DESC) = 1
+)
+SELECT region, technology, year, value FROM (
+    SELECT * FROM upd
+    UNION ALL
+    SELECT b.* FROM base_cur b
+    WHERE NOT EXISTS (SELECT 1 FROM upd u WHERE u.region IS NOT DISTINCT FROM b.region AND u.technology IS NOT DISTINCT FROM b.technology AND u.year IS NOT DISTINCT FROM b.year)
+)
+WHERE year BETWEEN 2022 AND 2050
+)) AS rows
+UNION ALL
+SELECT 'TotalTechnologyAnnualActivityUpperLimit' AS name, 'parameter' AS kind, (SELECT count(*) FROM (
+-- TotalTechnologyAnnualActivityUpperLimit after national deliveries override the base model: current national
+-- versions, mapped through the crosswalk, summed per shared technology and year,
+-- upserted into the base table, kept within 2022-2050.
+WITH nat AS (
+    SELECT country, technology, TRY_CAST(trunc(TRY_CAST(year AS DOUBLE)) AS INTEGER) AS year, submitted_at, line_no, value
+    FROM national_rows WHERE param = 'TotalTechnologyAnnualActivityUpperLimit'
+),
+cur AS (
+    SELECT * FROM nat WHERE technology IS NOT NULL AND year IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY country, technology, year
+                               ORDER BY submitted_at DESC, line_no DESC, value DESC NULLS LAST) = 1
+),
+kept AS (SELECT * FROM cur WHERE value IS NOT NULL),
+dict AS (
+    SELECT DISTINCT substr(node, 1, 3) AS country, source AS technology,
+           CASE kind WHEN 'PowerPlants' THEN 'PWR' || code || node || '01'
+                     WHEN 'SupplyTechs' THEN 'SUP' || code || node
+                     ELSE 'DEM' || code || node || CASE WHEN ends_with(code, 'ELC') THEN '02' ELSE '' END END AS shared
+    FROM (SELECT node, kind, code, unnest(sources) AS source FROM crosswalk WHERE kind IN ('PowerPlants', 'SupplyTechs', 'FinalTechs'))
+    WHERE source IS NOT NULL
+),
+grouped AS (
+    SELECT 'GLOBAL' AS region, d.shared AS technology, c.year, sum(c.value) AS value
+    FROM kept c JOIN dict d USING (country, technology)
+    GROUP BY d.shared, c.year
+),
+upd AS (SELECT g.region, g.technology, g.year, g.value FROM grouped g ),
+base AS (SELECT region, technology, TRY_CAST(trunc(TRY_CAST(year AS DOUBLE)) AS INTEGER) AS year, line_no, value FROM base_rows WHERE table_name = 'TotalTechnologyAnnualActivityUpperLimit'),
+base_cur AS (
+    SELECT region, technology, year, value FROM base
+    QUALIFY row_number() OVER (PARTITION BY region, technology, year ORDER BY line_no DESC) = 1
+)
+SELECT region, technology, year, value FROM (
+    SELECT * FROM upd
+    UNION ALL
+    SELECT b.* FROM base_cur b
+    WHERE NOT EXISTS (SELECT 1 FROM upd u WHERE u.region IS NOT DISTINCT FROM b.region AND u.technology IS NOT DISTINCT FROM b.technology AND u.year IS NOT DISTINCT FROM b.year)
+)
+WHERE year BETWEEN 2022 AND 2050
+)) AS rows
+UNION ALL
+SELECT 'SpecifiedAnnualDemand' AS name, 'parameter' AS kind, (SELECT count(*) FROM (
+-- SpecifiedAnnualDemand from national demands: current versions mapped to shared
+-- demand fuels, averaged per fuel and year within 2022-2050.
+WITH nat AS (
+    SELECT country, fuel, TRY_CAST(trunc(TRY_CAST(year AS DOUBLE)) AS INTEGER) AS year, submitted_at, line_no, value
+    FROM national_rows WHERE param = 'SpecifiedAnnualDemand'
+),
+cur AS (
+    SELECT * FROM nat WHERE fuel IS NOT NULL AND year IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY country, fuel, year
+                               ORDER BY submitted_at DESC, line_no DESC, value DESC NULLS LAST) = 1
+),
+dict AS (
+    SELECT DISTINCT substr(node, 1, 3) AS country, source AS fuel,
+           code || node || CASE WHEN ends_with(code, 'ELC') THEN '02' ELSE '' END AS shared
+    FROM (SELECT node, code, unnest(sources) AS source FROM crosswalk WHERE kind = 'SpecifiedDemand')
+    WHERE source IS NOT NULL
+)
+SELECT 'GLOBAL' AS region, d.shared AS fuel, c.year, avg(c.value) AS value
+FROM cur c JOIN dict d USING (country, fuel)
+WHERE c.year BETWEEN 2022 AND 2050
+GROUP BY d.shared, c.year
+)) AS rows
+UNION ALL
 SELECT 'SpecifiedDemandProfile' AS name, 'parameter' AS kind, (SELECT count(*) FROM (
 -- Flat SpecifiedDemandProfile: every demand fuel gets 1/8 in each timeslice of 2022-2050.
 WITH f AS (
@@ -390,7 +498,7 @@ CROSS JOIN range(2022, 2051) y
 UNION ALL
 SELECT table_name AS name, 'parameter' AS kind, count(*) AS rows
 FROM (SELECT DISTINCT table_name, region, technology, fuel, emission, timeslice, TRY_CAST(trunc(TRY_CAST(mode_of_operation AS DOUBLE)) AS INTEGER), TRY_CAST(trunc(TRY_CAST(year AS DOUBLE)) AS INTEGER) FROM base_rows
-      WHERE table_name NOT IN ('CapacityFactor', 'CapacityToActivityUnit', 'CapitalCost', 'FixedCost', 'VariableCost', 'EmissionActivityRatio', 'ResidualCapacity', 'OperationalLife', 'TotalAnnualMaxCapacity', 'SpecifiedDemandProfile'))
+      WHERE table_name NOT IN ('CapacityFactor', 'CapacityToActivityUnit', 'CapitalCost', 'FixedCost', 'VariableCost', 'EmissionActivityRatio', 'ResidualCapacity', 'OperationalLife', 'TotalAnnualMaxCapacity', 'AvailabilityFactor', 'TotalTechnologyAnnualActivityUpperLimit', 'SpecifiedAnnualDemand', 'SpecifiedDemandProfile'))
 GROUP BY 1
 UNION ALL
 SELECT set_name AS name, 'set' AS kind,

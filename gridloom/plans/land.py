@@ -11,16 +11,20 @@ are broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import cluster_code, crop_parts
 from gridloom.functions.rounding import round_sig
-from gridloom.operators.edges import edge, emit, per_year
-from gridloom.operators.relational import years_frame
+from gridloom.operators.edges import drop_zero, edge, emit, per_year
+from gridloom.operators.relational import typed_base, upsert, years_frame
+from gridloom.plans.base import merged_sets
 from gridloom.plans.network import resolve_nodes_from
+from gridloom.session import scratch_path
 from gridloom.settings import GLOBAL_REGION, GROUNDWATER_PUMPING_ELECTRICITY, HORIZON
-from gridloom.sources.tables import Inputs
+from gridloom.sources.tables import Inputs, store
 
 SHEETS = ("yield", "precipitation", "evapotranspiration", "deficit")
 
@@ -107,19 +111,23 @@ def land_network_from(cluster_sheets: DataFrame, land_uses: DataFrame, horizon=H
     return per_year(supply.unionByName(tracking), horizon)
 
 
-def land_network_members(cluster_sheets: DataFrame, land_uses: DataFrame) -> DataFrame:
-    """Set members the land network adds: CRP{crop} commodities and LND technologies."""
+def land_network_members(cluster_sheets: DataFrame, network: DataFrame) -> DataFrame:
+    """Set members the land network adds: a CRP commodity per crop, named by it, and all its technologies and fuels."""
+    unnamed = F.lit(None).cast("string").alias("name")
     crops = crop_combinations_from(cluster_sheets).select(
-        F.lit("FUEL").alias("set_name"), F.concat(F.lit("CRP"), "crop").alias("member"))
-    techs = land_network_from(cluster_sheets, land_uses).select(F.lit("TECHNOLOGY").alias("set_name"), F.col("technology").alias("member"))
-    fuels = land_network_from(cluster_sheets, land_uses).select(F.lit("FUEL").alias("set_name"), F.col("fuel").alias("member"))
+        F.lit("FUEL").alias("set_name"), F.concat(F.lit("CRP"), "crop").alias("member"), F.lit(0).alias("ord"), F.col("crop").alias("name"))
+    techs = network.select(F.lit("TECHNOLOGY").alias("set_name"), F.col("technology").alias("member"), F.lit(1).alias("ord"), unnamed)
+    fuels = network.select(F.lit("FUEL").alias("set_name"), F.col("fuel").alias("member"), F.lit(1).alias("ord"), unnamed)
     return crops.unionByName(techs).unionByName(fuels).distinct()
 
 
-def land_network(spark: SparkSession, root: str) -> DataFrame:
-    """Land supply and land-tracking technologies per combination and land use, per year."""
+def land_network(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write land supply and land tracking per combination and land use, per year, and the sets with their members added."""
     inp = Inputs(spark, root)
-    return land_network_from(inp.cluster_sheets, inp.land_uses)
+    folder = folder or scratch_path(spark, "land-network")
+    edges = store(land_network_from(inp.cluster_sheets, inp.land_uses), "edges", folder)
+    store(merged_sets(inp.base_members, land_network_members(inp.cluster_sheets, edges)), "members", folder)
+    return edges
 
 
 def water_network_from(spec_countries: DataFrame, horizon=HORIZON) -> DataFrame:
@@ -292,9 +300,18 @@ def land_retirement_schedule_from(land_settings: DataFrame, horizon=HORIZON) ->
     ).agg(F.sum(F.col("value") * F.col("remaining") / F.col("life")).alias("value"))
 
 
-def land_retirement_schedule(spark: SparkSession, root: str) -> DataFrame:
-    """Agricultural residual capacity retired linearly, per land technology and year."""
-    return land_retirement_schedule_from(Inputs(spark, root).land_settings)
+def append_to_base(inputs: Inputs, table: str, rows: DataFrame, folder: str | None) -> DataFrame:
+    """Write base ``table`` with ``rows`` (by technology and year) added, in place of base rows with their key; return ``rows``."""
+    key = ["region", "technology", "year"]
+    base = typed_base(inputs.base_rows.filter(F.col("table_name") == table))
+    store(upsert(base, rows, key), table, folder)
+    return rows
+
+
+def land_retirement_schedule(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Agricultural residual capacity retired linearly, per land technology and year, appended to ResidualCapacity."""
+    inp = Inputs(spark, root)
+    return append_to_base(inp, "ResidualCapacity", land_retirement_schedule_from(inp.land_settings), folder)
 
 
 def land_capital_cost_from(land_settings: DataFrame, horizon=HORIZON) -> DataFrame:
@@ -305,6 +322,52 @@ def land_capital_cost_from(land_settings: DataFrame, horizon=HORIZON) -> DataFra
         F.lit(GLOBAL_REGION).alias("region"), F.col("key").alias("technology"), "year", "value")
 
 
-def land_capital_cost(spark: SparkSession, root: str) -> DataFrame:
-    """Configured land capital costs repeated for every model year."""
-    return land_capital_cost_from(Inputs(spark, root).land_settings)
+def land_capital_cost(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Configured land capital costs repeated for every model year, appended to CapitalCost."""
+    inp = Inputs(spark, root)
+    return append_to_base(inp, "CapitalCost", land_capital_cost_from(inp.land_settings), folder)
+
+
+# ---------------------------------------------------------------- the land model
+
+def land_model_edges(inputs: Inputs, horizon=HORIZON) -> DataFrame:
+    """Land, water and crop network of all land regions, without zero ratios."""
+    sheets, uses, settings = inputs.cluster_sheets, inputs.land_uses, inputs.land_settings
+    parts = [
+        land_network_from(sheets, uses, horizon),
+        water_network_from(inputs.spec_countries, horizon),
+        crop_yield_edges_from(sheets, settings, horizon),
+        crop_water_balance_from(sheets, settings, horizon),
+        land_cover_water_balance_from(sheets, uses, horizon),
+    ]
+    return drop_zero(reduce(DataFrame.unionByName, parts))
+
+
+def land_model_members(edges: DataFrame, cluster_sheets: DataFrame, land_uses: DataFrame) -> DataFrame:
+    """Each technology, fuel and mode of ``edges`` once (set_name, member, name).
+
+    Crops are named by their crop, modes by their crop combination or land use.
+    """
+    used = F.explode(F.array(*[
+        F.struct(F.lit(c.upper()).alias("set_name"), F.col(c).cast("string").alias("member"))
+        for c in ("technology", "fuel", "mode_of_operation")]))
+    members = edges.select(used.alias("m")).select("m.*").filter(F.col("member").isNotNull()).distinct()
+    crops = crop_combinations_from(cluster_sheets).select(
+        F.lit("FUEL").alias("set_name"), F.concat(F.lit("CRP"), "crop").alias("member"), F.col("crop").alias("name"))
+    use_names = land_uses.groupBy(F.col("code").alias("item")).agg(F.min("name").alias("use"))
+    modes = operating_modes_from(cluster_sheets, land_uses).join(use_names, "item", "left").select(
+        F.lit("MODE_OF_OPERATION").alias("set_name"), F.col("mode").cast("string").alias("member"),
+        F.when(F.col("kind") == "land_use", F.coalesce("use", "item")).otherwise(F.col("item")).alias("name"))
+    names = crops.unionByName(modes).groupBy("set_name", "member").agg(F.min("name").alias("name"))
+    return members.join(names, ["set_name", "member"], "left")
+
+
+def build_land_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the land, water and crop network as one model, its ratio tables and named sets; return its edges."""
+    inp = Inputs(spark, root)
+    folder = folder or scratch_path(spark, "land-model")
+    edges = store(land_model_edges(inp), "edges", folder)
+    for direction, table in (("IAR", "InputActivityRatio"), ("OAR", "OutputActivityRatio")):
+        store(edges.filter(F.col("direction") == direction).drop("direction"), table, folder)
+    store(land_model_members(edges, inp.cluster_sheets, inp.land_uses), "members", folder)
+    return edges

@@ -15,20 +15,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators.edges import drop_zero, per_year
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import current_base, members
+from gridloom.operators.relational import current_base, latest, typed_base
 from gridloom.plans import harmonize as H
 from gridloom.plans import land as LAND
 from gridloom.plans import network as N
-from gridloom.plans.base import ordered_members, power_unit_constants_from, write_model
-from gridloom.schema import LONG_INDEX
+from gridloom.plans.base import merged_sets, ordered_members, power_unit_constants_from, write_model
+from gridloom.schema import LONG_INDEX, PARAMETER_INDEX
 from gridloom.session import scratch_path
 from gridloom.settings import CONFIGURED_EMISSIONS, GLOBAL_REGION, HORIZON, MODEL_TIMESLICES
-from gridloom.sources.tables import Inputs
+from gridloom.sources.tables import Inputs, store
 
 PARAM_COLUMNS = ["table_name", *LONG_INDEX, "value"]
 SET_COLUMNS = ["set_name", "member", "position"]
@@ -72,31 +72,44 @@ def publish_sets(sets: DataFrame) -> DataFrame:
     return sets.withColumn("set_name", F.when(F.col("set_name") == "COMMODITY", F.lit("FUEL")).otherwise(F.col("set_name")))
 
 
-def write_long_model(spark: SparkSession, params: DataFrame, sets: DataFrame, folder: str,
-                     tables: list[str], set_names: list[str]) -> DataFrame:
-    """Write a long model as one headed file per table and per set."""
-    return write_model(params, sets, folder, tables, set_names)
+# ---------------------------------------------------------------- harmonisation of a whole model
 
+# Tables that national data replaces whole; those with a rule are upserted.
+REPLACED_TABLES = ["SpecifiedAnnualDemand", "SpecifiedDemandProfile"]
+HARMONISED_TABLES = [*H.RULES, *REPLACED_TABLES]
 
-# ---------------------------------------------------------------- harmonisation of a whole model
 
-HARMONISED_TABLES = list(H.RULES) + ["SpecifiedDemandProfile"]
+def national_parameters(inputs: Inputs, horizon=HORIZON) -> DataFrame:
+    """Every row that national data gives the shared model, long form, from one scan of the deliveries."""
+    values = H.shared_values(inputs.national_rows, inputs.crosswalk, [*H.RULES.values(), H.ANNUAL_DEMAND], horizon)
+    return values.unionByName(to_long(H.demand_profile_from(inputs.crosswalk, horizon), "SpecifiedDemandProfile"))
+
+
+def awaiting_national(params: DataFrame, horizon=HORIZON) -> DataFrame:
+    """Model rows as national data meets them.
+
+    Replaced tables are gone; tables with a rule hold only their own index
+    columns and the years of the horizon.  Other tables stay as they are.
+    """
+    def ruled(test) -> Column:
+        return F.coalesce(F.col("table_name").isin([t for t, r in H.RULES.items() if test(r)]), F.lit(False))
+
+    kept = params.filter(~F.coalesce(F.col("table_name").isin(REPLACED_TABLES), F.lit(False)))
+    kept = kept.filter(~ruled(lambda r: r.has_year) | F.col("year").between(*horizon))
+    return kept.withColumns({c: F.when(~ruled(lambda r: c not in r.out_key), F.col(c)) for c in LONG_INDEX})
 
 
-def harmonized_parameters(inputs: Inputs, horizon=HORIZON) -> DataFrame:
-    """Every harmonised table (nine rules and the flat demand profile), long form."""
-    dictionary = H.crosswalk_dictionary(inputs.crosswalk)
-    parts = [to_long(H.harmonize(inputs, rule, horizon, dictionary), table) for table, rule in H.RULES.items()]
-    parts.append(to_long(H.demand_profile_from(inputs.crosswalk, horizon), "SpecifiedDemandProfile"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def layered(parts: list[DataFrame]) -> DataFrame:
+    """Parameter rows of all ``parts``, one per key: the last part that has it wins, in it the highest line."""
+    rows = [
+        (p if "line_no" in p.columns else p.withColumn("line_no", F.lit(None).cast("long")))
+        .select(*PARAM_COLUMNS, "line_no", F.lit(i).alias("layer")) for i, p in enumerate(parts)]
+    return latest(reduce(DataFrame.unionByName, rows), PARAM_COLUMNS[:-1], ["layer", "line_no"], ["value"]).select(*PARAM_COLUMNS)
 
 
 def harmonized_model(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFrame]:
-    """The base model with every harmonised table replacing its base table, and the base sets."""
-    params = carry_over(base_parameters(inputs.base_rows), harmonized_parameters(inputs, horizon), HARMONISED_TABLES)
+    """The base model with national data in every harmonised table, and the base sets."""
+    params = layered([awaiting_national(typed_base(inputs.base_rows), horizon), national_parameters(inputs, horizon)])
     sets = ordered_members(inputs.base_members).select(*SET_COLUMNS)
     return params, sets
 
@@ -111,23 +124,18 @@ def harmonize_model(spark: SparkSession, root: str, folder: str | None = None) -
     base_tables = [r[0] for r in inp.base_rows.select("table_name").distinct().collect()]
     tables = sorted(set(base_tables) | set(HARMONISED_TABLES))
     set_names = sorted(r[0] for r in inp.base_members.select("set_name").distinct().collect())
-    return write_long_model(spark, params, sets, folder or scratch_path(spark, "harmonized-model"), tables, set_names)
+    return write_model(params, sets, folder or scratch_path(spark, "harmonized-model"), tables, set_names)
 
 
 def harmonization_changes_from(inputs: Inputs, horizon=HORIZON) -> DataFrame:
     """What harmonisation does to each parameter key: updated, added or kept.
 
     One full outer join over all harmonised tables at once, keyed by table
-    and the null-safe long key.  Base rows outside the horizon are reported
-    as 'removed'.
+    and the null-safe long key.  Base rows outside the horizon, or of a table
+    that is replaced whole, are reported as 'removed'.
     """
-    updates = None
-    dictionary = H.crosswalk_dictionary(inputs.crosswalk)
-    for table, rule in H.RULES.items():
-        u = to_long(H.harmonised_updates(inputs.national_rows, inputs.crosswalk, rule, horizon, dictionary), table)
-        updates = u if updates is None else updates.unionByName(u)
-    tables = list(H.RULES)
-    base = base_parameters(inputs.base_rows).filter(F.col("table_name").isin(tables))
+    updates = national_parameters(inputs, horizon)
+    base = base_parameters(inputs.base_rows).filter(F.col("table_name").isin(HARMONISED_TABLES))
     key = ["table_name", *LONG_INDEX]
     b = base.select(*[F.col(k).alias("b_" + k) for k in key], F.col("value").alias("base_value"))
     u = updates.select(*[F.col(k).alias("u_" + k) for k in key], F.col("value").alias("new_value"))
@@ -136,11 +144,11 @@ def harmonization_changes_from(inputs: Inputs, horizon=HORIZON) -> DataFrame:
     in_base = F.col("b_table_name").isNotNull()
     in_upd = F.col("u_table_name").isNotNull()
     yearless = F.col("b_table_name").isin([t for t, r in H.RULES.items() if not r.has_year])
-    in_horizon = yearless | F.col("b_year").between(horizon[0], horizon[1])
+    stays = (yearless | F.col("b_year").between(*horizon)) & ~F.col("b_table_name").isin(REPLACED_TABLES)
     change = (
         F.when(in_base & in_upd, F.lit("updated"))
         .when(in_upd, F.lit("added"))
-        .when(in_horizon, F.lit("kept"))
+        .when(stays, F.lit("kept"))
         .otherwise(F.lit("removed"))
     )
     return joined.select(
@@ -183,17 +191,15 @@ def generated_edges(inputs: Inputs, base_members: DataFrame | None, horizon=HORI
         N.edge("OAR", F.when(N._present("out_fuel"), F.col("technology")), F.col("out_fuel"), F.col("mode"), F.col("oar")),
     ], keep=["ord"]).select(*cols, (F.lit(len(stages)) + F.col("ord") / F.lit(1e12)).alias("stage"))
     out = out.unionByName(trans)
-    first = out.groupBy("direction", "technology", "fuel", "mode_of_operation").agg(
+    first = drop_zero(out).groupBy("direction", "technology", "fuel", "mode_of_operation").agg(
         F.min(F.struct("stage", "value")).alias("_f"))
-    return drop_zero(first.select("direction", "technology", "fuel", "mode_of_operation",
-                                  F.col("_f.value").alias("value"), F.col("_f.stage").alias("stage")))
+    return first.select("direction", "technology", "fuel", "mode_of_operation",
+                        F.col("_f.value").alias("value"), F.col("_f.stage").alias("stage"))
 
 
-def new_members(edges: DataFrame, existing: DataFrame | None, set_name: str, col: str) -> DataFrame:
-    """Members the generated edges introduce, with the stage that first uses them."""
+def used_members(edges: DataFrame, set_name: str, col: str) -> DataFrame:
+    """Members the generated edges use, with the stage that first uses them."""
     cand = edges.groupBy(F.col(col).alias("member")).agg(F.min("stage").alias("stage"))
-    if existing is not None:
-        cand = cand.join(existing.select("member"), "member", "left_anti")
     return cand.select(F.lit(set_name).alias("set_name"), "member", "stage")
 
 
@@ -211,8 +217,8 @@ def build_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFr
         + [("MODE_OF_OPERATION", "1"), ("MODE_OF_OPERATION", "2")]
     )
     dim_sets = spark.createDataFrame([(s, m, float(i)) for i, (s, m) in enumerate(dims)], "set_name string, member string, stage double")
-    techs = new_members(year_free, None, "TECHNOLOGY", "technology")
-    fuels = new_members(year_free, None, "COMMODITY", "fuel")
+    techs = used_members(year_free, "TECHNOLOGY", "technology")
+    fuels = used_members(year_free, "COMMODITY", "fuel")
     all_sets = dim_sets.unionByName(techs.select("set_name", "member", F.col("stage").cast("double")))
     all_sets = all_sets.unionByName(fuels.select("set_name", "member", F.col("stage").cast("double")))
     sets = number_rows(all_sets, ["set_name"], ["stage", "member"], start=1).select(*SET_COLUMNS)
@@ -230,11 +236,30 @@ def build_model(spark: SparkSession, root: str) -> DataFrame:
     return p.unionByName(s)
 
 
-def first_of_key(parts: list[DataFrame]) -> DataFrame:
-    """Parameter rows of all ``parts``; where several hold a key, the earliest part's row stays."""
-    key = ["table_name", *LONG_INDEX]
-    ranked = [p.select(*key, F.struct(F.lit(i).alias("part"), "value").alias("row")) for i, p in enumerate(parts)]
-    return reduce(DataFrame.unionByName, ranked).groupBy(*key).agg(F.min("row").alias("row")).select(*key, "row.value")
+def model_additions(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What extends the base model: generated ratios, land rows and power unit constants (long form), and all sets."""
+    base_members = inputs.base_members
+    year_free = generated_edges(inputs, base_members, horizon)
+    generated = edges_to_long(per_year(year_free.drop("stage"), horizon))
+    land = to_long(LAND.land_retirement_schedule_from(inputs.land_settings, horizon), "ResidualCapacity").unionByName(
+        to_long(LAND.land_capital_cost_from(inputs.land_settings, horizon), "CapitalCost"))
+
+    def used(rows: DataFrame, set_name: str, column: str, stage: Column) -> DataFrame:
+        return rows.select(F.lit(set_name).alias("set_name"), F.col(column).alias("member"),
+                           stage.cast("double").alias("ord"), F.lit(None).cast("string").alias("name"))
+
+    emissions = inputs.spark.createDataFrame([(e, float(i)) for i, e in enumerate(CONFIGURED_EMISSIONS)], "emission string, stage double")
+    named = N.transformation_members(inputs.spec_transformations).filter(F.col("set_name") == "TECHNOLOGY").groupBy("member").agg(
+        F.min_by("name", "ord").alias("name"))
+    sets = merged_sets(base_members, reduce(DataFrame.unionByName, [
+        used(year_free, "TECHNOLOGY", "technology", F.col("stage")),
+        used(year_free, "FUEL", "fuel", F.col("stage")),
+        used(land, "TECHNOLOGY", "technology", F.lit(float("inf"))),  # after all generated ones
+        used(emissions, "EMISSION", "emission", F.col("stage")),
+    ])).drop("name").join(named, "member", "left")
+    power = sets.filter((F.col("set_name") == "TECHNOLOGY")).select(
+        "set_name", F.col("member").alias("value"), F.col("position").alias("line_no"))
+    return generated, land, to_long(power_unit_constants_from(power), "CapacityToActivityUnit"), sets
 
 
 def extend_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFrame]:
@@ -242,37 +267,11 @@ def extend_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataF
 
     Rows of the base model stay as they are: what is generated fills only keys
     that the base lacks.  Every technology with a row added here is in its set.
+    CapacityToActivityUnit is rebuilt over the extended technology set.
     """
-    base_members = inputs.base_members
-    year_free = generated_edges(inputs, base_members, horizon)
-    generated = edges_to_long(per_year(year_free.drop("stage"), horizon))
-    base_params = base_parameters(inputs.base_rows)
-    retire = to_long(LAND.land_retirement_schedule_from(inputs.land_settings, horizon), "ResidualCapacity")
-    capital = to_long(LAND.land_capital_cost_from(inputs.land_settings, horizon), "CapitalCost")
-    params = first_of_key([base_params, generated, retire, capital])
-
-    base_sets = ordered_members(base_members).select(*SET_COLUMNS)
-    k = base_sets.groupBy("set_name").agg(F.max("position").alias("k"))
-    base_tech = members(base_members, "TECHNOLOGY")
-    base_fuel = members(base_members, "FUEL")
-    land = retire.unionByName(capital).select("technology", F.lit(float("inf")).alias("stage"))  # after all generated ones
-    new_t = new_members(year_free.select("technology", "stage").unionByName(land), base_tech, "TECHNOLOGY", "technology")
-    new_f = new_members(year_free, base_fuel, "FUEL", "fuel")
-    emissions = inputs.spark.createDataFrame([(e, float(i)) for i, e in enumerate(CONFIGURED_EMISSIONS)], "member string, stage double")
-    new_e = emissions.join(members(base_members, "EMISSION").select("member"), "member", "left_anti").select(
-        F.lit("EMISSION").alias("set_name"), "member", "stage")
-    added = new_t.unionByName(new_f).unionByName(new_e.select("set_name", "member", F.col("stage").cast("double")))
-    added = number_rows(added, ["set_name"], ["stage", "member"], start=1)
-    added = added.join(k, "set_name", "left").select(
-        "set_name", "member", (F.col("position") + F.coalesce(F.col("k"), F.lit(0))).alias("position"))
-    sets = base_sets.unionByName(added)
-
-    # CapacityToActivityUnit is rebuilt over the extended technology set.
-    tech_rows = sets.filter(F.col("set_name") == "TECHNOLOGY").select(
-        F.lit("TECHNOLOGY").alias("set_name"), F.col("member").alias("value"), F.col("position").alias("line_no"))
-    units = to_long(power_unit_constants_from(tech_rows), "CapacityToActivityUnit")
-    params = carry_over(params, units, ["CapacityToActivityUnit"])
-    return params, publish_sets(sets)
+    generated, land, units, sets = model_additions(inputs, horizon)
+    params = carry_over(layered([generated, land, typed_base(inputs.base_rows)]), units, ["CapacityToActivityUnit"])
+    return params, publish_sets(sets.select(*SET_COLUMNS))
 
 
 def extend_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -283,7 +282,34 @@ def extend_model(spark: SparkSession, root: str, folder: str | None = None) -> D
     tables = sorted(base_tables | {"InputActivityRatio", "OutputActivityRatio", "ResidualCapacity", "CapitalCost",
                                    "CapacityToActivityUnit"})
     set_names = sorted({r[0] for r in inp.base_members.select("set_name").distinct().collect()} | {"TECHNOLOGY", "FUEL", "EMISSION"})
-    return write_long_model(spark, params, sets, folder or scratch_path(spark, "extended-model"), tables, set_names)
+    return write_model(params, sets, folder or scratch_path(spark, "extended-model"), tables, set_names)
+
+
+def prepare_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFrame]:
+    """The finished model: base and generated network first, national data of all countries on top.
+
+    One aggregate settles every key.  Base ratios win over generated ones,
+    while land rows win over the base's capacities and costs, and national
+    data wins over both.
+    """
+    generated, land, units, sets = model_additions(inputs, horizon)
+    base = typed_base(inputs.base_rows).filter(~F.col("table_name").eqNullSafe("CapacityToActivityUnit"))
+    model = [awaiting_national(part, horizon) for part in (generated, base, land, units)]
+    return layered([*model, national_parameters(inputs, horizon)]), publish_sets(sets.select(*SET_COLUMNS))
+
+
+def prepare_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the finished model, every known table and set, to a new folder; return its parameter rows.
+
+    Tables without rows are written with their header only.
+    """
+    inp = Inputs(spark, root)
+    params, sets = prepare_model_from(inp)
+    params = store(params, "finished-model")
+    tables = {r[0] for r in params.select("table_name").distinct().collect()} | set(PARAMETER_INDEX)
+    set_names = {r[0] for r in sets.select("set_name").distinct().collect()}
+    write_model(params, sets, folder or scratch_path(spark, "prepared-model"), sorted(tables), sorted(set_names))
+    return params
 
 
 def carry_over_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -297,7 +323,7 @@ def carry_over_model(spark: SparkSession, root: str, folder: str | None = None)
     sets = publish_sets(ordered_members(inp.base_members).select(*SET_COLUMNS))
     tables = sorted({r[0] for r in inp.base_rows.select("table_name").distinct().collect()} | {"CapacityToActivityUnit"})
     set_names = sorted({r[0] for r in sets.select("set_name").distinct().collect()})
-    written = write_long_model(spark, params, sets, folder or scratch_path(spark, "published-model"), tables, set_names)
+    written = write_model(params, sets, folder or scratch_path(spark, "published-model"), tables, set_names)
     return written.withColumn("source", F.when(F.col("name") == "CapacityToActivityUnit", F.lit("changed")).otherwise(F.lit("base")))
 
 

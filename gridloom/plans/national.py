@@ -8,7 +8,7 @@ before any join, and joins the much smaller result to the crosswalk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import country_of, technology_code
@@ -23,9 +23,11 @@ from gridloom.settings import (
     HORIZON,
     KNOWN_PARAMETERS,
     MODE_PARAMETERS,
+    NO_LIMIT,
     TECHNOLOGY_KINDS,
     YEARLESS_PARAMETERS,
 )
+from gridloom.session import scratch_path
 from gridloom.sources.tables import Inputs
 
 NATIONAL_COLUMNS = [
@@ -51,32 +53,25 @@ def validate_national(national_rows: DataFrame) -> DataFrame:
     return rows.select(*NATIONAL_COLUMNS, problem.alias("problem"))
 
 
-def ingest_national_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every delivered line, typed, with the first validation problem flagged."""
-    return validate_national(Inputs(spark, root).national_rows)
+def ingest_national_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write every delivered line, typed, to the national table or to quarantine; return the written lines."""
+    return write_ingested(validate_national(Inputs(spark, root).national_rows), folder or scratch_path(spark, "ingested")).drop("accepted")
 
 
-def write_ingested(validated: DataFrame, national_path: str, quarantine_path: str) -> None:
-    """Write valid lines to the national table and failing lines to quarantine.
+def write_ingested(validated: DataFrame, folder: str) -> DataFrame:
+    """Write valid lines to ``folder/accepted=true`` and failing ones to ``folder/accepted=false``.
 
-    Both tables are partitioned by country and parameter so that later jobs
-    read only the deliveries they need.
+    One pass writes both.  Lines are ranged on country and parameter, so that
+    later jobs skip the files they don't need, and on a hash of the line, so
+    that a country with a large share of all lines is spread over many tasks.
+    Returns both tables' lines with their ``accepted`` mark.
     """
     spark = validated.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cached = validated.persist()
-    try:
-        # Range-partition on (country, param, row hash): a small delivery becomes
-        # one file, a country holding a large share of all lines is spread over many tasks.
-        ranged = cached.repartitionByRange(
-            n, "country", "param", F.xxhash64(*[F.col(c) for c in NATIONAL_COLUMNS])).persist()
-        (ranged.filter(F.col("problem").isNull()).drop("problem")
-         .write.mode("overwrite").partitionBy("country", "param").parquet(national_path))
-        (ranged.filter(F.col("problem").isNotNull())
-         .write.mode("overwrite").partitionBy("country", "param").parquet(quarantine_path))
-        ranged.unpersist()
-    finally:
-        cached.unpersist()
+    marked = validated.withColumn("accepted", F.col("problem").isNull())
+    (marked.repartitionByRange(n, "accepted", "country", "param", F.xxhash64(*NATIONAL_COLUMNS))
+     .write.mode("errorifexists").partitionBy("accepted").parquet(folder))
+    return spark.read.schema(marked.schema).parquet(folder)
 
 
 # ---------------------------------------------------------------- versions
@@ -363,3 +358,30 @@ def scope_difference(spark: SparkSession, root: str) -> DataFrame:
     """Countries in the crosswalk or the spec but not in both."""
     inp = Inputs(spark, root)
     return scope_difference_from(inp.crosswalk, inp.spec_countries)
+
+
+def complete_national_series_from(national_rows: DataFrame, horizon: tuple[int, int] = HORIZON) -> DataFrame:
+    """Every national series with the missing years between two delivered ones filled in, within the horizon.
+
+    Filled years lie on the straight line between their neighbours; next to a
+    single "no limit" value the earlier neighbour's value goes on.  A series has
+    one point a year, so the window over it stays small.
+    """
+    points = current_national_rows_from(national_rows).filter(F.col("year").isNotNull() & F.col("value").isNotNull())
+    series = Window.partitionBy(*[c for c in NATIONAL_KEY if c != "year"]).orderBy("year")
+    spans = points.select(
+        *NATIONAL_KEY, "value", F.lead("year").over(series).alias("next_year"), F.lead("value").over(series).alias("next_value"))
+    first = F.greatest("year", F.lit(horizon[0]))
+    last = F.least(F.coalesce(F.col("next_year") - 1, F.col("year")), F.lit(horizon[1]))
+    years = spans.filter(first <= last).withColumn("at", F.explode(F.sequence(first, last)))
+    line = F.col("value") + (F.col("next_value") - F.col("value")) * (F.col("at") - F.col("year")) / (F.col("next_year") - F.col("year"))
+    one_unlimited = (F.col("value") == NO_LIMIT) != (F.col("next_value") == NO_LIMIT)
+    filled = F.col("at") != F.col("year")
+    return years.select(
+        *[F.col("at").alias("year") if c == "year" else c for c in NATIONAL_KEY],
+        F.when(filled & ~one_unlimited, line).otherwise(F.col("value")).alias("value"), filled.alias("filled"))
+
+
+def complete_national_series(spark: SparkSession, root: str) -> DataFrame:
+    """National series without gaps, so that harmonised values don't fall back to the base model between deliveries."""
+    return complete_national_series_from(Inputs(spark, root).national_rows)

@@ -3,8 +3,8 @@
 Every spec country expands to its nodes (one join), and each generator is a
 set of edge templates evaluated over (node x spec item) rows.  The spec
 tables (end uses, plants, flows, transformations) are fixed-size
-configuration and are broadcast directly; base sets grow with the model and
-are broadcast only after a size check.  Creation
+configuration and are broadcast directly; base sets grow with the model, so
+how to join them is left to Spark.  Creation
 guards -- "only if the technology is not yet in the base" -- are anti joins
 against the base sets; "the first plant with that fuel creates it" is a
 minimum over the spec order.  Edges are year-free until the last step.
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from gridloom.functions.codes import plant_fuel
 from gridloom.operators.edges import drop_zero, edge, emit, per_year
 from gridloom.operators.relational import members
+from gridloom.plans.base import merged_sets
+from gridloom.session import scratch_path
 from gridloom.settings import HORIZON
-from gridloom.sources.tables import Inputs
+from gridloom.sources.tables import Inputs, store
 
 ELC = "ELC"
 
@@ -278,6 +280,17 @@ def unused_boundary_fuels(spark, root):
     return unused_boundary_fuels_from(inp.spec_flows, inp.spec_end_uses, inp.spec_plants, inp.base_members)
 
 
-def transformation_edges(spark, root):
-    """Edges of the configured transformation lines, per model year."""
-    return transformation_edges_from(Inputs(spark, root).spec_transformations)
+def transformation_members(transformations: DataFrame) -> DataFrame:
+    """Set members that the configured lines use: technologies with their name, and fuels."""
+    line = F.explode(F.array(*[
+        F.struct(F.lit(set_name).alias("set_name"), F.col(c).alias("member"), "ord", name.cast("string").alias("name"))
+        for set_name, c, name in [("TECHNOLOGY", "technology", F.col("name")), ("FUEL", "in_fuel", F.lit(None)), ("FUEL", "out_fuel", F.lit(None))]]))
+    return transformations.select(line.alias("m")).select("m.*").filter(_present("member"))
+
+
+def transformation_edges(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the edges of the configured transformation lines, per model year, and the sets with their members added."""
+    inp = Inputs(spark, root)
+    folder = folder or scratch_path(spark, "transformations")
+    store(merged_sets(inp.base_members, transformation_members(inp.spec_transformations)), "members", folder)
+    return store(transformation_edges_from(inp.spec_transformations), "edges", folder)

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.relational import NATIONAL_KEY
 from gridloom.plans.national import _dictionary_by_context, _name_context, current_national_rows_from
+from gridloom.settings import NO_LIMIT
 from gridloom.sources.tables import Inputs
 
 # Parameters whose values are shares of time or capacity and must lie in [0, 1].
 SHARE_PARAMETERS = ("CapacityFactor", "AvailabilityFactor")
 
-# Value used by deliveries to mean "no limit"; it is not a measurement.
-NO_LIMIT_SENTINEL = 999999.0
-
 
 def national_mapping_coverage_from(national_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per country and parameter: delivered lines with a name, lines the crosswalk maps, and their share.
@@ -52,7 +50,7 @@ def national_value_outliers_from(national_rows: DataFrame, fence: float = 3.0, a
     of the statistics and the flags.
     """
     cur = current_national_rows_from(national_rows).filter(
-        F.col("value").isNotNull() & (F.col("value") != NO_LIMIT_SENTINEL))
+        F.col("value").isNotNull() & (F.col("value") != NO_LIMIT))
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     stats = cur.groupBy("param").agg(q.alias("q")).select(
         "param", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))

@@ -8,6 +8,7 @@ package; :data:`FILE_HEADER` gives the upper-case names written to files.
 from __future__ import annotations
 
 R, T, F_, E, L, M, Y = "region", "technology", "fuel", "emission", "timeslice", "mode_of_operation", "year"
+STORE, SEASON, DAY, BRACKET = "storage", "season", "daytype", "dailytimebracket"
 
 # Index columns of each parameter table, in file order.
 PARAMETER_INDEX: dict[str, tuple[str, ...]] = {
@@ -42,14 +43,36 @@ PARAMETER_INDEX: dict[str, tuple[str, ...]] = {
     "ReserveMargin": (R, Y),
     "REMinProductionTarget": (R, Y),
     "YearSplit": (L, Y),
+    "CapitalCostStorage": (R, STORE, Y),
+    "Conversionld": (L, DAY),
+    "Conversionlh": (L, BRACKET),
+    "Conversionls": (L, SEASON),
+    "DaySplit": (BRACKET, Y),
+    "DaysInDayType": (SEASON, DAY, Y),
+    "DepreciationMethod": (R,),
+    "DiscountRateStorage": (R, STORE),
+    "MinStorageCharge": (R, STORE, Y),
+    "OperationalLifeStorage": (R, STORE),
+    "RETagFuel": (R, F_, Y),
+    "RETagTechnology": (R, T, Y),
+    "ReserveMarginTagFuel": (R, F_, Y),
+    "ReserveMarginTagTechnology": (R, T, Y),
+    "ResidualStorageCapacity": (R, STORE, Y),
+    "StorageLevelStart": (R, STORE),
+    "StorageMaxChargeRate": (R, STORE),
+    "StorageMaxDischargeRate": (R, STORE),
+    "TechnologyFromStorage": (R, T, STORE, M),
+    "TechnologyToStorage": (R, T, STORE, M),
+    "TradeRoute": (R, F_, Y),
 }
 
-# Every index column a long model table carries.
+# Every index column a long model table carries (storage and day-part tables are kept as files of their own).
 LONG_INDEX = (R, T, F_, E, L, M, Y)
 
 FILE_HEADER = {
     R: "REGION", T: "TECHNOLOGY", F_: "FUEL", E: "EMISSION", L: "TIMESLICE",
     M: "MODE_OF_OPERATION", Y: "YEAR", "value": "VALUE",
+    STORE: "STORAGE", SEASON: "SEASON", DAY: "DAYTYPE", BRACKET: "DAILYTIMEBRACKET",
 }
 
 

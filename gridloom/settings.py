@@ -24,6 +24,9 @@ CONFIGURED_EMISSIONS = ("CO2",)
 # Capacity-to-activity unit of power technologies (GW to PJ per year).
 POWER_UNIT_CONSTANT = 31.536
 
+# Delivered in place of a ceiling or limit that isn't there.
+NO_LIMIT = 999999.0
+
 # Electricity use per unit of pumped groundwater in the water network.
 GROUNDWATER_PUMPING_ELECTRICITY = 0.0173
 

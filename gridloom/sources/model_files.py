@@ -19,8 +19,8 @@ INT_COLUMNS = ("year", "mode_of_operation")
 
 
 def parameter_frame(long_rows: DataFrame, table: str) -> DataFrame:
-    """Rows of one parameter with its index columns in file order, then VALUE."""
-    cols = [F.col(c).cast("int" if c in INT_COLUMNS else "string").alias(FILE_HEADER[c]) for c in index_of(table)]
+    """Rows of one parameter with its index columns in file order, then VALUE; columns the rows lack are null."""
+    cols = [(F.col(c) if c in long_rows.columns else F.lit(None)).cast("int" if c in INT_COLUMNS else "string").alias(FILE_HEADER[c]) for c in index_of(table)]
     return long_rows.select(*cols, F.col("value").cast("double").alias("VALUE"))
 
 
@@ -74,7 +74,8 @@ def read_national_folders(spark: SparkSession, root: str, table: str) -> DataFra
 
     National models sit in ``root/<node>/<table>.csv``; the country is the
     first three letters of the folder name, taken from each row's file path
-    so that one scan covers every country.  Header-only files are valid.
+    so that one scan covers every country; a table may be one file or a folder
+    of part files.  Header-only files are valid.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in parameter_schema(table).fields])
     raw = (
@@ -82,7 +83,7 @@ def read_national_folders(spark: SparkSession, root: str, table: str) -> DataFra
         .csv(f"{root.rstrip('/')}/*/{table}.csv")
         .withColumn("_path", F.col("_metadata.file_path"))
     )
-    folder = F.element_at(F.split(F.col("_path"), "/"), -2)
+    folder = F.regexp_extract("_path", rf"([^/]+)/{table}\.csv(?:/[^/]*)?$", 1)
     cols = [F.substring(folder, 1, 3).alias("country")]
     for c in index_of(table):
         h = FILE_HEADER[c]

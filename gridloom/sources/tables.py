@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gridloom.session import scratch_path
+
 S = T.StringType()
 I64 = T.LongType()
 F64 = T.DoubleType()
@@ -65,6 +67,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def store(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as the new table ``name`` and return the written rows.
+
+    ``folder`` is a new location under the shared folder unless given.  A table
+    that is already there is never replaced.
+    """
+    path = table_path(folder or scratch_path(df.sparkSession, "tables"), name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Inputs:
     """Lazy access to every input table under one folder."""
 

@@ -71,6 +71,9 @@ JOBS = [
     (model.harmonization_changes, "harmonization_changes"),
     (model.harmonization_changes_by_country, "harmonization_changes_by_country"),
     (model.harmonize_model, "harmonized_model_row_counts"),
+    (harmonize.availability_factor, "harmonized_availability_factor"),
+    (harmonize.activity_upper_limit, "harmonized_activity_upper_limit"),
+    (base.undeclared_members, "undeclared_members"),
 ]
 
 # 'odd' is a small copy of the tables with nulls, repeated rows and repeated keys.
@@ -98,17 +101,12 @@ def test_matches_expected_sql(spark, folder, duck, job, sql_name):
 
 
 def test_ingested_lines_split_into_national_and_quarantine(spark, data_dir, tmp_path):
-    import glob
-
     from pyspark.sql import functions as F
 
-    validated = national.ingest_national_rows(spark, f"{data_dir}/sf0.001")
-    national.write_ingested(validated, str(tmp_path / "national"), str(tmp_path / "quarantine"))
-    good = spark.read.parquet(str(tmp_path / "national"))
-    bad = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert good.count() == validated.filter(F.col("problem").isNull()).count()
-    assert bad.count() == validated.filter(F.col("problem").isNotNull()).count()
-    assert {"country", "param"} <= set(good.columns)
-    partitions = glob.glob(str(tmp_path / "national" / "country=*" / "param=*"))
-    files = glob.glob(str(tmp_path / "national" / "country=*" / "param=*" / "*.parquet"))
-    assert len(files) <= 2 * len(partitions) + 8
+    root, folder = f"{data_dir}/sf0.001", str(tmp_path / "ingested")
+    returned = national.ingest_national_rows(spark, root, folder)
+    validated = national.validate_national(spark.read.parquet(f"{root}/national_rows.parquet"))
+    good, bad = (spark.read.parquet(f"{folder}/accepted={mark}") for mark in ("true", "false"))
+    assert good.exceptAll(validated.filter(F.col("problem").isNull())).count() == 0
+    assert bad.exceptAll(validated.filter(F.col("problem").isNotNull())).count() == 0
+    assert good.count() + bad.count() == validated.count() == returned.count()

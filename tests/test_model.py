@@ -56,7 +56,8 @@ def test_bundles_are_full_ordered_and_complete(spark, data_dir, tmp_path):
     for t, bundles in per_table.items():
         assert [b.bundle for b in bundles] == list(range(len(bundles)))
         assert all(b.item_count == 100 for b in bundles[:-1]) and 0 < bundles[-1].item_count <= 100
-    path = base.write_documents(docs, str(tmp_path / "docs"))
+    path = str(tmp_path / "docs")
+    assert base.write_documents(docs, path).exceptAll(docs).count() == 0
     written = [json.loads(line) for f in os.listdir(path) if f.endswith(".json") for line in open(os.path.join(path, f))]
     assert len(written) == len(rows)
 
@@ -132,7 +133,9 @@ def test_harmonization_changes_cover_both_sides(spark, data_dir):
     changes = model.harmonization_changes(spark, f"{data_dir}/sf0.001")
     kinds = {r.change for r in changes.select("change").distinct().collect()}
     assert {"updated", "added", "kept"} <= kinds
-    assert changes.filter("change = 'updated' and (base_value is null and new_value is null)").count() >= 0
+    assert changes.filter("change = 'added' and base_value is not null").count() == 0
+    # The demand profile is replaced whole: none of its base keys is merely kept.
+    assert changes.filter("change = 'kept' and table_name IN ('SpecifiedDemandProfile', 'SpecifiedAnnualDemand')").count() == 0
 
 
 def test_written_sets_keep_member_order(spark, data_dir, tmp_path):
