@@ -5,10 +5,15 @@ the identifiers found in a document, in their order, are then matched
 against rules.  A rule lists the sentences that a notice or licence text
 holds, in order, with anything in between.  All steps are DataFrame
 expressions, and both tables below are small and fixed.
+
+A line break may end a sentence or only wrap it.  So a sentence of several
+lines is looked up in every run of its lines that can begin a known one.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +35,9 @@ SENTENCES = {
                        "portions of the Software.",
     "gpl-3.0-work": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-3.0-licensed": "Licensed under the GNU General Public License v3.0.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-                "later version.",
-    "gpl-no-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
-                       "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "gpl-free": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+                "Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-no-warranty": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "bsd-use": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
                "following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -70,33 +73,76 @@ RULES = [
 ]
 
 
+#: What stands before the text on a comment line.
+_MARK = r"(?:#+|//+|\*+|;+|--+|%+)?"
+
+
 def normalised(sentence: Column) -> Column:
     """Letters and digits of the sentence in lower case, words one space apart; ``2.0`` becomes ``2 0``."""
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
 def sentences_of(text: str = "text") -> Column:
-    """Sentences of a text: lines wrapped before a lower-case word or a bracket are joined, comment marks dropped."""
-    whole = F.regexp_replace(F.coalesce(text, F.lit("")), r"\n(?<![.!?:;]\r?\n)[ \t]*(?:#+|//+|\*+)?[ \t]*(?=[\p{Ll}(])", " ")
-    return F.split(whole, r"\s(?<=[.!?:;]\s|[\r\n])\s*")
+    """Sentences of a text, which end at a mark or an empty line.
+
+    Lines wrapped before a lower-case word or a bracket are joined; other
+    line breaks stay in the sentence, as they may end it or not.
+    """
+    whole = F.regexp_replace(F.coalesce(text, F.lit("")), rf"\n(?<![.!?:;]\r?\n)[ \t]*{_MARK}[ \t]*(?=[\p{{Ll}}(])", " ")
+    return F.split(whole, rf"\s(?:(?<=[.!?:;]\s)\s*|(?<=\n)[ \t]*{_MARK}[ \t]*\r?\n\s*)")
+
+
+def sentence_parts(wording: str) -> list[str]:
+    """The normalised sentences that ``sentences_of`` makes of a known wording, which may hold marks inside."""
+    parts = re.split(r"(?<=[.!?:;])\s+", " ".join(wording.split()))
+    return [plain for part in parts if (plain := " ".join(re.findall(r"[^\W_]+", part.lower())))]
+
+
+def readings(sentence: Column, known: list[str]) -> Column:
+    """(line, plain) for the normalised sentence, or for each run of its lines that begins like a known one."""
+    openings = sorted({plain.split(" ")[0] for plain in known})
+    longest, most_words = max(map(len, known)), max(len(plain.split(" ")) for plain in known)
+
+    def reading(line: Column, plain: Column) -> Column:
+        return F.struct(line.cast("int").alias("line"), plain.alias("plain"))
+
+    def runs(lines: Column) -> Column:
+        def from_line(i: Column) -> Column:
+            # One character more than any known sentence has: a run cut off there equals none.
+            ahead = F.split(F.substring(F.array_join(F.slice(lines, i + 1, most_words), "\n"), 1, longest + 1), "\n")
+            return F.transform(ahead, lambda _, n: reading(i, F.array_join(F.slice(ahead, 1, n + 1), " ")))
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.substring_index(lines[i], " ", 1).isin(openings))
+        return F.flatten(F.transform(starts, from_line))
+
+    lines = F.filter(F.transform(F.split(sentence, r"[\r\n]+"), normalised), lambda line: line != "")
+    several = F.flatten(F.transform(F.array(lines), lambda x: F.when(F.size(x) > 0, runs(x)).otherwise(F.array().cast("array<struct<line:int,plain:string>>"))))
+    return F.when(sentence.rlike(r"[\r\n]"), several).otherwise(F.array(reading(F.lit(0), normalised(sentence))))
 
 
 def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, str, list[str]]] = RULES) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text) and rule that it meets.
 
     Columns: doc_id, licence, rule, and ``sentence_ids`` and ``positions``
-    of all known sentences of the document, in order.  A rule whose
+    of all known sentences of the document, in order.  A known wording with
+    a mark inside counts as several sentences, numbered from 1.  A rule whose
     sentences all belong to a longer rule that is met too is left out.
     Documents without a licence, and null texts, give no row; equal rows
     with a repeated doc_id give one.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(sentences.items()), "sentence_id string, wording string").select(
-        "sentence_id", normalised(F.col("wording")).alias("plain"))
-    held = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode_outer(sentences_of()).alias("position", "sentence"))
-    # A few dozen sentences, whatever the documents are.
-    found = held.withColumn("plain", normalised(F.col("sentence"))).join(F.broadcast(known), "plain")
-    ordered = found.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("position", "sentence_id"))).alias("hits"))
+    parts = {i: sentence_parts(wording) for i, wording in sentences.items()}
+    known: dict[str, str] = {}
+    for i, plains in parts.items():
+        for n, plain in enumerate(plains, 1):
+            known.setdefault(plain, i if len(plains) == 1 else f"{i}-{n}")
+    rules = [(name, licence, [known[plain] for i in ids for plain in parts[i]]) for name, licence, ids in rules]
+    held = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(sentences_of()).alias("position", "sentence"))
+    held = held.select("doc_id", "text_key", "position", F.explode(readings(F.col("sentence"), list(known))).alias("r")).select(
+        "doc_id", "text_key", "position", "r.line", "r.plain")
+    # A few hundred sentences, whatever the documents are.
+    found = held.join(F.broadcast(spark.createDataFrame(list(known.items()), "plain string, sentence_id string")), "plain")
+    ordered = found.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("position", "line", "sentence_id"))).alias("hits"))
     ordered = ordered.withColumn("line", F.concat(F.lit(" "), F.array_join("hits.sentence_id", " "), F.lit(" ")))
 
     def pattern(ids: list[str]) -> str:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -124,6 +125,42 @@ def test_licences_follow_ordered_rules(docs):
     assert got == {(n, "Apache-2.0"), (n + 1, "MIT"), (n + 3, "BSD-3-Clause")}
 
 
+def test_licence_rules_meet_wrapped_headers(docs):
+    gpl = """# tool.py
+# Copyright (C) 2020 The Authors
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+"""
+    apache = """/*
+ * Copyright 2020 The Authors
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */"""
+    texts = [gpl, gpl.replace("\n", "\r\n"), apache, "A heading\nLicensed under the\nMIT License\nCopyright 2020"]
+    got = {(r["doc_id"], r["licence"]) for r in licences.find_licences(docs(texts)).collect()}
+    assert got == {(0, "GPL-3.0-or-later"), (1, "GPL-3.0-or-later"), (2, "Apache-2.0"), (3, "MIT")}
+
+
+def test_every_licence_rule_meets_its_wording(docs):
+    def wrapped(text, width):
+        return "\n".join(" * " + line for line in textwrap.wrap(text, width))
+
+    cases = [(name, wrapped(" ".join(licences.SENTENCES[i] for i in ids), width)) for name, _, ids in licences.RULES for width in (30, 72)]
+    got = {(r["doc_id"], r["rule"]) for r in licences.find_licences(docs([text for _, text in cases])).collect()}
+    assert {(i, name) for i, (name, _) in enumerate(cases)} <= got
+
+
 def test_suffix_array_sorts_suffixes():
     rng = random.Random(7)
     for _ in range(300):
