@@ -161,6 +161,26 @@ def test_every_licence_rule_meets_its_wording(docs):
     assert {(i, name) for i, (name, _) in enumerate(cases)} <= got
 
 
+def test_licence_statements_in_usual_wordings(docs):
+    cases = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": {"MIT"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os": {"GPL-2.0-or-later"},
+        "Released under the terms of the GNU Lesser General Public License, version 2.1 or later.": {"LGPL-2.1-or-later"},
+        "This library is distributed under the GPLv3+.": {"GPL-3.0-or-later"},
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": {"Apache-2.0", "MIT"},
+        "This software is released under the\nMozilla Public License 2.0\nCopyright 2020": {"MPL-2.0"},
+        "The code is available under the GNU AGPL v3.0.": {"AGPL-3.0-only"},
+        "This project is not licensed under the MIT License.": set(),
+        "Licensed under the terms that the owner sets.": set(),
+    } | {f"This software is licensed under the {name} license.": {licence} for licence, names in licences.NAMES.items() for name in names
+         if not name.endswith("later")}
+    got = [set() for _ in cases]
+    for row in licences.find_licences(docs(list(cases))).collect():
+        got[row["doc_id"]].add(row["licence"])
+    assert dict(zip(cases, got, strict=True)) == cases
+
+
 def test_suffix_array_sorts_suffixes():
     rng = random.Random(7)
     for _ in range(300):
