@@ -28,7 +28,7 @@ REPEAT_WORDS = 5
 #: A text with fewer tokens has no steady measures, and isn't judged by them.
 STEADY_TOKENS = 200
 #: Distance from the median, in distances between the median and the quartile on that side, beyond which a text is rejected.
-BAND_WIDTH = 8.0
+BAND_WIDTH = 5.0
 #: Least distances that are rejected, whatever the quartiles: characters per token, byte share, bits of entropy.
 LEAST_WIDTH = {"chars_per_token": 0.15, "byte_share": 0.02, "token_entropy": 1.0}
 #: A language with fewer measured texts is held to the band of all.

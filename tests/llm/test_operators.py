@@ -252,6 +252,29 @@ def test_text_measures(docs):
     assert len(fertility.with_bands(docs(texts).sparkSession.createDataFrame(got.reset_index())).collect()) == len(texts)
 
 
+@pytest.fixture(scope="module")
+def judged(spark, data_dir):
+    """Labelled English texts that pass the simple rules, with copies under negative doc_ids.
+
+    The copies are made up for the test: marks are glued to every word of clean texts.
+    """
+    rng, root = random.Random(12), f"{data_dir}/sf0.1"
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
+    table = spark.read.parquet(f"{root}/documents.parquet").filter("lang = 'en' AND doc_id > 0").select("doc_id", "text", "lang")
+    clean = table.join(labels.filter("quality = 1"), "doc_id").orderBy("doc_id").limit(300).collect()
+    glued = [(-r["doc_id"], " ".join(w + rng.choice("&%") * 3 for w in r["text"].split()), "en") for r in clean]
+    both = table.union(spark.createDataFrame(glued, table.schema))
+    measured = fertility.measure_texts(both, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return fertility.with_bands(measured).filter(~fertility.base_failed()).join(labels, "doc_id", "left").toPandas()
+
+
+def test_long_junk_is_out_of_band(judged):
+    kept = judged[judged["n_tokens"] >= 200].set_index("doc_id")
+    assert not kept.loc[kept.index < 0, "in_band"].any()
+    assert kept.loc[kept["quality"] == 0, "in_band"].mean() < 0.5
+    assert kept.loc[kept["quality"] == 1, "in_band"].mean() > 0.98
+
+
 def test_classifiers_learn_from_labels(docs, spark):
     rng = random.Random(10)
     bad = [i % 4 == 0 for i in range(600)]
