@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.functions.codes import country_of
 from gridloom.operators.edges import drop_zero, per_year
 from gridloom.operators.ordering import number_rows
 from gridloom.operators.relational import current_base, latest, typed_base
@@ -330,16 +331,19 @@ def carry_over_model(spark: SparkSession, root: str, folder: str | None = None)
 def harmonization_changes_by_country_from(inputs: Inputs, horizon=HORIZON) -> DataFrame:
     """Per country and table: shared-model keys its deliveries update, add, or leave to the base.
 
-    Every shared technology belongs to one node and so to one country; the
-    crosswalk dictionary gives that country, and one join attaches it to the
-    per-key changes.  Base keys no delivery touches are counted as 'kept'
+    Every shared technology and demand fuel belongs to one node and so to one
+    country; the crosswalk gives that country, and one join attaches it to the
+    per-key changes.  A demand fuel without national names counts too, as it
+    has a demand profile.  Base keys no delivery touches are counted as 'kept'
     for the country whose node the technology names, when the crosswalk
     lists that technology.
     """
     changes = harmonization_changes_from(inputs, horizon)
-    owners = H.crosswalk_dictionary(inputs.crosswalk).filter(
-        F.col("kind").isin(list(H.TECHNOLOGY_KINDS))).select(F.col("shared").alias("technology"), "country").distinct()
-    owned = changes.join(owners, "technology")
+    technologies = H.crosswalk_dictionary(inputs.crosswalk).filter(
+        F.col("kind").isin(list(H.TECHNOLOGY_KINDS))).select(F.col("shared").alias("owned"), "country")
+    demands = inputs.crosswalk.filter(F.col("kind") == H.DEMAND_KIND).select(
+        H.demand_fuel_code("code", "node").alias("owned"), country_of("node").alias("country"))
+    owned = changes.withColumn("owned", F.coalesce("technology", "fuel")).join(technologies.union(demands).distinct(), "owned")
     return owned.groupBy("country", "table_name").agg(
         F.sum(F.when(F.col("change") == "updated", 1).otherwise(0)).cast("long").alias("updated"),
         F.sum(F.when(F.col("change") == "added", 1).otherwise(0)).cast("long").alias("added"),

@@ -158,14 +158,18 @@ def test_changes_by_country_add_up(spark, data_dir):
     inp = Inputs(spark, root)
     per_country = model.harmonization_changes_by_country(spark, root).collect()
     changes = model.harmonization_changes_from(inp)
-    from gridloom.plans.harmonize import crosswalk_dictionary
+    from gridloom.plans.harmonize import crosswalk_dictionary, demand_profile_from
 
     owners = crosswalk_dictionary(inp.crosswalk).filter(F.col("kind") != "SpecifiedDemand").select(
         F.col("shared").alias("technology"), "country").distinct()
-    expected = changes.join(owners, "technology").groupBy("change").count().collect()
+    fuels = demand_profile_from(inp.crosswalk).select("fuel").distinct()
+    owned = changes.join(owners, "technology").select("change").union(changes.filter("technology IS NULL").join(fuels, "fuel").select("change"))
+    expected = owned.groupBy("change").count().collect()
     totals = {r["change"]: r["count"] for r in expected}
     assert sum(r.updated for r in per_country) == totals.get("updated", 0)
     assert sum(r.added for r in per_country) == totals.get("added", 0)
     assert sum(r.kept for r in per_country) == totals.get("kept", 0)
+    tables = {r.table_name for r in per_country if r.updated + r.added}
+    assert {"SpecifiedAnnualDemand", "SpecifiedDemandProfile"} <= tables
     # A shared technology is owned by one country only.
     assert owners.groupBy("technology").count().filter("count > 1").count() == 0
