@@ -26,3 +26,16 @@ def test_held_out_names_get_their_code_back(spark, data_dir):
 def test_every_unmapped_name_gets_at_most_one_suggestion(spark, data_dir):
     s = crosswalk_code_suggestions_from(*[getattr(Inputs(spark, f"{data_dir}/sf0.001"), t) for t in ("national_rows", "crosswalk")])
     assert s.count() == s.select("country", "name").distinct().count()
+
+
+def test_unmapped_demand_fuels_get_a_demand_code(spark, tables):
+    def line(param, technology, fuel):
+        return ("AAA", param, 2, None, "R", technology, fuel, None, None, None, "2030", 1.0)
+
+    root = tables(
+        national_rows=[line("SpecifiedAnnualDemand", None, "RES_ELC_URBAN"), line("CapitalCost", "PP_HYD_NEW", None)],
+        crosswalk=[("AAAXX", "SpecifiedDemand", "RESELC", ["RES_ELC_RURAL"]), ("AAAXX", "SpecifiedDemand", "INDCOA", ["IND_COA"]),
+                   ("AAAXX", "PowerPlants", "HYD", ["PP_HYD_OLD"]), ("AAAXX", "PowerPlants", "ELC", ["RES_ELC_URB"])])
+    inp = Inputs(spark, root)
+    got = {(r.name, r.kind, r.code) for r in crosswalk_code_suggestions_from(inp.national_rows, inp.crosswalk).collect()}
+    assert got == {("RES_ELC_URBAN", "SpecifiedDemand", "RESELC"), ("PP_HYD_NEW", "PowerPlants", "HYD")}
