@@ -182,7 +182,8 @@ def _fingerprinter(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             values = np.array([fingerprint(t, shingle) for t in filled(block.column("text")).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(values.view(np.int64))], names=["doc_id", "print"])
+            kept = [name for name in block.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*map(block.column, kept), pa.array(values.view(np.int64))], names=[*kept, "print"])
 
     return run
 
@@ -215,10 +216,21 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """The documents whose doc_id names their group; a repeated doc_id stays once, rows without one all stay."""
-    kept = near_duplicates(docs, shingle, bits).filter(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("_times"))
-    found = docs.join(kept, "doc_id")
-    once = found.filter("_times = 1").select(*docs.columns)
-    repeated = found.filter("_times > 1").select(*docs.columns).dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.filter("doc_id IS NULL"))
+    """One row of each group of near duplicates: the smallest doc_id, then the smallest hash of the text.
+
+    A row without a doc_id stays only if its whole group has none.  Rows
+    that share doc_id and text are one.
+    """
+    spark = docs.sparkSession
+    path = scratch_path(spark, "prints")
+    docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        _fingerprinter(shingle), "doc_id long, text_key long, print long").write.parquet(path)
+    rows = spark.read.parquet(path).groupBy("print", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("times"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "times")
+    nodes = rows.groupBy("print").agg(F.min(first).alias("first"))
+    roots = component_roots(near_links(nodes.select("print"), bits))
+    grouped = nodes.join(roots, nodes["print"] == roots["node"], "left").groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first"))
+    kept = grouped.select(F.col("first.doc_id").alias("_doc_id"), F.col("first.text_key").alias("_text_key"), F.col("first.times").alias("_times"))
+    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key")))
+    repeated = found.filter("_times > 1").dropDuplicates(["_doc_id", "_text_key"])
+    return found.filter("_times = 1").unionByName(repeated).select(*docs.columns)

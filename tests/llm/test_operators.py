@@ -275,6 +275,14 @@ def test_long_junk_is_out_of_band(judged):
     assert kept.loc[kept["quality"] == 1, "in_band"].mean() > 0.98
 
 
+def test_one_of_each_group_whatever_the_doc_ids(spark):
+    rng = random.Random(13)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    rows = [(5, a), (5, b), (7, b), (None, c), (None, c), (None, a), (8, d), (8, d), (9, d)]
+    got = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == sorted([(5, a), (5, b), (0, c), (8, d)])
+
+
 def test_classifiers_learn_from_labels(docs, spark):
     rng = random.Random(10)
     bad = [i % 4 == 0 for i in range(600)]
