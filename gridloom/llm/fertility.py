@@ -3,9 +3,9 @@
 Natural text in a language takes a steady number of characters for each
 token, rarely falls back to bytes, and spreads over many tokens.  Junk
 doesn't: marks glued to words shorten the tokens, foreign bytes fall back,
-repetition lowers the entropy.  Each measure has a band for each language,
-taken from the middle half of all its documents, and texts far outside
-are rejected.  Simple counts of words, marks and repeats come first.
+repetition lowers the entropy.  Each measure has a band for each language
+and length class, taken from the middle half of all its documents, and texts
+far outside are rejected.  Simple counts of words, marks and repeats come first.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ from gridloom.session import scratch_path
 
 #: Words in a window that counts as repeated when it comes again.
 REPEAT_WORDS = 5
-#: A text with fewer tokens has no steady measures, and isn't judged by them.
-STEADY_TOKENS = 200
+#: Tokens from which the next length class begins: short texts vary more and have less entropy, so each class has its own bands.
+LENGTH_CLASSES = (50, 100, 200)
 #: Distance from the median, in distances between the median and the quartile on that side, beyond which a text is rejected.
 BAND_WIDTH = 5.0
 #: Least distances that are rejected, whatever the quartiles: characters per token, byte share, bits of entropy.
 LEAST_WIDTH = {"chars_per_token": 0.15, "byte_share": 0.02, "token_entropy": 1.0}
-#: A language with fewer measured texts is held to the band of all.
+#: A language with fewer measured texts in a length class is held to the band of all languages there.
 LEAST_TEXTS = 200
 
 _SYMBOL = np.zeros(256, np.int32)
@@ -149,22 +149,24 @@ def base_failed() -> Column:
 def with_bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
     """Add ``in_band``: whether all measures lie in the bands of the text's language or script.
 
-    Bands come from all texts with enough tokens that pass the simple
-    rules; texts with fewer tokens are always in band.
+    Bands come from all texts of the same length class that pass the simple
+    rules.  A text is in band if no text of its class passes them.
     """
-    steady = measured.filter((F.col("n_tokens") >= STEADY_TOKENS) & ~base_failed())
+    length = sum((F.col("n_tokens") >= least).cast("int") for least in LENGTH_CLASSES)
+    measured, columns = measured.withColumn("_length", length), measured.columns
+    steady = measured.filter(~base_failed())
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in LEAST_WIDTH]
-    each = steady.groupBy("kind").agg(F.count(F.lit(1)).alias("texts"), *quartiles).filter(F.col("texts") >= LEAST_TEXTS).drop("texts")
-    every = steady.agg(*[q.alias(f"all_{m}") for q, m in zip(quartiles, LEAST_WIDTH, strict=True)])
-    # One row for each language that has texts enough, and one for all.
-    banded = measured.join(F.broadcast(each.select(F.col("kind").alias("_kind"), *[F.col(m).alias(f"_{m}") for m in LEAST_WIDTH])),
-                           F.col("kind") == F.col("_kind"), "left").join(F.broadcast(every))
+    each = steady.groupBy("kind", "_length").agg(F.count(F.lit(1)).alias("texts"), *quartiles).filter(F.col("texts") >= LEAST_TEXTS)
+    every = steady.groupBy("_length").agg(*[q.alias(f"all_{m}") for q, m in zip(quartiles, LEAST_WIDTH, strict=True)])
+    # A row for each length class of each language that has texts enough, and one for each of all.
+    each = each.select("kind", "_length", *[F.col(m).alias(f"_{m}") for m in LEAST_WIDTH])
+    banded = measured.join(F.broadcast(each), ["kind", "_length"], "left").join(F.broadcast(every), "_length", "left")
     inside = F.lit(True)
     for m, least in LEAST_WIDTH.items():
         band = F.coalesce(F.col(f"_{m}"), F.col(f"all_{m}"))
         low, mid, high = band[0], band[1], band[2]
         inside &= F.col(m).between(mid - F.greatest(width * (mid - low), F.lit(least)), mid + F.greatest(width * (high - mid), F.lit(least)))
-    return banded.withColumn("in_band", (F.col("n_tokens") < STEADY_TOKENS) | F.coalesce(inside, F.lit(True))).select(*measured.columns, "in_band")
+    return banded.withColumn("in_band", F.coalesce(inside, F.lit(True))).select(*columns, "in_band")
 
 
 def document_fertility(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

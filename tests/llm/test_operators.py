@@ -256,13 +256,15 @@ def test_text_measures(docs):
 def judged(spark, data_dir):
     """Labelled English texts that pass the simple rules, with copies under negative doc_ids.
 
-    The copies are made up for the test: marks are glued to every word of clean texts.
+    The copies are made up for the test: marks are glued to every word of clean texts, and to the first 20 words of
+    some, under doc_ids below -1,000,000, letters that no token of the vocabulary has.
     """
     rng, root = random.Random(12), f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
     table = spark.read.parquet(f"{root}/documents.parquet").filter("lang = 'en' AND doc_id > 0").select("doc_id", "text", "lang")
     clean = table.join(labels.filter("quality = 1"), "doc_id").orderBy("doc_id").limit(300).collect()
     glued = [(-r["doc_id"], " ".join(w + rng.choice("&%") * 3 for w in r["text"].split()), "en") for r in clean]
+    glued += [(-1_000_000 - r["doc_id"], " ".join(w + "\u16a0" for w in r["text"].split()[:20]), "en") for r in clean[:50]]
     both = table.union(spark.createDataFrame(glued, table.schema))
     measured = fertility.measure_texts(both, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return fertility.with_bands(measured).filter(~fertility.base_failed()).join(labels, "doc_id", "left").toPandas()
@@ -275,6 +277,12 @@ def test_long_junk_is_out_of_band(judged):
     assert kept.loc[kept["quality"] == 1, "in_band"].mean() > 0.98
 
 
+def test_short_texts_are_judged_by_their_own_length(judged):
+    short = judged[judged["n_tokens"] < 200].set_index("doc_id")
+    assert (short.index < -1_000_000).sum() > 20 and not short.loc[short.index < -1_000_000, "in_band"].any()
+    assert short.loc[short["quality"] == 1, "in_band"].mean() > 0.95
+
+
 def test_one_of_each_group_whatever_the_doc_ids(spark):
     rng = random.Random(13)
     a, b, c, d = (words(rng, 60) for _ in range(4))
