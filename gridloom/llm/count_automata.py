@@ -116,18 +116,29 @@ def spelled(automaton: CountAutomaton, states: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*columns, " ", null_handling="skip")
 
 
-def packed(automaton: CountAutomaton) -> dict[str, bytes]:
-    """The automaton as short byte strings."""
-    small = [a.astype(next(t for t in ("<u1", "<u2", "<u4", "<i8") if a.max(initial=0) <= np.iinfo(t).max)) for a in (automaton.label, automaton.weight)]
-    widths = bytes(a.itemsize for a in small)
-    return {"words": b"\n".join(automaton.words.to_pylist()), "states": widths + automaton.depth.astype(np.uint8).tobytes() + b"".join(a.tobytes() for a in small)}
-
-
-def unpacked(words: bytes, states: bytes) -> CountAutomaton:
-    """An automaton from what :func:`packed` made of it; words hold no line breaks."""
-    a, b = states[0], states[1]
-    n = (len(states) - 2) // (1 + a + b)
-    kinds = {1: "<u1", 2: "<u2", 4: "<u4", 8: "<i8"}
-    depth = np.frombuffer(states, np.uint8, n, 2).astype(np.int64)
-    label = np.frombuffer(states, kinds[a], n, 2 + n).astype(np.int64)
-    return CountAutomaton(pa.array(words.split(b"\n"), pa.binary()), depth, label, np.frombuffer(states, kinds[b], n, 2 + n + a * n).astype(np.int64))
+def _shortest(values: np.ndarray) -> np.ndarray:
+    """``values`` in the narrowest whole numbers that hold them."""
+    return values.astype(next(kind for kind in _KINDS.values() if values.max(initial=0) <= np.iinfo(kind).max))
+
+
+_KINDS = {1: "<u1", 2: "<u2", 4: "<u4", 8: "<i8"}
+
+
+def packed(automaton: CountAutomaton) -> bytes:
+    """The automaton as one byte string."""
+    words = pa.concat_arrays([automaton.words])
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    columns = [automaton.depth.astype(np.uint8), _shortest(automaton.label), _shortest(automaton.weight), _shortest(np.diff(ends))]
+    head = np.array([len(automaton.depth), len(words), *(c.itemsize for c in columns[1:])], "<i8")
+    return head.tobytes() + b"".join(c.tobytes() for c in columns) + bytes(memoryview(words.buffers()[2])[ends[0] : ends[-1]])
+
+
+def unpacked(data: bytes) -> CountAutomaton:
+    """An automaton from what :func:`packed` made of it."""
+    states, n_words, *widths = np.frombuffer(data, "<i8", 5).tolist()
+    at, columns = 40, []
+    for width, n in zip((1, *widths), (states, states, states, n_words), strict=True):
+        columns.append(np.frombuffer(data, _KINDS[width], n, at).astype(np.int64))
+        at += width * n
+    ends = np.concatenate(([0], np.cumsum(columns.pop()))).astype(np.int32)
+    return CountAutomaton(pa.Array.from_buffers(pa.binary(), n_words, [None, pa.py_buffer(ends), pa.py_buffer(data[at:])]), *columns)

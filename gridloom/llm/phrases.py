@@ -45,10 +45,12 @@ def _count(ranges: int):
                 cut = cut_words(texts, _WORD, _LOWER)
                 piece = np.cumsum(_BREAK[cut.data])[cut.starts]
                 joined = (piece[1:] == piece[:-1]) & (cut.owner[1:] == cut.owner[:-1])
-                rows = [{"lang": lang, "part": part, **packed(found)} for part, found in shard_automata(cut.codes, joined, cut.distinct, ranges)]
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                        {"lang": pa.string(), "part": pa.int32(), "words": pa.binary(), "states": pa.binary()}))
+                found = [(part, packed(automaton)) for part, automaton in shard_automata(cut.codes, joined, cut.distinct, ranges)]
+                if found:
+                    parts, automata = zip(*found, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(found), pa.string()), pa.array(parts, pa.int32()), pa.array(automata, pa.binary())],
+                        names=["lang", "part", "automaton"])
 
     return run
 
@@ -67,12 +69,12 @@ def _add_up(least: int):
         """Rows come sorted by language and range."""
         key, gathered, held = None, [], 0
         for batch in batches:
-            for lang, part, words, states in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for lang, part, automaton in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if (lang, part) != key:
                     if gathered:
                         yield result(key[0], gathered)
                     key, gathered, held = (lang, part), [], 0
-                gathered.append(unpacked(words, states))
+                gathered.append(unpacked(automaton))
                 held += len(gathered[-1].depth)
                 if held > max(GATHERED_STATES, 2 * len(gathered[0].depth)):
                     gathered = [union(gathered)]
@@ -94,7 +96,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, ranges: int | None
     """
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counted = texts.mapInArrow(_count(ranges), "lang string, part int, words binary, states binary")
+    counted = texts.mapInArrow(_count(ranges), "lang string, part int, automaton binary")
     return counted.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(
         _add_up(least), "lang string, phrase string, words long, n long")
 

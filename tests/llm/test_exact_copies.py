@@ -53,8 +53,6 @@ def test_an_empty_table_gives_no_rows(docs):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_documents_match_the_sql(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
-    con = duckdb_over(root)
-    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{root}/documents.parquet')")
     columns, got = spark_rows(document_copies(spark, root))
-    expected = duck_rows(con, document_copies_sql(), columns)
+    expected = duck_rows(duckdb_over(root), document_copies_sql(), columns)
     assert got == expected, diff(got, expected)
