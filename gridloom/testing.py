@@ -6,22 +6,18 @@ import datetime
 import decimal
 import json
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "national_rows", "crosswalk", "base_rows", "base_members", "spec_countries", "spec_end_uses",
-    "spec_plants", "spec_flows", "spec_transformations", "land_uses", "land_settings", "cluster_sheets",
-)
-
-
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per input table under ``root``."""
+    """A DuckDB connection with one view per table (a Parquet file or a folder of them) under ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for path in Path(root).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 
