@@ -4,10 +4,10 @@ A window with no partition clause sorts every row in a single task, and a
 window per group puts a hot group in a single task.  Instead rows are
 range-partitioned on the sort key (Spark samples the key to balance the
 ranges), sorted within each range, and given a per-range row id.  The ranges
-are written with ``checkpoint()`` so that the counting pass and the
-numbering pass see the same partitioning, even after a lost executor.  A
-small table of per-range counts -- at most one row per (range, numbering
-partition) -- gives every range its offset.
+are written once to the shared folder, so that the counting pass and the
+numbering pass see the same partitioning, even after a lost executor, and
+the input is never held in memory.  A small table of per-range counts -- at
+most one row per (range, numbering partition) -- gives every range its offset.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.session import shared_dir
+from gridloom.session import scratch_path
 
 
 def _sort_col(c: str | Column, nulls_first: bool) -> Column:
@@ -42,20 +42,10 @@ def number_rows(
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [_sort_col(c, True) for c in partition] + [_sort_col(c, nulls_first) for c in order]
-    shared_dir(spark)
-    # Cached so the range sampling pass and the checkpoint pass compute the input once.
-    owned = not df.is_cached
-    source = df.persist() if owned else df
-    try:
-        ranged = (
-            source.repartitionByRange(n, *sort)
-            .sortWithinPartitions(*sort)
-            .withColumns({"_range": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
-            .checkpoint(eager=True)
-        )
-    finally:
-        if owned:
-            source.unpersist()
+    path = scratch_path(spark, "ranges")
+    (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+     .withColumns({"_range": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}).write.parquet(path))
+    ranged = spark.read.parquet(path)
     part = list(partition)
     counts = ranged.groupBy(*part, "_range").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id"))

@@ -17,8 +17,9 @@ Design notes for large inputs:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.codes import country_of, parse_int, strip_space
@@ -35,6 +36,31 @@ def latest(df: DataFrame, key: Sequence[str], order: Sequence[str], payload: Seq
     return df.groupBy(_key_hash(key), *key).agg(best).select(*key, *[F.col("_best." + c).alias(c) for c in list(order) + list(payload)])
 
 
+#: Share of all rows above which a key counts as hot.
+HOT_SHARE = 0.001
+
+
+def with_latest(df: DataFrame, key: Sequence[str], order: Sequence[str], payload: Sequence[str], share: float = HOT_SHARE) -> DataFrame:
+    """Every row of ``df`` with the one that :func:`latest` keeps for its key, as the struct ``latest`` (order, then payload).
+
+    The rows are shuffled once, by key.  Keys that hold more than ``share``
+    of them are found beforehand (there can't be more than 1 / share); their
+    latest rows are sent to every task, and their rows are dealt out evenly.
+    """
+    nulls = [F.col(c).isNull() for c in key]  # a hash alone skips nulls
+    keyed = df.withColumn("_hash", F.xxhash64(*nulls, *key))
+    hot = keyed.freqItems(["_hash"], share).select(F.explode("_hash_freqItems").alias("_hash"))
+    best = F.struct(*order, *payload)
+    # Other keys with the hash of a hot one get their latest row here too.
+    settled = keyed.join(F.broadcast(hot), "_hash").groupBy("_hash", *key).agg(F.max(best).alias("_settled"), F.count(F.lit(1)).alias("_n"))
+    settled = settled.filter(F.col("_n") > 1).select(*[F.col(c).alias("_k_" + c) for c in ("_hash", *key)], "_settled")
+    same = [F.col(c).eqNullSafe(F.col("_k_" + c)) for c in ("_hash", *key)]
+    known = keyed.join(F.broadcast(settled), reduce(Column.__and__, same), "left").drop(*["_k_" + c for c in ("_hash", *key)])
+    dealt = known.withColumn("_part", F.when(F.col("_settled").isNotNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("long")))
+    group = Window.partitionBy("_hash", *key, "_part")
+    return dealt.withColumn("latest", F.coalesce("_settled", F.max(best).over(group))).drop("_hash", "_settled", "_part")
+
+
 def _key_hash(key: Sequence[str]) -> Column:
     """A 64-bit hash of the key, grouped on first.
 
@@ -70,9 +96,19 @@ def years_frame(spark: SparkSession, horizon: tuple[int, int] = HORIZON) -> Data
     return spark.range(start, end + 1).select(F.col("id").cast("int").alias("year"))
 
 
-def timeslices_frame(spark: SparkSession, slices: Sequence[str] = MODEL_TIMESLICES) -> DataFrame:
-    """One row per model timeslice label (a fixed, small table)."""
-    return spark.createDataFrame([(s,) for s in slices], "timeslice string")
+def model_timeslices(spark: SparkSession) -> tuple[str, ...]:
+    """Labels of the model's timeslices, in order.
+
+    Every job takes them from here.  A study with other ones lists them in the
+    session setting ``spark.gridloom.timeslices``, separated by commas.
+    """
+    given = spark.conf.get("spark.gridloom.timeslices", "")
+    return tuple(s.strip() for s in given.split(",") if s.strip()) or MODEL_TIMESLICES
+
+
+def timeslices_frame(spark: SparkSession, slices: Sequence[str] | None = None) -> DataFrame:
+    """One row per timeslice label (a fixed, small table), the model's unless given."""
+    return spark.createDataFrame([(s,) for s in slices or model_timeslices(spark)], "timeslice string")
 
 
 def typed_national(national: DataFrame) -> DataFrame:
@@ -134,49 +170,14 @@ def members(base_members: DataFrame, set_name: str | None = None) -> DataFrame:
     )
 
 
-def relabel(df: DataFrame, **constants) -> DataFrame:
-    """Overwrite dimensions with constants (region='GLOBAL', emission='CO2', ...)."""
-    return df.withColumns({k: F.lit(v) for k, v in constants.items()})
-
-
-def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a missing field (in ``columns``, or in any column)."""
-    return df.dropna(how="any", subset=list(columns) if columns else None)
-
-
-def replicate_modes(df: DataFrame, modes: Sequence[int] = (1, 2)) -> DataFrame:
-    """Discard the source mode and copy each row to every mode in ``modes``."""
-    return df.withColumn("mode_of_operation", F.explode(F.array(*[F.lit(int(m)) for m in modes])))
-
-
 def timeslice_labels(seasons: DataFrame, dayparts: DataFrame) -> DataFrame:
     """Timeslices as the product of season and daypart labels, season first (S1D1 ... S2D4).
 
-    Both inputs are (label, ord); the result is (timeslice, ord) in season-major order.
+    Both inputs have label and ord.  The result has timeslice, an ``ord`` that
+    puts them in season-major order, and the other columns of both inputs.
     """
-    s = seasons.select(F.col("label").alias("s"), F.col("ord").alias("so"))
-    d = dayparts.select(F.col("label").alias("d"), F.col("ord").alias("do"))
-    n = d.agg(F.count(F.lit(1)).alias("n"))
-    return s.crossJoin(F.broadcast(d)).crossJoin(F.broadcast(n)).select(
-        F.concat("s", "d").alias("timeslice"), (F.col("so") * F.col("n") + F.col("do")).alias("ord"))
-
-
-def merge_set(base: DataFrame, new: DataFrame, replace: bool = False) -> DataFrame:
-    """Members of a set after adding new ones.
-
-    ``base`` and ``new`` are (member, ord).  Base members keep their order and
-    new members follow in theirs, each member once at its first position; with
-    ``replace`` the new members are the whole set.  Returns (member, ord,
-    origin) where ord orders the merged set.
-    """
-    tagged_new = new.select("member", F.lit(1).alias("_src"), F.col("ord").alias("_ord"))
-    if replace:
-        merged = tagged_new
-    else:
-        merged = base.select("member", F.lit(0).alias("_src"), F.col("ord").alias("_ord")).unionByName(tagged_new)
-    first = merged.groupBy("member").agg(F.min(F.struct("_src", "_ord")).alias("_f"))
-    return first.select(
-        "member",
-        F.struct(F.col("_f._src"), F.col("_f._ord")).alias("ord"),
-        F.when(F.col("_f._src") == 0, F.lit("base")).otherwise(F.lit("new")).alias("origin"),
-    )
+    s = seasons.withColumnsRenamed({"label": "_season", "ord": "_season_ord"})
+    d = dayparts.withColumnsRenamed({"label": "_part", "ord": "_part_ord"})
+    return s.crossJoin(F.broadcast(d)).withColumns({
+        "timeslice": F.concat("_season", "_part"), "ord": F.struct("_season_ord", "_part_ord", "_season", "_part"),
+    }).drop("_season", "_part", "_season_ord", "_part_ord")

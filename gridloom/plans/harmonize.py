@@ -22,7 +22,7 @@ shape for two countries or for thousands of nodes.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,7 @@ from gridloom.operators.relational import (
     clip_years,
     flatten_crosswalk,
     latest,
+    model_timeslices,
     timeslices_frame,
     typed_base,
     typed_national,
@@ -44,7 +45,6 @@ from gridloom.settings import (
     GLOBAL_REGION,
     HARMONISED_EMISSION,
     HORIZON,
-    MODEL_TIMESLICES,
     TECHNOLOGY_KINDS,
 )
 from gridloom.sources.tables import Inputs, store
@@ -67,7 +67,6 @@ class Rule:
     emission: str | None = None  # constant emission of the output rows
     name_col: str = "technology"
     kinds: tuple[str, ...] = TECHNOLOGY_KINDS
-    required: tuple[str, ...] = field(default_factory=tuple)  # extra columns that must be non-null
 
     @property
     def out_key(self) -> list[str]:
@@ -86,7 +85,7 @@ class Rule:
 RULES: dict[str, Rule] = {
     "CapacityFactor": Rule(
         "CapacityFactor", "mean", version_key=("timeslice",), drop_null_values=True,
-        spread="timeslices", kinds=("PowerPlants",), required=("timeslice",),
+        spread="timeslices", kinds=("PowerPlants",),
     ),
     "CapacityToActivityUnit": Rule("CapacityToActivityUnit", "mean", has_year=False),
     "CapitalCost": Rule("CapitalCost", "sum"),
@@ -129,8 +128,6 @@ def current_deliveries(national_rows: DataFrame, rules: Sequence[Rule], horizon:
     rows = rows.filter(F.col("name").isNotNull() & (~dated | F.col("year").isNotNull()))
     if horizon is not None:
         rows = rows.filter(~dated | F.col("year").between(*horizon))
-    for c in VERSION_COLUMNS:
-        rows = rows.filter(~_of(rules, lambda r: c in r.required) | F.col(c).isNotNull())
     cur = latest(rows, ["param", "country", "name", *VERSION_COLUMNS, "year"], ["submitted_at", "line_no"], ["value"])
     return cur.filter(~_of(rules, lambda r: r.drop_null_values) | F.col("value").isNotNull())
 
@@ -189,7 +186,7 @@ def shared_values(
         return F.struct(F.lit(timeslice).cast("string").alias("timeslice"), F.lit(mode).cast("int").alias("mode_of_operation"))
 
     places = (
-        F.when(_of(rules, lambda r: r.spread == "timeslices"), F.array(*[place(timeslice=s) for s in MODEL_TIMESLICES]))
+        F.when(_of(rules, lambda r: r.spread == "timeslices"), F.array(*[place(timeslice=s) for s in model_timeslices(national_rows.sparkSession)]))
         .when(_of(rules, lambda r: r.spread == "modes"), F.array(place(mode=1), place(mode=2)))
         .otherwise(F.array(place()))
     )
@@ -281,12 +278,14 @@ def activity_upper_limit(spark: SparkSession, root: str, folder: str | None = No
     return harmonize_table(spark, root, "TotalTechnologyAnnualActivityUpperLimit", folder)
 
 
-def demand_profile_from(crosswalk: DataFrame, horizon: tuple[int, int] = HORIZON, slices=MODEL_TIMESLICES) -> DataFrame:
+def demand_profile_from(crosswalk: DataFrame, horizon: tuple[int, int] = HORIZON, slices: Sequence[str] | None = None) -> DataFrame:
     """Flat demand profile of every demand fuel of every node.
 
-    Each fuel gets 1/len(slices) in every timeslice of every model year.
+    Each fuel gets 1/len(slices) in every timeslice of every model year; the
+    slices are the model's unless given.
     """
     spark = crosswalk.sparkSession
+    slices = slices or model_timeslices(spark)
     fuels = (
         crosswalk.filter(F.col("kind") == DEMAND_KIND)
         .select(demand_fuel_code("code", "node").alias("fuel"))

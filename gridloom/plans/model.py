@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from gridloom.functions.codes import country_of
 from gridloom.operators.edges import drop_zero, per_year
 from gridloom.operators.ordering import number_rows
-from gridloom.operators.relational import current_base, latest, typed_base
+from gridloom.operators.relational import current_base, latest, model_timeslices, typed_base
 from gridloom.plans import harmonize as H
 from gridloom.plans import land as LAND
 from gridloom.plans import network as N
 from gridloom.plans.base import merged_sets, ordered_members, power_unit_constants_from, write_model
 from gridloom.schema import LONG_INDEX, PARAMETER_INDEX
 from gridloom.session import scratch_path
-from gridloom.settings import CONFIGURED_EMISSIONS, GLOBAL_REGION, HORIZON, MODEL_TIMESLICES
+from gridloom.settings import CONFIGURED_EMISSIONS, GLOBAL_REGION, HORIZON
 from gridloom.sources.tables import Inputs, store
 
 PARAM_COLUMNS = ["table_name", *LONG_INDEX, "value"]
@@ -178,7 +178,7 @@ def generated_edges(inputs: Inputs, base_members: DataFrame | None, horizon=HORI
         N.fuel_supply(nodes, end_uses, base_members),
         N.fuel_demand(nodes, end_uses, base_members),
         N.renewable_plants(inputs.spec_countries, plants, base_members),
-        N.thermal_plants(inputs.spec_countries, plants, base_members),
+        N.thermal_plants(inputs.spec_countries, end_uses, plants, base_members),
         N.boundary_flows(inputs.spec_flows),
     ]
     cols = ["direction", "technology", "fuel", "mode_of_operation", "value"]
@@ -212,16 +212,19 @@ def build_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFr
     years = [(str(y),) for y in range(horizon[0], horizon[1] + 1)]
     dims = (
         [("YEAR", m) for (m,) in years]
-        + [("TIMESLICE", s) for s in MODEL_TIMESLICES]
+        + [("TIMESLICE", s) for s in model_timeslices(spark)]
         + [("REGION", GLOBAL_REGION)]
         + [("EMISSION", e) for e in CONFIGURED_EMISSIONS]
-        + [("MODE_OF_OPERATION", "1"), ("MODE_OF_OPERATION", "2")]
     )
     dim_sets = spark.createDataFrame([(s, m, float(i)) for i, (s, m) in enumerate(dims)], "set_name string, member string, stage double")
-    techs = used_members(year_free, "TECHNOLOGY", "technology")
-    fuels = used_members(year_free, "COMMODITY", "fuel")
-    all_sets = dim_sets.unionByName(techs.select("set_name", "member", F.col("stage").cast("double")))
-    all_sets = all_sets.unionByName(fuels.select("set_name", "member", F.col("stage").cast("double")))
+    # Modes 1 and 2 always, as harmonised costs and emissions use them, then those that the ratios have.
+    modes = year_free.select(F.col("mode_of_operation").alias("mode")).union(spark.createDataFrame([(1,), (2,)], "mode int")).filter(
+        F.col("mode").isNotNull()).distinct()
+    all_sets = reduce(DataFrame.unionByName, [
+        dim_sets,
+        modes.select(F.lit("MODE_OF_OPERATION").alias("set_name"), F.col("mode").cast("string").alias("member"), F.col("mode").cast("double").alias("stage")),
+        *[used_members(year_free, name, column).withColumn("stage", F.col("stage").cast("double"))
+          for name, column in (("TECHNOLOGY", "technology"), ("COMMODITY", "fuel"))]])
     sets = number_rows(all_sets, ["set_name"], ["stage", "member"], start=1).select(*SET_COLUMNS)
     return params, publish_sets(sets)
 

@@ -17,6 +17,7 @@ from gridloom.operators.relational import (
     flatten_crosswalk,
     latest,
     typed_national,
+    with_latest,
 )
 from gridloom.settings import (
     DEMAND_KIND,
@@ -61,16 +62,14 @@ def ingest_national_rows(spark: SparkSession, root: str, folder: str | None = No
 def write_ingested(validated: DataFrame, folder: str) -> DataFrame:
     """Write valid lines to ``folder/accepted=true`` and failing ones to ``folder/accepted=false``.
 
-    One pass writes both.  Lines are ranged on country and parameter, so that
-    later jobs skip the files they don't need, and on a hash of the line, so
-    that a country with a large share of all lines is spread over many tasks.
+    One pass writes both.  Lines of one country and parameter lie together, so
+    that later jobs skip the files they don't need; adaptive execution splits
+    those of a country with a large share of all lines over many tasks.
     Returns both tables' lines with their ``accepted`` mark.
     """
     spark = validated.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     marked = validated.withColumn("accepted", F.col("problem").isNull())
-    (marked.repartitionByRange(n, "accepted", "country", "param", F.xxhash64(*NATIONAL_COLUMNS))
-     .write.mode("errorifexists").partitionBy("accepted").parquet(folder))
+    (marked.hint("rebalance", *map(F.col, ("accepted", "country", "param"))).write.mode("errorifexists").partitionBy("accepted").parquet(folder))
     return spark.read.schema(marked.schema).parquet(folder)
 
 
@@ -92,31 +91,12 @@ def current_national_rows_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def superseded_national_rows_from(national_rows: DataFrame) -> DataFrame:
-    """Delivered lines that lose to a later version of the same key.
-
-    Winners come from one aggregate; all lines are joined back to them on the
-    null-safe key.  A key with very many versions is a skewed join key, which
-    adaptive execution splits, because the winner side has one row per key.
-    """
-    typed = typed_national(national_rows)
-    winners = latest(typed, NATIONAL_KEY, VERSION_ORDER, VERSION_PAYLOAD).select(
-        *[F.col(c).alias("w_" + c) for c in NATIONAL_KEY],
-        F.col("submitted_at").alias("winner_submitted_at"),
-        F.col("line_no").alias("winner_line_no"),
-        F.col("value").alias("winner_value"),
-        F.col("region").alias("winner_region"),
-    )
-    cond = [typed[c].eqNullSafe(winners["w_" + c]) for c in NATIONAL_KEY]
-    joined = typed.join(winners, cond, "inner")
-    is_winner_copy = (
-        F.col("submitted_at").eqNullSafe(F.col("winner_submitted_at"))
-        & F.col("line_no").eqNullSafe(F.col("winner_line_no"))
-        & F.col("value").eqNullSafe(F.col("winner_value"))
-        & F.col("region").eqNullSafe(F.col("winner_region"))
-    )
-    return joined.filter(~is_winner_copy).select(
-        *NATIONAL_KEY, "submitted_at", "line_no", "value", "winner_submitted_at", "winner_value",
-    )
+    """Delivered lines that lose to a later version of the same key; copies of the latest line don't."""
+    version = [*VERSION_ORDER, *VERSION_PAYLOAD]
+    lines = with_latest(typed_national(national_rows).select(*NATIONAL_KEY, *version), NATIONAL_KEY, VERSION_ORDER, VERSION_PAYLOAD)
+    return lines.filter(F.struct(*version) != F.col("latest")).select(
+        *NATIONAL_KEY, "submitted_at", "line_no", "value",
+        F.col("latest.submitted_at").alias("winner_submitted_at"), F.col("latest.value").alias("winner_value"))
 
 
 def superseded_national_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -152,8 +152,11 @@ def renewable_plants(spec_countries: DataFrame, plants: DataFrame, base_members:
     ])
 
 
-def thermal_plants(spec_countries: DataFrame, plants: DataFrame, base_members: DataFrame | None) -> DataFrame:
-    """Thermal plants take {f}INT (mode 1) or {f}{c} (mode 2) and give ELC{n}01; plus missing mining chains."""
+def thermal_plants(spec_countries: DataFrame, end_uses: DataFrame, plants: DataFrame, base_members: DataFrame | None) -> DataFrame:
+    """Thermal plants take {f}INT (mode 1) or {f}{c} (mode 2) and give ELC{n}01; plus missing mining chains.
+
+    A chain is missing if neither the base nor :func:`fuel_origin` has it.
+    """
     rows = created_plants(spec_countries, plants, base_members).filter(
         F.col("type").isNull() | (F.col("type") != "RNW"))
     t, f, n, c = F.col("technology"), F.col("fuel"), F.col("node"), F.col("country")
@@ -163,15 +166,17 @@ def thermal_plants(spec_countries: DataFrame, plants: DataFrame, base_members: D
         edge("OAR", t, F.concat(F.lit(ELC), n, F.lit("01")), 1),
         edge("OAR", t, F.concat(F.lit(ELC), n, F.lit("01")), 2),
     ])
-    base_tech = _base_set(base_members, "TECHNOLOGY", "technology")
+    present = fuel_origin(resolve_nodes_from(spec_countries), end_uses, base_members).select("technology")
+    if base_members is not None:
+        present = present.union(_base_set(base_members, "TECHNOLOGY", "technology"))
     mines = rows.select("fuel", "country").distinct().withColumn("technology", F.concat(F.lit("MIN"), "fuel", "country"))
-    mines = _new_only(mines, base_tech, "technology")
+    mines = _new_only(mines, present, "technology")
     mine_edges = emit(mines, [
         edge("OAR", t, f, 1),
         edge("OAR", t, F.concat(f, c), 2),
     ])
     pools = rows.select("fuel").distinct().withColumn("technology", F.concat(F.lit("MIN"), "fuel", F.lit("INT")))
-    pools = _new_only(pools, base_tech, "technology")
+    pools = _new_only(pools, present, "technology")
     pool_edges = emit(pools, [
         edge("IAR", t, f, 1),
         edge("OAR", t, F.concat(f, F.lit("INT")), 1),
@@ -266,7 +271,7 @@ def renewable_plant_edges(spark, root):
 def thermal_plant_edges(spark, root):
     """Thermal plants on every land-region node with missing mining chains, per year."""
     inp = Inputs(spark, root)
-    return per_year(thermal_plants(inp.spec_countries, inp.spec_plants, inp.base_members))
+    return per_year(thermal_plants(inp.spec_countries, inp.spec_end_uses, inp.spec_plants, inp.base_members))
 
 
 def boundary_flow_edges(spark, root):

@@ -1,4 +1,4 @@
--- Thermal plants on every land-region node, with the fuel's mining chain where the base lacks it.
+-- Thermal plants on every land-region node, with the fuel's mining chain where neither the base nor an end use has it.
 WITH land_nodes AS (
     SELECT DISTINCT country, node FROM (SELECT country, unnest(nodes) AS node FROM spec_countries WHERE land_region AND nodes IS NOT NULL)
     WHERE node IS NOT NULL
@@ -6,6 +6,21 @@ WITH land_nodes AS (
     SELECT country, country || 'XX' AS node FROM spec_countries WHERE land_region AND nodes IS NULL
 ),
 base_tech AS (SELECT DISTINCT regexp_replace(value, '^\s+|\s+$', '', 'g') AS m FROM base_members WHERE set_name = 'TECHNOLOGY'),
+-- Chains of new end-use fuels, claimed by the first country that has a node.
+base_fuel AS (SELECT DISTINCT regexp_replace(value, '^\s+|\s+$', '', 'g') AS m FROM base_members WHERE set_name = 'FUEL'),
+claimed AS (
+    SELECT DISTINCT fuel FROM spec_end_uses u
+    WHERE fuel <> 'ELC' AND NOT EXISTS (SELECT 1 FROM base_fuel b WHERE b.m = u.fuel)
+),
+claimer AS (
+    SELECT country FROM spec_countries WHERE nodes IS NULL OR len(list_filter(nodes, n -> n IS NOT NULL)) > 0
+    ORDER BY ord, country LIMIT 1
+),
+present AS (
+    SELECT m FROM base_tech
+    UNION SELECT 'MIN' || fuel || country FROM claimed, claimer
+    UNION SELECT 'MIN' || fuel || 'INT' FROM claimed, claimer
+),
 first_plant AS (
     SELECT substr(plant, 4, 3) AS fuel, plant, type, ratio FROM spec_plants
     QUALIFY row_number() OVER (PARTITION BY substr(plant, 4, 3) ORDER BY ord) = 1
@@ -18,11 +33,11 @@ created AS (
 t AS (SELECT * FROM created WHERE type IS NULL OR type <> 'RNW'),
 mines AS (
     SELECT DISTINCT fuel, country, 'MIN' || fuel || country AS technology FROM t
-    WHERE NOT EXISTS (SELECT 1 FROM base_tech b WHERE b.m = 'MIN' || t.fuel || t.country)
+    WHERE NOT EXISTS (SELECT 1 FROM present b WHERE b.m = 'MIN' || t.fuel || t.country)
 ),
 pools AS (
     SELECT DISTINCT fuel, 'MIN' || fuel || 'INT' AS technology FROM t
-    WHERE NOT EXISTS (SELECT 1 FROM base_tech b WHERE b.m = 'MIN' || t.fuel || 'INT')
+    WHERE NOT EXISTS (SELECT 1 FROM present b WHERE b.m = 'MIN' || t.fuel || 'INT')
 ),
 e AS (
     SELECT 'IAR' AS direction, technology, fuel || 'INT' AS fuel, 1 AS mode_of_operation, ratio AS value FROM t

@@ -46,6 +46,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("technology", S), ("in_fuel", S), ("iar", F64), ("out_fuel", S), ("oar", F64),
         ("name", S), ("mode", I64), ("ord", I64),
     ),
+    # National model folders as delivered: one row per version of a file.
+    "model_files": _schema(("path", S), ("delivered_at", T.TimestampType()), ("content", S)),
+    # Seasons and dayparts of the study.
+    "study_slices": _schema(
+        ("label", S), ("kind", S), ("ord", I64), ("months", T.ArrayType(I64)), ("start_hour", I64), ("end_hour", I64)),
     "land_uses": _schema(("code", S), ("name", S), ("evt_share", F64), ("groundwater_share", F64)),
     "land_settings": _schema(("kind", S), ("key", S), ("value", F64)),
     "cluster_sheets": _schema(

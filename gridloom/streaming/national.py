@@ -22,7 +22,7 @@ from gridloom.plans.national import VERSION_ORDER, VERSION_PAYLOAD
 from gridloom.session import scratch_path
 from gridloom.settings import GLOBAL_REGION, HORIZON
 from gridloom.sources.tables import SCHEMAS, Inputs, table_path
-from gridloom.streaming.state import PartitionedVersions, VersionedTable
+from gridloom.streaming.state import PartitionedVersions
 
 CURRENT_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()), T.StructField("param", T.StringType()),
@@ -34,9 +34,11 @@ CURRENT_SCHEMA = T.StructType([
 ])
 
 
-def national_stream(spark: SparkSession, source: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Deliveries of the table at ``source``: one file, or a folder in which files matching ``pattern`` land."""
-    reader = spark.readStream.schema(SCHEMAS["national_rows"]).option("pathGlobFilter", pattern)
+def table_stream(
+    spark: SparkSession, table: str, source: str, pattern: str = "*.parquet", files_per_batch: int | None = None,
+) -> DataFrame:
+    """The input table ``table`` as it arrives at ``source``: one file, or a folder in which files matching ``pattern`` land."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = spark._jvm.org.apache.hadoop.fs.Path(source)
@@ -51,7 +53,12 @@ def national_stream(spark: SparkSession, source: str, pattern: str = "*.parquet"
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(stream_writer, checkpoint: str, trigger: dict | None = None) -> None:
+def national_stream(spark: SparkSession, source: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """National parameter lines as they arrive."""
+    return table_stream(spark, "national_rows", source, pattern, files_per_batch)
+
+
+def run_stream(stream_writer, checkpoint: str, trigger: dict | None = None) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -79,16 +86,11 @@ def run_current_national_rows(
     table = PartitionedVersions(spark, f"{state_root}/table", CURRENT_SCHEMA, ["country", "param"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            # One row per (country, param) present in the batch: small, and needed to pick partitions.
-            touched = [tuple(r) for r in batch.select("country", "param").distinct().collect()]
-            previous = table.read(before=batch_id, only=touched)
-            table.write(merge_current(previous, batch), batch_id)
-        finally:
-            batch.unpersist()
-
-    _run(national_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(merge), f"{state_root}/checkpoint",
+        # One row per (country, param) present in the batch: small, and needed to pick partitions.
+        touched = [tuple(r) for r in batch.select("country", "param").distinct().collect()]
+        table.write(merge_current(table.read(before=batch_id, only=touched), batch), batch_id)
+
+    run_stream(national_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(merge), f"{state_root}/checkpoint",
          trigger)
     return table.read()
 
@@ -112,11 +114,11 @@ def run_national_deliveries_per_day(
 ) -> DataFrame:
     """Lines per country and UTC day of their stamp, over one-day windows.
 
-    Every micro-batch adds its window counts to a versioned table.  A day
+    Every micro-batch adds its window counts to those of its countries.  A day
     never closes, so a line counts in its own day however late it comes; a
     batch that is run again starts from the version before it.
     """
-    table = VersionedTable(spark, f"{state_root}/table", DAY_SCHEMA)
+    table = PartitionedVersions(spark, f"{state_root}/table", DAY_SCHEMA, ["country"])
     columns = [f.name for f in DAY_SCHEMA.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -124,10 +126,11 @@ def run_national_deliveries_per_day(
         day = F.date_from_unix_date((F.unix_micros(F.col("w.start")) / 86_400_000_000).cast("int"))
         counts = batch.groupBy("country", "param", F.window("submitted_at", "1 day").alias("w")).agg(
             F.count(F.lit(1)).alias("lines")).withColumn("day", day)
-        both = table.read(before=batch_id).select(*columns).unionByName(counts.select(*columns))
+        touched = [tuple(r) for r in batch.select("country").distinct().collect()]
+        both = table.read(before=batch_id, only=touched).select(*columns).unionByName(counts.select(*columns))
         table.write(both.groupBy("country", "day", "param").agg(F.sum("lines").alias("lines")).select(*columns), batch_id)
 
-    _run(national_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(merge), f"{state_root}/checkpoint", trigger)
+    run_stream(national_stream(spark, source, pattern, files_per_batch).writeStream.foreachBatch(merge), f"{state_root}/checkpoint", trigger)
     return table.read().groupBy("country", "day").agg(
         F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_params"))
 
@@ -145,6 +148,7 @@ NAT_COST_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()), T.StructField("value", T.DoubleType()),
 ])
 SHARED_COST_SCHEMA = T.StructType([
+    T.StructField("country", T.StringType()),
     T.StructField("region", T.StringType()), T.StructField("technology", T.StringType()),
     T.StructField("year", T.IntegerType()), T.StructField("value", T.DoubleType()),
 ])
@@ -158,46 +162,32 @@ def run_incremental_capital_cost(
     """Harmonised CapitalCost kept current as deliveries arrive.
 
     Per micro-batch: merge the batch into the current national cost rows,
-    find the shared (technology, year) keys its names feed, recompute only
-    those keys from the current national rows, and replace them in the
-    harmonised updates table.  The result is the base table with the
+    recompute the shared technologies of its countries, which no other country
+    feeds, and replace those countries' rows in the harmonised updates table.  The result is the base table with the
     updates upserted, within the horizon.
     """
     rule = RULES["CapitalCost"]
     dictionary = crosswalk_dictionary(crosswalk)
     national = PartitionedVersions(spark, f"{state_root}/national", NAT_COST_SCHEMA, ["country"])
-    shared = VersionedTable(spark, f"{state_root}/shared", SHARED_COST_SCHEMA)
+    shared = PartitionedVersions(spark, f"{state_root}/shared", SHARED_COST_SCHEMA, ["country"])
     cols = [f.name for f in NAT_COST_SCHEMA.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = current_national(batch, rule, horizon).select(*cols).persist()
-        try:
-            # A shared technology is fed only by its own country's names, so the
-            # countries in the batch bound both the rows to re-read and the keys to recompute.
-            touched = [tuple(r) for r in fresh.select("country").distinct().collect()]
-            merged = latest(
-                national.read(before=batch_id, only=touched).unionByName(fresh),
-                ["country", "technology", "year"], ["submitted_at", "line_no"], ["value"],
-            ).select(*cols).persist()
-            keys = map_to_shared(fresh.select("country", "technology", "year").distinct(), crosswalk, rule, dictionary).select(
-                "shared", "year").distinct()
-            recomputed = (
-                map_to_shared(merged, crosswalk, rule, dictionary)
-                .join(keys, ["shared", "year"])
-                .groupBy("shared", "year").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
-                .select(F.lit(GLOBAL_REGION).alias("region"), F.col("shared").alias("technology"), "year", "value")
-            )
-            prev = shared.read(before=batch_id)
-            keep = prev.join(recomputed.select("technology", "year"), ["technology", "year"], "left_anti")
-            national.write(merged, batch_id)
-            shared.write(keep.unionByName(recomputed), batch_id)
-            merged.unpersist()
-        finally:
-            fresh.unpersist()
+        fresh = current_national(batch, rule, horizon).select(*cols)
+        touched = [tuple(r) for r in fresh.select("country").distinct().collect()]
+        merged = latest(
+            national.read(before=batch_id, only=touched).unionByName(fresh),
+            ["country", "technology", "year"], ["submitted_at", "line_no"], ["value"])
+        national.write(merged, batch_id)
+        written = national.read(before=batch_id + 1, only=touched)
+        shared.write(
+            map_to_shared(written, crosswalk, rule, dictionary)
+            .groupBy("country", "shared", "year").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
+            .select("country", F.lit(GLOBAL_REGION).alias("region"), F.col("shared").alias("technology"), "year", "value"), batch_id)
 
     stream = national_stream(spark, source, pattern, files_per_batch).filter(F.col("param") == rule.table)
-    _run(stream.writeStream.foreachBatch(merge), f"{state_root}/checkpoint", trigger)
-    return upsert(base_table(base_rows, rule, horizon), shared.read(), rule.out_key)
+    run_stream(stream.writeStream.foreachBatch(merge), f"{state_root}/checkpoint", trigger)
+    return upsert(base_table(base_rows, rule, horizon), shared.read().drop("country"), rule.out_key)
 
 
 def incremental_capital_cost(spark: SparkSession, root: str) -> DataFrame:

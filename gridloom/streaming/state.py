@@ -1,68 +1,30 @@
-"""Versioned tables that streaming jobs merge micro-batches into.
-
-Version ``n`` of a table is written by micro-batch ``n`` from version
-``n - 1`` and the batch's rows.  A micro-batch that is replayed after a
-failure therefore rewrites the same version from the same inputs, so
-nothing is lost or applied twice, and the stream's checkpoint decides which
-batch runs next.  Readers take the newest complete version (one with a
-``_SUCCESS`` marker).
+"""A versioned table that streaming jobs merge micro-batches into.
+
+Micro-batch ``n`` writes version ``n`` from older versions and its own rows.
+A batch that runs again after a failure starts from the same older versions,
+so nothing is lost or applied twice, and the stream's checkpoint decides
+which batch runs next.  Only complete versions (with a ``_SUCCESS`` marker)
+are read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return p.getFileSystem(conf), jvm
-
-    def versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Newest complete version (older than ``before`` if given); empty if none."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path(vs[-1]))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(version))
-
-
 class PartitionedVersions:
     """A table partitioned by some columns, where each micro-batch rewrites only the partitions it touches.
 
-    Batch ``n`` writes the new content of its touched partitions under
-    ``root/v=n/<col>=<value>/...``.  The current table is, for every partition,
-    the newest version that wrote it.  Partitions are found by listing
-    folders (one entry per partition, not per row), so a batch that touches
-    one country's deliveries reads and writes that country's rows only.
-    Replaying batch ``n`` reads versions older than ``n`` and rewrites
-    ``v=n``, so the result does not change.
+    The current table is, for every partition, the newest version that wrote
+    it.  Folders are listed once a run (one entry per partition, not per row);
+    after that a batch looks at its own partitions only, so its work doesn't
+    grow with the batches before it.  When batch ``n`` is written, the stream
+    has passed all before it: the versions of its partitions that neither it
+    nor a repeat of it reads are removed, as far as this run made them.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_cols: list[str]):
@@ -70,46 +32,46 @@ class PartitionedVersions:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_cols = partition_cols
+        self._made: set[str] = set()
+        self._versions: dict[tuple[str, ...], dict[int, str]] | None = None
+
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
     def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf), jvm
+        return self._path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def partitions(self, before: int | None = None) -> dict[tuple[str, ...], str]:
-        """Newest folder of every partition written by a complete version older than ``before``."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
+    def _found(self, folder: str) -> dict[tuple[str, ...], str]:
+        """Partition folders of one complete version."""
+        fs = self._fs()
+        if not fs.exists(self._path(f"{folder}/_SUCCESS")):
             return {}
-        found: dict[tuple[str, ...], tuple[int, str]] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.startswith("v="):
-                continue
-            version = int(name[2:])
-            if before is not None and version >= before:
-                continue
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                continue
-            paths = [status.getPath()]
-            for _ in self.partition_cols:
-                paths = [c.getPath() for p in paths for c in fs.listStatus(p) if c.isDirectory() and "=" in c.getPath().getName()]
-            for p in paths:
-                parts, q = [], p
-                for _ in self.partition_cols:
-                    parts.append(q.getName())
-                    q = q.getParent()
-                key = tuple(reversed(parts))
-                if key not in found or found[key][0] < version:
-                    found[key] = (version, p.toString())
-        return {k: v[1] for k, v in found.items()}
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        # Rows carry their partition values as data columns too, so leaf folders read directly.
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        level = {(): folder}
+        for _ in self.partition_cols:
+            level = {(*key, s.getPath().getName()): s.getPath().toString()
+                     for key, path in level.items() for s in fs.listStatus(self._path(path)) if s.isDirectory()}
+        return level
+
+    def _all(self) -> dict[tuple[str, ...], dict[int, str]]:
+        if self._versions is None:
+            self._versions = {}
+            root = self._path(self.root)
+            for status in self._fs().listStatus(root) if self._fs().exists(root) else []:
+                name = status.getPath().getName()
+                if name.startswith("v="):
+                    self._note(int(name[2:].split("-")[0]), status.getPath().toString())
+        return self._versions
+
+    def _note(self, version: int, folder: str) -> list[tuple[str, ...]]:
+        found = self._found(folder)
+        for key, path in found.items():
+            self._versions.setdefault(key, {})[version] = path
+        return list(found)
+
+    def partitions(self, before: int | None = None) -> dict[tuple[str, ...], str]:
+        """Newest folder of every partition written by a version older than ``before``."""
+        newest = {key: max((v for v in versions if before is None or v < before), default=None) for key, versions in self._all().items()}
+        return {key: self._all()[key][v] for key, v in newest.items() if v is not None}
 
     def read(self, before: int | None = None, only: list[tuple] | None = None) -> DataFrame:
         """Current rows (as of versions older than ``before``), optionally of some partitions only."""
@@ -117,26 +79,30 @@ class PartitionedVersions:
         if only is not None:
             wanted = {tuple(f"{c}={_escape(v)}" for c, v in zip(self._folder_cols, key)) for key in only}
             parts = {k: v for k, v in parts.items() if k in wanted}
-        return self._read_paths(sorted(parts.values()))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        # Rows carry their partition values as data columns too, so leaf folders read directly.
+        return self.spark.read.schema(self.schema).parquet(*sorted(parts.values()))
 
     @property
     def _folder_cols(self) -> list[str]:
         return ["_part_" + c for c in self.partition_cols]
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as the new content of every partition it has rows for."""
+        before = self._all()
         cols = [f.name for f in self.schema.fields]
         out = df.select(*cols).withColumns({"_part_" + c: F.col(c) for c in self.partition_cols})
-        # Range-partition on (partition, row hash): a small partition lands in one
-        # file, a large one is split over several tasks instead of one.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # Range partitioning samples its input first; the cache keeps that pass
-        # from recomputing the merge.
-        out = out.persist()
-        try:
-            ranged = out.repartitionByRange(n, *self._folder_cols, F.xxhash64(*cols))
-            ranged.write.mode("overwrite").partitionBy(*self._folder_cols).parquet(f"{self.root}/v={version:012d}")
-        finally:
-            out.unpersist()
+        # Adaptive execution joins small partitions in one task and splits a large one over several.
+        folder = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+        out.hint("rebalance", *map(F.col, self._folder_cols)).write.partitionBy(*self._folder_cols).parquet(folder)
+        self._made.add(folder.rsplit("/", 1)[1])
+        for key in self._note(version, folder):
+            passed = sorted(v for v in before[key] if v < version)[:-1]
+            for v in passed:
+                path = before[key].pop(v)
+                if not self._made.isdisjoint(path.split("/")):
+                    self._fs().delete(self._path(path), True)
 
 
 def _escape(value) -> str:
