@@ -1,15 +1,14 @@
 """Iterative graph jobs over the technology-commodity network.
 
-Both jobs iterate joins and aggregates until nothing changes.  The number of
-rounds is bounded by the depth (or diameter) of the network, not by its
-size; every round works on whole DataFrames, and the state is written with
+The jobs iterate joins and aggregates until nothing changes.  The number of
+rounds is bounded by the depth of the network, not by its size; every round works on whole DataFrames, and the state is written with
 ``checkpoint()`` to the shared checkpoint folder so that lineage stays short
 and a lost executor only recomputes the last round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.session import shared_dir
@@ -38,6 +37,7 @@ def reachability(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     Returns (fuel, depth) for reachable fuels.
     """
     key = ["technology", "mode"]
+    inputs, outputs = _cut(inputs), _cut(outputs)
     n_in = inputs.groupBy(*key).agg(F.count(F.lit(1)).alias("n_in"))
     producers = _join_null_safe(outputs.select(*key).distinct(), n_in, key, "left")
     producers = _cut(producers.fillna(0, ["n_in"]))
@@ -60,35 +60,114 @@ def reachability(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     return depth
 
 
+def closure(start: DataFrame, links: DataFrame, node: str = "fuel") -> DataFrame:
+    """``start`` with every node that can be reached from it over ``links`` (node, next).
+
+    The other columns of ``start`` stay with what is reached from their row, so
+    many searches run together.  Each round looks only at what the last one found.
+    """
+    links = _cut(links)
+    known = found = _cut(start.distinct())
+    while not found.isEmpty():
+        step = found.join(links, node).drop(node).withColumnRenamed("next", node).select(*start.columns).distinct()
+        found = _cut(step.join(known, start.columns, "left_anti"))
+        known = _cut(known.union(found))
+    return known
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected bipartite graph.
 
     ``links`` holds (technology, fuel) pairs; a technology and a fuel with the
-    same text are different nodes.  Every node starts with its own
-    (name, kind) label and repeatedly takes the smallest label of its
-    neighbours; at the fixed point each component carries the label of its
-    smallest node.  Returns node_kind, name, component (the smallest name)
-    and size.
+    same text are different nodes.  Two steps alternate until nothing changes:
+    every node links its larger neighbours to its smallest one, then its
+    smaller ones.  Distances shrink by half, so the rounds grow with the
+    logarithm of the network's diameter; in the end each node is linked to the
+    smallest of its component.  Returns node_kind, name, component (the
+    smallest name) and size.
     """
-    links = _cut(links.select("technology", "fuel").distinct())
-    nodes = links.select(F.lit("technology").alias("kind"), F.col("technology").alias("name")).unionByName(
-        links.select(F.lit("fuel").alias("kind"), F.col("fuel").alias("name"))).distinct()
-    labels = _cut(nodes.withColumn("label", F.struct(F.col("name").alias("n"), F.col("kind").alias("k"))))
+    def node(kind: str) -> Column:
+        return F.struct(F.col(kind).alias("name"), F.lit(kind).alias("kind"))
+
+    ends = links.select(node("technology").alias("x"), node("fuel").alias("y")).distinct()
+    now = _cut(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")))
     while True:
-        tech_l = labels.filter(F.col("kind") == "technology").select(F.col("name").alias("technology"), F.col("label").alias("tl"))
-        fuel_l = labels.filter(F.col("kind") == "fuel").select(F.col("name").alias("fuel"), F.col("label").alias("fl"))
-        both = links.join(tech_l, "technology").join(fuel_l, "fuel")
-        to_fuel = both.select(F.lit("fuel").alias("kind"), F.col("fuel").alias("name"), F.col("tl").alias("cand"))
-        to_tech = both.select(F.lit("technology").alias("kind"), F.col("technology").alias("name"), F.col("fl").alias("cand"))
-        best = to_fuel.unionByName(to_tech).groupBy("kind", "name").agg(F.min("cand").alias("cand"))
-        updated = labels.join(best, ["kind", "name"], "left").select(
-            "kind", "name", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand").isNotNull() & (F.col("cand") < F.col("label"))).alias("changed"))
-        updated = _cut(updated)
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
+        both = now.union(now.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = _cut(large.join(lowest, "a").select(
+            F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct())
+        if small.exceptAll(now).isEmpty() and now.exceptAll(small).isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("kind").alias("node_kind"), "name", F.col("label.n").alias("component"), F.col("size").cast("long"))
+        now = small
+    labels = now.union(now.select("b", "b").distinct())
+    sizes = labels.groupBy("b").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "b").select(
+        F.col("a.kind").alias("node_kind"), F.col("a.name").alias("name"), F.col("b.name").alias("component"), F.col("size").cast("long"))
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Groups of nodes that reach each other, for directed ``edges`` (a, b) between comparable values.
+
+    Returns (component, node), where a group is named by its smallest node.
+    Nodes that lie on no closed way are left out, or are groups of their own.
+    Chains that lead nowhere are cut off first.  Then every node takes the
+    smallest name that leads to it; a node that keeps its own name is in a group
+    with all that lead back to it under that name.  What is left goes on.
+    """
+    left, groups = _cut(edges.select("a", "b").distinct()), None
+    while True:
+        while True:  # every node needs a way in and a way out
+            kept = _cut(left.join(left.select(F.col("b").alias("a")).distinct(), "a", "left_semi").join(
+                left.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a", "b"))
+            done = kept.count() == left.count()
+            left = kept
+            if done:
+                break
+        if left.isEmpty():
+            return groups if groups is not None else left.select(F.col("a").alias("component"), F.col("a").alias("node"))
+        names = _cut(left.select(F.col("a").alias("node")).union(left.select("b")).distinct().withColumn("component", F.col("node")))
+        while True:
+            lead = left.join(names.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(F.min("component").alias("lower"))
+            lowered = names.join(lead, "node", "left").withColumn("moved", F.coalesce(F.col("lower") < F.col("component"), F.lit(False)))
+            lowered = _cut(lowered.select("node", F.least("component", "lower").alias("component"), "moved"))
+            names = lowered.drop("moved")
+            if lowered.filter("moved").isEmpty():
+                break
+        ends = left.join(names.withColumnsRenamed({"node": "a", "component": "from"}), "a").join(
+            names.withColumnsRenamed({"node": "b", "component": "to"}), "b").filter(F.col("from") == F.col("to"))
+        back = ends.select(F.struct("from", F.col("b").alias("at")).alias("node"), F.struct("from", F.col("a").alias("at")).alias("next"))
+        roots = names.filter(F.col("node") == F.col("component")).select(F.struct(F.col("component").alias("from"), F.col("node").alias("at")).alias("node"))
+        found = closure(roots, back, "node").select(F.col("node.from").alias("component"), F.col("node.at").alias("node"))
+        groups = found if groups is None else groups.union(found)
+        for end in ("a", "b"):
+            left = left.join(found.select(F.col("node").alias(end)), end, "left_anti")
+        left = _cut(left.select("a", "b"))
+
+
+def gaining_components(edges: DataFrame, least: float = 1e-10) -> DataFrame:
+    """Groups of :func:`strong_components` with a closed way whose ``gain`` adds up to more than 0.
+
+    ``edges`` has a, b and gain.  Every node keeps the highest sum with which a
+    way leads to it.  In a group of n nodes no way without repeats has n edges,
+    so sums that still rise in round n come from a gaining loop.  Returns
+    component and nodes (how many).
+    """
+    groups = strong_components(edges)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"))
+    inner = edges.join(groups.withColumnRenamed("node", "a"), "a").join(
+        groups.withColumnsRenamed({"node": "b", "component": "other"}), "b").filter(F.col("component") == F.col("other"))
+    inner = _cut(inner.groupBy("component", "a", "b").agg(F.max("gain").alias("gain")).join(sizes, "component"))
+    sums = groups.select("component", "node", F.lit(0.0).alias("sum"))
+    gaining, turn = inner.select("component", "nodes").limit(0), 0
+    while not inner.isEmpty():
+        turn += 1
+        led = inner.join(sums.withColumnRenamed("node", "a"), ["component", "a"]).groupBy("component", F.col("b").alias("node")).agg(
+            F.max(F.col("sum") + F.col("gain")).alias("led"))
+        risen = sums.join(led, ["component", "node"], "left").withColumn("rises", F.coalesce(F.col("led") > F.col("sum") + least, F.lit(False)))
+        risen = _cut(risen.select("component", "node", F.when(F.col("rises"), F.col("led")).otherwise(F.col("sum")).alias("sum"), "rises"))
+        rising = inner.join(risen.filter("rises").select("component").distinct(), "component", "left_semi")
+        gaining = gaining.union(_cut(rising.filter(F.col("nodes") <= turn).select("component", "nodes").distinct()))
+        inner, sums = _cut(rising.filter(F.col("nodes") > turn)), risen.drop("rises")
+    return gaining

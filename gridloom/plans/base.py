@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from gridloom.operators.relational import BASE_KEY, current_base, members, typed
 from gridloom.schema import LONG_INDEX
 from gridloom.session import scratch_path
 from gridloom.settings import CONFIGURED_EMISSIONS, DOCUMENT_BUNDLE_SIZE, GLOBAL_REGION, POWER_UNIT_CONSTANT
-from gridloom.sources.model_files import parameter_frame, write_parameter, write_set
+from gridloom.sources.model_files import (
+    WRITE_OPTIONS, parameter_frame, read_members, read_parameter, write_parameter, write_set)
 from gridloom.sources.tables import Inputs, store
 
 
@@ -185,16 +187,14 @@ def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: lis
     Returns one row per file: name, kind and rows written.
     """
     spark = parameters.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Stored first, as ranging samples its input; then once more in one folder per
-    # table, ranged on (table, row hash): a small table becomes one or two files, a
-    # large one is spread over many tasks, and each file below reads only its own table.
+    # Written once in one folder per table, so that each file below reads only its own
+    # rows; adaptive execution splits a large table over many tasks.
     by_table = scratch_path(spark, "by-table")
-    stored = store(parameters, "parameters")
-    (stored.repartitionByRange(n, "table_name", F.xxhash64(*parameters.columns))
-     .write.partitionBy("table_name").parquet(by_table))
+    parameters.hint("rebalance", F.col("table_name")).write.partitionBy("table_name").parquet(by_table)
     parameters = spark.read.schema(parameters.schema).parquet(by_table)
     sets = store(sets, "sets")
+    if "name" in sets.columns:
+        write_names(sets, folder)
 
     def write_table(t: str) -> None:
         write_parameter(parameter_frame(parameters.filter(F.col("table_name") == t), t), folder, t)
@@ -216,6 +216,55 @@ def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: lis
     return counts(parameters, "table_name", tables, "parameter").unionByName(counts(sets, "set_name", set_names, "set"))
 
 
+def write_names(sets: DataFrame, folder: str) -> None:
+    """Write the members that have a name to ``MEMBER_NAMES.csv``; set files hold members only, as solvers read them."""
+    named = sets.filter(F.col("name").isNotNull()).select(
+        F.col("set_name").alias("SET"), F.col("member").alias("VALUE"), F.col("name").alias("NAME"))
+    named.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(f"{folder.rstrip('/')}/MEMBER_NAMES.csv")
+
+
+def content_marks(rows: DataFrame, by: str, columns: list[str]) -> DataFrame:
+    """Per value of ``by``: the number of rows and a checksum of their content that no order of rows changes.
+
+    Two sums of 64-bit row hashes, missing values told apart from empty ones:
+    a row that is gone, altered or there twice shows in both.
+    """
+    cells = [c for name in columns for c in (F.col(name).isNull(), F.col(name))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (1, 2)]
+    return rows.groupBy(F.col(by).alias("name")).agg(F.count(F.lit(1)).alias("rows"), *sums)
+
+
+def compare_files(parameters: DataFrame, sets: DataFrame, folder: str, tables: list[str], set_names: list[str]) -> DataFrame:
+    """Read every file of a model back and compare it with the rows it was written from.
+
+    Returns one row per file: name, kind, rows_written, rows_read and identical.
+    """
+    spark = parameters.sparkSession
+
+    def compared(kind: str, names: list[str], written: DataFrame, read: list[DataFrame], by: str) -> DataFrame:
+        columns = [c for c in written.columns if c != by]
+        files = spark.createDataFrame([(n,) for n in names], "name string")
+        a = content_marks(written, by, columns).withColumnsRenamed({"rows": "rows_written", "sum1": "w1", "sum2": "w2"})
+        b = content_marks(reduce(DataFrame.unionByName, read), by, columns)
+        same = F.col("rows_written").eqNullSafe(F.col("rows")) & F.col("w1").eqNullSafe(F.col("sum1")) & F.col("w2").eqNullSafe(F.col("sum2"))
+        return files.join(a, "name", "left").join(b, "name", "left").select(
+            "name", F.lit(kind).alias("kind"), *[F.coalesce(c, F.lit(0)).cast("long").alias(out) for c, out in (("rows_written", "rows_written"), ("rows", "rows_read"))],
+            same.alias("identical"))
+
+    def table_rows(t: str) -> DataFrame:
+        rows = read_parameter(spark, folder, t).withColumn("table_name", F.lit(t))
+        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in parameters.schema if f.name not in rows.columns})
+
+    results = []
+    if tables:
+        results.append(compared("parameter", tables, parameters, [table_rows(t) for t in tables], "table_name"))
+    if set_names:
+        results.append(compared("set", set_names, sets.select("set_name", "member"), [
+            read_members(spark, folder, s).withColumn("set_name", F.lit(s)) for s in set_names], "set_name"))
+    return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame(
+        [], "name string, kind string, rows_written long, rows_read long, identical boolean")
+
+
 def base_model_tables(base_rows: DataFrame, base_members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The current base model as long parameters and ordered sets."""
     params = current_base(base_rows).select(*BASE_KEY, "value")
@@ -223,13 +272,26 @@ def base_model_tables(base_rows: DataFrame, base_members: DataFrame) -> tuple[Da
     return params, sets
 
 
+def base_file_names(inputs: Inputs) -> tuple[list[str], list[str]]:
+    """Names of the base model's tables and sets."""
+    return (sorted(r[0] for r in inputs.base_rows.select("table_name").distinct().collect()),
+            sorted(r[0] for r in inputs.base_members.select("set_name").distinct().collect()))
+
+
 def write_model_files(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the current base model to a new folder; one row per file written."""
     inp = Inputs(spark, root)
     params, sets = base_model_tables(inp.base_rows, inp.base_members)
-    tables = sorted(r[0] for r in inp.base_rows.select("table_name").distinct().collect())
-    set_names = sorted(r[0] for r in inp.base_members.select("set_name").distinct().collect())
-    return write_model(params, sets, folder or scratch_path(spark, "model"), tables, set_names)
+    return write_model(params, sets, folder or scratch_path(spark, "model"), *base_file_names(inp))
+
+
+def model_round_trip(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the current base model as files, read every file back and tell for each whether anything was lost or altered."""
+    inp = Inputs(spark, root)
+    folder, names = folder or scratch_path(spark, "model"), base_file_names(inp)
+    params, sets = (store(df, name) for df, name in zip(base_model_tables(inp.base_rows, inp.base_members), ("parameters", "members")))
+    write_model(params, sets, folder, *names)
+    return compare_files(params, sets, folder, *names)
 
 
 # ---------------------------------------------------------------- documents

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.codes import country_of
+from gridloom.functions.codes import country_of, parse_int
 from gridloom.operators.edges import drop_zero, per_year
 from gridloom.operators.ordering import number_rows
 from gridloom.operators.relational import current_base, latest, model_timeslices, typed_base
@@ -240,6 +240,31 @@ def build_model(spark: SparkSession, root: str) -> DataFrame:
     return p.unionByName(s)
 
 
+def technology_names(inputs: Inputs) -> DataFrame:
+    """(technology, name) of the technologies that extend the base model and have a name.
+
+    The first that applies counts: an electricity demand technology, a plant
+    of the spec, a configured transformation line.
+    """
+    nodes = N.resolve_nodes_from(inputs.spec_countries)
+    demands = N.electricity_demand(nodes, inputs.spec_end_uses, inputs.base_members)
+    plants = N.created_plants(inputs.spec_countries, inputs.spec_plants, inputs.base_members)
+    lines = N.transformation_members(inputs.spec_transformations).filter(F.col("set_name") == "TECHNOLOGY")
+
+    def named(rows: DataFrame, rank: int, technology: str, name: Column, order: Column) -> DataFrame:
+        return rows.select(F.col(technology).alias("technology"), F.struct(F.lit(rank).alias("rank"), order.cast("long").alias("ord"), name.alias("name")).alias("n"))
+
+    every = [named(demands, 0, "technology", F.lit("Demand technology for "), F.lit(0)),
+             named(plants, 1, "technology", F.col("name"), F.lit(0)), named(lines, 2, "member", F.col("name"), F.col("ord"))]
+    return reduce(DataFrame.unionByName, every).groupBy("technology").agg(F.min("n").alias("n")).select("technology", "n.name")
+
+
+def with_names(sets: DataFrame, names: DataFrame) -> DataFrame:
+    """The sets with the names of new technologies; members of the base model have none."""
+    new = (F.col("set_name") == "TECHNOLOGY") & (F.col("origin") == "new") & (F.col("member") == F.col("technology"))
+    return sets.drop("name").join(names, new, "left").drop("technology")
+
+
 def model_additions(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """What extends the base model: generated ratios, land rows and power unit constants (long form), and all sets."""
     base_members = inputs.base_members
@@ -253,14 +278,12 @@ def model_additions(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataFra
                            stage.cast("double").alias("ord"), F.lit(None).cast("string").alias("name"))
 
     emissions = inputs.spark.createDataFrame([(e, float(i)) for i, e in enumerate(CONFIGURED_EMISSIONS)], "emission string, stage double")
-    named = N.transformation_members(inputs.spec_transformations).filter(F.col("set_name") == "TECHNOLOGY").groupBy("member").agg(
-        F.min_by("name", "ord").alias("name"))
-    sets = merged_sets(base_members, reduce(DataFrame.unionByName, [
+    sets = with_names(merged_sets(base_members, reduce(DataFrame.unionByName, [
         used(year_free, "TECHNOLOGY", "technology", F.col("stage")),
         used(year_free, "FUEL", "fuel", F.col("stage")),
         used(land, "TECHNOLOGY", "technology", F.lit(float("inf"))),  # after all generated ones
         used(emissions, "EMISSION", "emission", F.col("stage")),
-    ])).drop("name").join(named, "member", "left")
+    ])), technology_names(inputs))
     power = sets.filter((F.col("set_name") == "TECHNOLOGY")).select(
         "set_name", F.col("member").alias("value"), F.col("position").alias("line_no"))
     return generated, land, to_long(power_unit_constants_from(power), "CapacityToActivityUnit"), sets
@@ -275,7 +298,7 @@ def extend_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, DataF
     """
     generated, land, units, sets = model_additions(inputs, horizon)
     params = carry_over(layered([generated, land, typed_base(inputs.base_rows)]), units, ["CapacityToActivityUnit"])
-    return params, publish_sets(sets.select(*SET_COLUMNS))
+    return params, publish_sets(sets.select(*SET_COLUMNS, "name"))
 
 
 def extend_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -302,14 +325,40 @@ def prepare_model_from(inputs: Inputs, horizon=HORIZON) -> tuple[DataFrame, Data
     return layered([*model, national_parameters(inputs, horizon)]), publish_sets(sets.select(*SET_COLUMNS))
 
 
+#: Sets of a published model, each with the column that uses its members.
+PUBLISHED_SETS = {c.upper(): c for c in LONG_INDEX}
+
+
+def finished_sets(inputs: Inputs, params: DataFrame) -> DataFrame:
+    """Sets that declare everything a finished model uses: set_name, member, position, origin and name.
+
+    Members of the base model come first, in their order; years and modes are
+    whole numbers.
+    """
+    whole = F.col("set_name").isin("YEAR", "MODE_OF_OPERATION")
+    base = publish_sets(inputs.base_members).withColumn("value", F.when(whole, parse_int("value").cast("string")).otherwise(F.col("value")))
+    use = F.inline(F.array(*[F.struct(F.lit(s).alias("set_name"), F.col(c).cast("string").alias("member")) for s, c in PUBLISHED_SETS.items()]))
+    used = params.select(use).filter("member IS NOT NULL").distinct()
+    added = used.select("set_name", "member", F.lit(0).alias("ord"), F.lit(None).cast("string").alias("name"))
+    return with_names(merged_sets(base, added), technology_names(inputs))
+
+
+def publish_model_sets(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the finished model's sets with the names of their members; return all members."""
+    inp = Inputs(spark, root)
+    params = store(prepare_model_from(inp)[0], "finished-model")
+    sets = store(finished_sets(inp, params), "sets", folder).filter(F.col("set_name").isin(list(PUBLISHED_SETS)))
+    return sets.select("set_name", "member", (F.col("origin") == "base").alias("in_base"), "name")
+
+
 def prepare_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the finished model, every known table and set, to a new folder; return its parameter rows.
 
     Tables without rows are written with their header only.
     """
     inp = Inputs(spark, root)
-    params, sets = prepare_model_from(inp)
-    params = store(params, "finished-model")
+    params = store(prepare_model_from(inp)[0], "finished-model")
+    sets = finished_sets(inp, params)
     tables = {r[0] for r in params.select("table_name").distinct().collect()} | set(PARAMETER_INDEX)
     set_names = {r[0] for r in sets.select("set_name").distinct().collect()}
     write_model(params, sets, folder or scratch_path(spark, "prepared-model"), sorted(tables), sorted(set_names))

@@ -128,13 +128,13 @@ def fuel_demand(nodes: DataFrame, end_uses: DataFrame, base_members: DataFrame |
 def created_plants(spec_countries: DataFrame, plants: DataFrame, base_members: DataFrame | None) -> DataFrame:
     """Plant technologies created per land-region node: the first plant (spec order) of each fuel.
 
-    Columns: country, node, fuel, plant, type, ratio, technology.
+    Columns: country, node, fuel, plant, type, ratio, name, technology.
     """
     land_nodes = resolve_nodes_from(spec_countries.filter(F.col("land_region")))
     first = (
         plants.withColumn("fuel", plant_fuel("plant"))
-        .groupBy("fuel").agg(F.min(F.struct("ord", "plant", "type", "ratio")).alias("_p"))
-        .select("fuel", "_p.plant", "_p.type", "_p.ratio")
+        .groupBy("fuel").agg(F.min(F.struct("ord", "plant", "type", "ratio", "name")).alias("_p"))
+        .select("fuel", "_p.plant", "_p.type", "_p.ratio", "_p.name")
     )
     rows = land_nodes.select("country", "node").crossJoin(F.broadcast(first)).withColumn(
         "technology", F.concat(F.lit("PWR"), "fuel", "node", F.lit("01")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.operators.graph import connected_components, reachability
+from gridloom.operators.graph import connected_components, gaining_components, reachability
 from gridloom.plans.base import ratio_edges
 from gridloom.plans.model import prepare_model_from
 from gridloom.sources.tables import Inputs, store
@@ -73,3 +73,25 @@ def unserved_demands_from(params: DataFrame) -> DataFrame:
 def unserved_demands(spark: SparkSession, root: str) -> DataFrame:
     """Demands that make the finished model infeasible: nothing can supply them in their year."""
     return unserved_demands_from(store(prepare_model_from(Inputs(spark, root))[0], "finished-model"))
+
+
+def energy_gain_loops_from(params: DataFrame) -> DataFrame:
+    """Groups of fuels that a closed chain of technologies multiplies, per year of a finished model.
+
+    A technology leads from one fuel to another if it takes nothing else in a
+    mode; its gain is what it gives for each unit.  Gains are multiplied as
+    sums of logarithms.
+    """
+    ratios = params.filter("technology IS NOT NULL AND fuel IS NOT NULL AND mode_of_operation IS NOT NULL AND year IS NOT NULL AND value > 0")
+    line = ["year", "technology", "mode_of_operation"]
+    taken = ratios.filter(F.col("table_name") == "InputActivityRatio").groupBy(*line).agg(
+        F.min("fuel").alias("from"), F.max("fuel").alias("last"), F.min("value").alias("taken")).filter(F.col("from") == F.col("last"))
+    steps = taken.join(ratios.filter(F.col("table_name") == "OutputActivityRatio"), line).select(
+        F.struct("year", F.col("from").alias("fuel")).alias("a"), F.struct("year", "fuel").alias("b"), F.log(F.col("value") / F.col("taken")).alias("gain"))
+    found = gaining_components(steps.groupBy("a", "b").agg(F.max("gain").alias("gain")))
+    return found.select("component.year", "component.fuel", F.col("nodes").alias("fuels"))
+
+
+def energy_gain_loops(spark: SparkSession, root: str) -> DataFrame:
+    """Closed chains of technologies that let the finished model make energy from nothing."""
+    return energy_gain_loops_from(store(prepare_model_from(Inputs(spark, root))[0], "finished-model"))

@@ -17,6 +17,10 @@ from gridloom.schema import FILE_HEADER, index_of
 
 INT_COLUMNS = ("year", "mode_of_operation")
 
+#: Text survives as it is: spaces, quotes, line breaks, and empty text apart from a missing value.
+WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+READ_OPTIONS = WRITE_OPTIONS | {"multiLine": True, "nullValue": "\0"}
+
 
 def parameter_frame(long_rows: DataFrame, table: str) -> DataFrame:
     """Rows of one parameter with its index columns in file order, then VALUE; columns the rows lack are null."""
@@ -27,14 +31,14 @@ def parameter_frame(long_rows: DataFrame, table: str) -> DataFrame:
 def write_parameter(df: DataFrame, folder: str, table: str) -> str:
     """Write one parameter table (already in file layout) as ``folder/table.csv``."""
     path = f"{folder.rstrip('/')}/{table}.csv"
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 
 
 def write_set(members: DataFrame, folder: str, set_name: str) -> str:
     """Write one set: a single VALUE column, members in the given order."""
     path = f"{folder.rstrip('/')}/{set_name}.csv"
-    members.select(F.col("member").alias("VALUE")).write.mode("errorifexists").option("header", True).csv(path)
+    members.select(F.col("member").alias("VALUE")).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 
 
@@ -53,7 +57,7 @@ def read_parameter(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     path = f"{folder.rstrip('/')}/{table}.csv"
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in parameter_schema(table).fields])
-    raw = spark.read.schema(text_schema).option("header", True).option("enforceSchema", False).csv(path)
+    raw = spark.read.schema(text_schema).options(**READ_OPTIONS).option("enforceSchema", False).csv(path)
     cols = []
     for c in index_of(table):
         h = FILE_HEADER[c]
@@ -62,10 +66,15 @@ def read_parameter(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return raw.select(*cols, F.col("VALUE").try_cast("double").alias("value"))
 
 
+def read_members(spark: SparkSession, folder: str, set_name: str) -> DataFrame:
+    """Members of one set file exactly as written."""
+    path = f"{folder.rstrip('/')}/{set_name}.csv"
+    return spark.read.schema("VALUE string").options(**READ_OPTIONS).csv(path).select(F.col("VALUE").alias("member"))
+
+
 def read_set(spark: SparkSession, folder: str, set_name: str) -> DataFrame:
     """Members of one set file, trimmed, without empty lines."""
-    path = f"{folder.rstrip('/')}/{set_name}.csv"
-    raw = spark.read.schema("VALUE string").option("header", True).csv(path)
+    raw = read_members(spark, folder, set_name).withColumnRenamed("member", "VALUE")
     return raw.select(strip_space("VALUE").alias("member")).filter(F.length("member") > 0)
 
 
