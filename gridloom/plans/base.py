@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.codes import parse_int
 from gridloom.operators.ordering import number_rows
 from gridloom.operators.relational import BASE_KEY, current_base, members, typed_base
-from gridloom.schema import LONG_INDEX
+from gridloom.schema import LONG_INDEX, index_of
 from gridloom.session import scratch_path
 from gridloom.settings import CONFIGURED_EMISSIONS, DOCUMENT_BUNDLE_SIZE, GLOBAL_REGION, POWER_UNIT_CONSTANT
 from gridloom.sources.model_files import (
@@ -178,6 +178,12 @@ def undeclared_members(spark: SparkSession, root: str) -> DataFrame:
 WRITE_THREADS = 8
 
 
+def file_columns(parameters: DataFrame) -> dict[str, list[str]]:
+    """Index columns of each table's file: the table's own, and any other in which a row has something."""
+    used = parameters.groupBy("table_name").agg(*[F.bool_or(F.col(c).isNotNull()).alias(c) for c in LONG_INDEX])
+    return {r.table_name: [*index_of(r.table_name), *(c for c in LONG_INDEX if r[c] and c not in index_of(r.table_name))] for r in used.collect()}
+
+
 def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: list[str], set_names: list[str]) -> DataFrame:
     """Write a long model as one headed file per table and per set.
 
@@ -196,8 +202,10 @@ def write_model(parameters: DataFrame, sets: DataFrame, folder: str, tables: lis
     if "name" in sets.columns:
         write_names(sets, folder)
 
+    columns = file_columns(parameters)
+
     def write_table(t: str) -> None:
-        write_parameter(parameter_frame(parameters.filter(F.col("table_name") == t), t), folder, t)
+        write_parameter(parameter_frame(parameters.filter(F.col("table_name") == t), t, columns.get(t)), folder, t)
 
     def write_one_set(s: str) -> None:
         write_set(sets.filter(F.col("set_name") == s).orderBy("position"), folder, s)
@@ -251,9 +259,12 @@ def compare_files(parameters: DataFrame, sets: DataFrame, folder: str, tables: l
             "name", F.lit(kind).alias("kind"), *[F.coalesce(c, F.lit(0)).cast("long").alias(out) for c, out in (("rows_written", "rows_written"), ("rows", "rows_read"))],
             same.alias("identical"))
 
+    index = file_columns(parameters)
+
     def table_rows(t: str) -> DataFrame:
-        rows = read_parameter(spark, folder, t).withColumn("table_name", F.lit(t))
-        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in parameters.schema if f.name not in rows.columns})
+        rows = read_parameter(spark, folder, t, index.get(t)).withColumn("table_name", F.lit(t))
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in parameters.schema if f.name not in rows.columns}
+        return rows.withColumns(missing).select(*parameters.columns)
 
     results = []
     if tables:

@@ -13,8 +13,9 @@ claimed AS (
     WHERE fuel <> 'ELC' AND NOT EXISTS (SELECT 1 FROM base_fuel b WHERE b.m = u.fuel)
 ),
 claimer AS (
-    SELECT country FROM spec_countries WHERE nodes IS NULL OR len(list_filter(nodes, n -> n IS NOT NULL)) > 0
-    ORDER BY ord, country LIMIT 1
+    SELECT country FROM (
+        SELECT country, ord, unnest(coalesce(nodes, [country || 'XX'])) AS node FROM spec_countries
+    ) WHERE node IS NOT NULL ORDER BY ord, country LIMIT 1
 ),
 present AS (
     SELECT m FROM base_tech

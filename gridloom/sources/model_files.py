@@ -8,6 +8,8 @@ always goes to a new location: a model is never rewritten in place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,9 +24,12 @@ WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False
 READ_OPTIONS = WRITE_OPTIONS | {"multiLine": True, "nullValue": "\0"}
 
 
-def parameter_frame(long_rows: DataFrame, table: str) -> DataFrame:
-    """Rows of one parameter with its index columns in file order, then VALUE; columns the rows lack are null."""
-    cols = [(F.col(c) if c in long_rows.columns else F.lit(None)).cast("int" if c in INT_COLUMNS else "string").alias(FILE_HEADER[c]) for c in index_of(table)]
+def parameter_frame(long_rows: DataFrame, table: str, index: Sequence[str] | None = None) -> DataFrame:
+    """Rows of one parameter with its index columns in file order, then VALUE; columns the rows lack are null.
+
+    ``index`` names the columns if the file has others than the table usually does.
+    """
+    cols = [(F.col(c) if c in long_rows.columns else F.lit(None)).cast("int" if c in INT_COLUMNS else "string").alias(FILE_HEADER[c]) for c in index or index_of(table)]
     return long_rows.select(*cols, F.col("value").cast("double").alias("VALUE"))
 
 
@@ -42,13 +47,13 @@ def write_set(members: DataFrame, folder: str, set_name: str) -> str:
     return path
 
 
-def parameter_schema(table: str) -> T.StructType:
+def parameter_schema(table: str, index: Sequence[str] | None = None) -> T.StructType:
     """File schema of one parameter table: index columns, then VALUE."""
-    fields = [T.StructField(FILE_HEADER[c], T.IntegerType() if c in INT_COLUMNS else T.StringType(), True) for c in index_of(table)]
+    fields = [T.StructField(FILE_HEADER[c], T.IntegerType() if c in INT_COLUMNS else T.StringType(), True) for c in index or index_of(table)]
     return T.StructType(fields + [T.StructField("VALUE", T.DoubleType(), True)])
 
 
-def read_parameter(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_parameter(spark: SparkSession, folder: str, table: str, index: Sequence[str] | None = None) -> DataFrame:
     """Read a headed parameter file (header-only files are valid).
 
     Columns are checked against the header (``enforceSchema=False``), so a
@@ -56,10 +61,10 @@ def read_parameter(spark: SparkSession, folder: str, table: str) -> DataFrame:
     Years and modes written as floats ('2031.0') are truncated to integers.
     """
     path = f"{folder.rstrip('/')}/{table}.csv"
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in parameter_schema(table).fields])
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in parameter_schema(table, index).fields])
     raw = spark.read.schema(text_schema).options(**READ_OPTIONS).option("enforceSchema", False).csv(path)
     cols = []
-    for c in index_of(table):
+    for c in index or index_of(table):
         h = FILE_HEADER[c]
         col = F.col(h).try_cast("double").try_cast("int") if c in INT_COLUMNS else F.col(h)
         cols.append(col.alias(c))

@@ -2,25 +2,34 @@
 
 import pytest
 
-from gridloom.plans import base, harmonize, land, national, network, topology
+from gridloom.plans import base, harmonize, land, national, network, retime, revisions, topology
+from gridloom.sources.tables import Inputs
 
 
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-JOBS = [
-    harmonize.capacity_factor, harmonize.capital_cost, harmonize.variable_cost, harmonize.annual_demand,
-    harmonize.demand_profile, national.ingest_national_rows, national.superseded_national_rows,
-    national.national_coverage, national.unmapped_national_names, national.crosswalk_usage,
-    base.current_base_rows, base.bundle_ratio_documents, base.merge_technology_set,
-    network.fuel_supply_edges, network.thermal_plant_edges, land.crop_water_balance, land.cluster_table,
-]
-
-
-@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_python_udf(spark, data_dir, job):
-    text = plan_text(job(spark, f"{data_dir}/sf0.001"))
+# Plans before anything is written; a job that writes returns no more than a scan of its table.
+JOBS = {
+    **{table: lambda i, table=table: harmonize.harmonize(i, harmonize.RULES[table]) for table in harmonize.RULES},
+    "annual_demand": lambda i: harmonize.annual_demand_from(i.national_rows, i.crosswalk),
+    "demand_profile": lambda i: harmonize.demand_profile_from(i.crosswalk),
+    "ingest_national_rows": lambda i: national.validate_national(i.national_rows),
+    "superseded_national_rows": lambda i: national.superseded_national_rows_from(i.national_rows),
+    "national_folder_changes": lambda i: revisions.national_folder_changes_from(i.model_files),
+    "retime_model": retime.retime_model_from,
+    "bundle_ratio_documents": lambda i: base.bundle_ratio_documents_from(i.base_rows),
+    **{job.__name__: lambda i, job=job: job(i.spark, i.root) for job in (
+        national.national_coverage, national.unmapped_national_names, national.crosswalk_usage, base.current_base_rows,
+        base.merge_technology_set, network.fuel_supply_edges, network.thermal_plant_edges, land.crop_water_balance, land.cluster_table)},
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_python_udf(spark, data_dir, name):
+    text = plan_text(JOBS[name](Inputs(spark, f"{data_dir}/sf0.001")))
+    assert "FileScan parquet" in text
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
 
@@ -30,7 +39,7 @@ def _scans(df):
 
 
 def test_harmonisation_pushes_filters_and_broadcasts_crosswalk(spark, data_dir):
-    df = harmonize.capital_cost(spark, f"{data_dir}/sf0.001")
+    df = harmonize.harmonize(Inputs(spark, f"{data_dir}/sf0.001"), harmonize.RULES["CapitalCost"])
     national_scan = [s for s in _scans(df) if "national_rows" in s][0]
     base_scan = [s for s in _scans(df) if "base_rows" in s][0]
     assert "(param#" in national_scan and "= CapitalCost)" in national_scan
