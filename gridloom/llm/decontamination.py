@@ -156,5 +156,5 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated; all columns stay."""
     bad = contamination(docs, items).filter(is_contaminated()).select("doc_id", "text_key").distinct()
-    bad = bad.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    given = docs.select(F.struct("*").alias("row"))  # whatever the columns are called
+    return given.join(bad, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key")), "left_anti").select("row.*")

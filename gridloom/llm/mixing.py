@@ -3,8 +3,7 @@
 Every source gets a number of words to give.  Whole copies of the source
 come first; what is left is a subset-sum problem over the *lengths* of its
 documents, of which there are few: a histogram of lengths is thinned in
-proportion, and a bounded-knapsack dynamic program fits the last few
-thousand words exactly.  Documents of a length are then drawn by a seeded
+proportion, and a bounded-knapsack dynamic program fits the rest exactly.  Documents of a length are then drawn by a seeded
 hash, so a rerun takes the same ones.
 """
 
@@ -22,6 +21,8 @@ from gridloom.session import scratch_path
 
 #: Words that are left to the exact program after proportional thinning.
 EXACT_WORDS = 4096
+#: Words that are left to it at most.
+MOST_EXACT_WORDS = EXACT_WORDS * 16**3
 #: Parts into which the documents of one source and length are dealt for drawing.
 DRAW_PARTS = 1024
 
@@ -52,51 +53,67 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], budget: float, mos
     return targets
 
 
+def _reach(lengths: np.ndarray, spare: np.ndarray, budget: int) -> np.ndarray:
+    """How many of each length add up to the largest reachable sum within ``budget``: a bounded-knapsack dynamic program."""
+    taken = np.zeros(len(lengths), np.int64)
+    # Bit s of ``reach`` is set if the items so far can add up to s words; each item is 1, 2, 4, ... documents of a length.
+    reach, mask, items = 1, (1 << (budget + 1)) - 1, []
+    first = np.zeros(budget + 1, np.int32)  # the item that reached a sum first; what is before it was reached earlier
+    for i in np.argsort(-spare, kind="stable").tolist():  # plentiful lengths first
+        length, part = int(lengths[i]), 1
+        left = min(int(spare[i]), budget // length) if length else 0
+        while left and not reach >> budget & 1:
+            n = min(part, left)
+            new = (reach << n * length & mask) & ~reach
+            if new:
+                sums = np.frombuffer(new.to_bytes(budget // 8 + 1, "little"), np.uint8)
+                first[np.flatnonzero(np.unpackbits(sums, bitorder="little"))] = len(items)
+                items.append((i, n))
+                reach |= new
+            left, part = left - n, part * 2
+    at = reach.bit_length() - 1
+    while at:
+        i, n = items[first[at]]
+        taken[i] += n
+        at -= n * int(lengths[i])
+    return taken
+
+
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take, so that their words add up to ``budget``.
 
-    The sum is exact where the lengths allow it, else the largest reachable
-    sum below.  Most documents are taken in proportion, so the length
-    distribution stays; only the last ``EXACT_WORDS`` (or one long document)
-    are fitted by dynamic programming over reachable sums.
+    Most documents are taken in proportion, so the length distribution stays,
+    and the last ``EXACT_WORDS`` are fitted by a dynamic program.  Where that
+    misses the budget, more and more words are left to the program, in the end
+    all of them: the sum is then the largest one that can be reached.  Only a
+    source that has missed with ``MOST_EXACT_WORDS`` left to the program stops there.
     """
     lengths, counts = np.asarray(lengths, np.int64), np.asarray(counts, np.int64)
     total = int((lengths * counts).sum())
-    if budget <= 0 or not total:
-        return np.zeros(len(lengths), np.int64)
-    share = counts * (min(budget, total) / total)
-    taken = np.minimum(np.floor(share).astype(np.int64), counts)
-    left = budget - int((taken * lengths).sum())
-    while left < 0:  # floating-point excess of very large sums
-        i = int(np.argmax(taken * (lengths > 0)))
-        taken[i] -= 1
-        left += int(lengths[i])
-    for i in np.argsort(taken - share, kind="stable").tolist():  # largest remainders first
-        if left <= EXACT_WORDS:
+    budget = min(budget, total)
+    best, reached, exact = np.zeros(len(lengths), np.int64), 0, EXACT_WORDS
+    while budget > 0:
+        share = counts * (max(budget - exact, 0) / total)
+        taken = np.minimum(np.floor(share).astype(np.int64), counts)
+        left = budget - int((taken * lengths).sum())
+        while left < 0:  # floating-point excess of very large sums
+            i = int(np.argmax(taken * (lengths > 0)))
+            taken[i] -= 1
+            left += int(lengths[i])
+        for i in np.argsort(taken - share, kind="stable").tolist():  # largest remainders first
+            if left <= exact:
+                break
+            if taken[i] < counts[i] and 0 < lengths[i] <= left:
+                taken[i] += 1
+                left -= int(lengths[i])
+        taken += _reach(lengths, counts - taken, left)
+        sum_taken = int((taken * lengths).sum())
+        if sum_taken > reached:
+            best, reached = taken, sum_taken
+        if reached == budget or exact >= min(budget, MOST_EXACT_WORDS):
             break
-        if taken[i] < counts[i] and 0 < lengths[i] <= left:
-            taken[i] += 1
-            left -= int(lengths[i])
-    # Bit s of ``reach`` is set if the items so far can add up to s words; each item is 1, 2, 4, ... documents of a length.
-    reach, mask, steps = 1, (1 << (left + 1)) - 1, []
-    for i in np.argsort(taken - counts, kind="stable").tolist():  # plentiful lengths first
-        spare, part = int(counts[i] - taken[i]), 1
-        if not 0 < lengths[i] <= left:
-            continue
-        spare = min(spare, left // int(lengths[i]))
-        while spare and not reach >> left & 1:
-            n = min(part, spare)
-            steps.append((i, n, reach))
-            reach |= reach << (n * int(lengths[i])) & mask
-            spare, part = spare - n, part * 2
-        if reach >> left & 1:
-            break
-    at = reach.bit_length() - 1
-    for i, n, before in reversed(steps):
-        if not before >> at & 1:
-            taken[i] += n
-            at -= n * int(lengths[i])
-    return taken
+        exact *= 16
+    return best
 
 
 def _fit_source(part: pd.DataFrame) -> pd.DataFrame:
@@ -160,7 +177,7 @@ def mixed_rows(docs: DataFrame, size, **options) -> DataFrame:
 
     Rows with an equal doc_id share their copies in proportion, rounded up.
     """
-    copies = mix_sources(docs, size, **options).groupBy("doc_id").agg(F.ceil(F.avg("copies")).cast("int").alias("_copies"))
-    copies = copies.withColumnRenamed("doc_id", "_id").filter("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    copies = mix_sources(docs, size, **options).groupBy("doc_id").agg(F.ceil(F.avg("copies")).cast("int").alias("copies")).filter("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"))  # whatever the columns are called
+    taken = rows.join(copies, F.col("row.doc_id").eqNullSafe(copies["doc_id"]))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

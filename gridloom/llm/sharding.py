@@ -49,17 +49,15 @@ def balanced_shards(rows: DataFrame, size, order: Sequence[str], shards: int) ->
     ``size`` is a column of positive sizes; rows go in ``order``, nulls
     first, rows that tie in any order.  Shards hold consecutive rows, and a
     shard's bytes differ from the mean by less than the two rows at its
-    ends.  All columns are kept; an empty table gives an empty result.  With
+    ends.  All columns are kept, but for earlier ones called shard or slot,
+    which the new ones replace; an empty table gives an empty result.  With
     fewer rows than shards some shards stay empty.
     """
     spark = rows.sparkSession
-    given = rows.columns
-    clash = {"shard", "slot", "_size", "_part", "_before", "_place"} & set(given)
-    if clash:
-        raise ValueError(f"rows already have columns {sorted(clash)}")
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(f"`{c}`").asc_nulls_first() for c in order]
-    ranged = rows.withColumn("_size", size.cast("long")).repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    keys = [F.col(f"row.`{c}`").asc_nulls_first() for c in order]
+    kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]
+    ranged = rows.select(F.struct(*kept).alias("row"), size.cast("long").alias("_size")).repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn("_part", F.spark_partition_id())
     added = [T.StructField("_before", T.LongType()), T.StructField("_place", T.LongType())]
     # Written once: the sampled range bounds differ between runs of the plan, and the totals must fit the rows.
@@ -81,7 +79,7 @@ def balanced_shards(rows: DataFrame, size, order: Sequence[str], shards: int) ->
     # One row for each shard.
     firsts = placed.groupBy("shard").agg(F.min("_row").alias("_first"))
     return placed.join(F.broadcast(firsts), "shard").select(
-        *[F.col(f"`{c}`") for c in given], "shard", (F.col("_row") - F.col("_first")).alias("slot"))
+        "row.*", "shard", (F.col("_row") - F.col("_first")).alias("slot"))
 
 
 def shard_documents(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:

@@ -230,7 +230,8 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataF
     nodes = rows.groupBy("print").agg(F.min(first).alias("first"))
     roots = component_roots(near_links(nodes.select("print"), bits))
     grouped = nodes.join(roots, nodes["print"] == roots["node"], "left").groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first"))
-    kept = grouped.select(F.col("first.doc_id").alias("_doc_id"), F.col("first.text_key").alias("_text_key"), F.col("first.times").alias("_times"))
-    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key")))
-    repeated = found.filter("_times > 1").dropDuplicates(["_doc_id", "_text_key"])
-    return found.filter("_times = 1").unionByName(repeated).select(*docs.columns)
+    kept = grouped.select("first.doc_id", "first.text_key", "first.times")
+    given = docs.select(F.struct("*").alias("row"))  # whatever the columns are called
+    found = given.join(kept, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key")))
+    repeated = found.filter("times > 1").dropDuplicates(["doc_id", "text_key"])
+    return found.filter("times = 1").unionByName(repeated).select("row.*")
