@@ -18,8 +18,6 @@ from gridloom.session import scratch_path
 
 #: Words of a passage that count as copied; a shorter benchmark item counts as a whole.
 PASSAGE_WORDS = 13
-#: Kept runs of a benchmark that are sent to every executor (8 bytes each); a larger benchmark is joined by shuffling.
-BROADCAST_RUNS = 1_000_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -100,8 +98,6 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = PASSAGE_WORDS)
     runs_path = scratch_path(spark, "benchmark-runs")
     known.dropna().distinct().write.parquet(runs_path)
     known = spark.read.parquet(runs_path)
-    if known.count() <= BROADCAST_RUNS:
-        known = F.broadcast(known)
 
     # One pass over the texts; what follows reads numbers, and the texts of documents with a hit.
     read = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words_of().alias("words")).withColumn("hashes", hashed)
