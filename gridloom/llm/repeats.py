@@ -4,9 +4,8 @@ Suffixes of a whole corpus can't be sorted in one place.  So the places of
 each text are dealt out by content: the smallest hash of the short runs
 inside a passage-long window is the same wherever the window occurs, and
 neighbouring windows mostly share it.  Stretches under one such anchor are
-brought together, equal ones collapsed, and the different ones are cut into
-short words and sorted with a suffix array, in which suffixes that share a
-passage are neighbours.  No pair of equal passages is missed, and only bytes
+brought together, equal ones collapsed, and the different ones are sorted with a
+suffix array, in which suffixes that share a passage are neighbours.  No pair of equal passages is missed, and only bytes
 that are equal count.
 """
 
@@ -17,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from gridloom.session import scratch_path
 PASSAGE_BYTES = 400
 #: Bytes of a text that are hashed together.
 PIECE_BYTES = 1 << 20
-#: Bytes that decide where a word begins.
+#: Bytes hashed together to choose the places at which suffixes are sorted.
 WORD_CONTEXT = 4
 #: Bytes of different stretches under one anchor that go into one suffix array; with more, their windows are counted by hash instead.
 CROWDED_BYTES = 1 << 20
@@ -69,44 +69,61 @@ def _stretches(text: bytes, size: int) -> Iterator[tuple[int, int, int, int, int
                 np.count_nonzero(hashes[a : b + size - run] == anchors[a]) > 1)
 
 
-def _words(joined: bytes, near: int, context: int) -> np.ndarray:
-    """Where words begin: at every place whose next ``context`` bytes hash lowest among ``near`` neighbours, so equal passages are cut alike."""
+def _meeting_places(joined: bytes, near: int, context: int) -> np.ndarray:
+    """Places chosen by the ``2 * near - 2 + context`` bytes from each on, at least one among ``near`` neighbours, so equal passages have the same ones."""
     hashes = _run_hashes(np.frombuffer(joined, np.uint8), context)
     edge = np.zeros(near - 1, np.uint64)
     lowest = np.concatenate((edge, _smallest(hashes, near), edge))
-    return hashes == ~_smallest(~lowest, near)
+    places = np.flatnonzero(hashes == ~_smallest(~lowest, near)) - near + 1
+    return places[places >= 0]
+
+
+def _alike(rows: np.ndarray) -> np.ndarray:
+    """How many bytes each row has in common with the row before it, from the first byte on; 0 for the first row."""
+    return np.append(0, np.logical_and.accumulate(rows[1:] == rows[:-1], axis=1).sum(axis=1))[: len(rows)]
 
 
 def _equal_windows(parts: list[bytes], size: int) -> np.ndarray:
     """Rows (part, first place, place after the last) of neighbouring windows that occur more than once in ``parts``.
 
-    A suffix array over words instead of bytes puts suffixes that share a
-    passage's inner words next to each other.  Windows around such words are
-    then compared in full.
+    A suffix array holds the suffixes that begin at meeting places.  They are
+    cut into words that reach over the next place's deciding bytes: no word
+    begins another, so the order of words is that of bytes.  A window is the
+    few bytes before its first meeting place and the rest after it.  Two are
+    equal if no neighbours between their suffixes part before the window's end,
+    and none do in the same places sorted backwards by the bytes before them.
     """
     joined = b"\0".join(parts)
     starts = np.concatenate(([0], np.cumsum([len(p) + 1 for p in parts])))
     near, context = max(1, size // 12), min(WORD_CONTEXT, size)
-    cut = _words(joined, near, context)
-    begins = np.flatnonzero(cut)
-    words = pa.array([joined[a:b] for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(joined)], strict=True)], pa.binary())
-    order = np.asarray(suffix_array(np.append(words.dictionary_encode().indices.to_numpy() + 1, 0)))[1:]
-    # Equal windows share all words but those within ``near`` places of their ends.
-    inner, at = max(0, size - 4 * near - context), begins[order].tolist()
-    same = np.array([joined[a : a + inner] == joined[b : b + inner] for a, b in zip(at[:-1], at[1:])], bool)
-    shared = np.zeros(len(begins) + 1, bool)
-    shared[order] = np.append(same, False) | np.append(False, same)
-
-    place = np.arange(len(joined) - size + 1)
-    first_word = np.concatenate(([0], np.cumsum(cut)))[place + near - 1]
-    part = np.searchsorted(starts, place, side="right") - 1
-    place = place[shared[first_word] & (place + size < starts[part + 1])]  # the window ends within its part
-    hashes = _run_hashes(np.frombuffer(joined, np.uint8), size)[place]
-    order = np.argsort(hashes, kind="stable")
-    place, hashes = place[order], hashes[order]
-    pairs = np.flatnonzero(hashes[1:] == hashes[:-1])
-    pairs = pairs[np.array([joined[a : a + size] == joined[b : b + size] for a, b in zip(place[pairs].tolist(), place[pairs + 1].tolist())], bool)]
-    again = np.unique(np.concatenate((place[pairs], place[pairs + 1])))
+    places = _meeting_places(joined, near, context)
+    ends = (np.append(places[1:], len(joined)) + 2 * near - 2 + context).tolist()
+    words = pa.array([joined[a:b] for a, b in zip(places.tolist(), ends, strict=True)], pa.binary()).dictionary_encode()
+    rank = np.empty(len(words.dictionary), np.int64)
+    rank[pc.sort_indices(words.dictionary).to_numpy()] = np.arange(1, len(rank) + 1)
+    order = np.asarray(suffix_array(np.append(rank[words.indices.to_numpy()], 0)), np.int64)[1:]
+
+    # Only suffixes that share all but the last ``near`` bytes of a passage with a neighbour can hold an equal window.
+    at, head = places[order].tolist(), size - near
+    same = np.array([False, *(joined[a : a + head] == joined[b : b + head] for a, b in zip(at[:-1], at[1:])), False])
+    held = same[:-1] | same[1:]
+    order, same = order[held], same[:-1][held]
+    at, gap = places[order], np.diff(places, prepend=-1)[order]
+    around = np.lib.stride_tricks.sliding_window_view(np.frombuffer(bytes(near) + joined + bytes(size), np.uint8), near)
+    forward = np.where(same, _alike(around[at + size]), -1)
+    before = around[at][:, ::-1]
+    back_order = np.lexsort(before.T[::-1])
+    backward, back_rank = _alike(before[back_order]), np.empty(len(at), np.int64)
+    back_rank[back_order] = np.arange(len(at))
+    part = np.searchsorted(starts, at, side="right") - 1
+
+    again = [np.zeros(0, np.int64)]
+    for back in range(near):  # windows that begin so many bytes before their first meeting place
+        fits = np.flatnonzero((gap > back) & (at - back >= starts[part]) & (at - back + size < starts[part + 1]))
+        kind = np.cumsum(forward < near - back)[fits] * (len(at) + 1) + np.cumsum(backward < back)[back_rank[fits]]
+        _, number, times = np.unique(kind, return_inverse=True, return_counts=True)
+        again.append(at[fits[times[number] > 1]] - back)
+    again = np.sort(np.concatenate(again))
     begins = np.flatnonzero(np.diff(again, prepend=-2) != 1)
     first, last = again[begins], again[np.append(begins[1:], len(again)) - 1] if len(again) else again
     part = np.searchsorted(starts, first, side="right") - 1
