@@ -31,8 +31,6 @@ LENGTH_CLASSES = (50, 100, 200)
 BAND_WIDTH = 5.0
 #: Least distances that are rejected, whatever the quartiles: characters per token, byte share, bits of entropy.
 LEAST_WIDTH = {"chars_per_token": 0.15, "byte_share": 0.02, "token_entropy": 1.0}
-#: A language with fewer measured texts in a length class is held to the band of all languages there.
-LEAST_TEXTS = 200
 
 _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[list(b"#*$%&|<>")] = 1
@@ -149,22 +147,18 @@ def base_failed() -> Column:
 def with_bands(measured: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
     """Add ``in_band``: whether all measures lie in the bands of the text's language or script.
 
-    Bands come from all texts of the same length class that pass the simple
-    rules.  A text is in band if no text of its class passes them.
+    Bands come from all texts of the same language and length class that pass
+    the simple rules, however few.  A text is in band if none there passes them.
     """
     length = sum((F.col("n_tokens") >= least).cast("int") for least in LENGTH_CLASSES)
     measured, columns = measured.withColumn("_length", length), measured.columns
-    steady = measured.filter(~base_failed())
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in LEAST_WIDTH]
-    each = steady.groupBy("kind", "_length").agg(F.count(F.lit(1)).alias("texts"), *quartiles).filter(F.col("texts") >= LEAST_TEXTS)
-    every = steady.groupBy("_length").agg(*[q.alias(f"all_{m}") for q, m in zip(quartiles, LEAST_WIDTH, strict=True)])
-    # A row for each length class of each language that has texts enough, and one for each of all.
-    each = each.select("kind", "_length", *[F.col(m).alias(f"_{m}") for m in LEAST_WIDTH])
-    banded = measured.join(F.broadcast(each), ["kind", "_length"], "left").join(F.broadcast(every), "_length", "left")
+    # A row for each length class of each language.
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"_{m}") for m in LEAST_WIDTH]
+    bands = measured.filter(~base_failed()).groupBy("kind", "_length").agg(*quartiles)
+    banded = measured.join(F.broadcast(bands), ["kind", "_length"], "left")
     inside = F.lit(True)
     for m, least in LEAST_WIDTH.items():
-        band = F.coalesce(F.col(f"_{m}"), F.col(f"all_{m}"))
-        low, mid, high = band[0], band[1], band[2]
+        low, mid, high = (F.col(f"_{m}")[i] for i in range(3))
         inside &= F.col(m).between(mid - F.greatest(width * (mid - low), F.lit(least)), mid + F.greatest(width * (high - mid), F.lit(least)))
     return banded.withColumn("in_band", F.coalesce(inside, F.lit(True))).select(*columns, "in_band")
 
