@@ -24,7 +24,7 @@ from gridloom.llm.texts import blocks, filled, read_texts
 from gridloom.session import scratch_path
 
 SEGMENTS, SEGMENT_BITS = 8, 8
-#: Fingerprints under one key that a single task compares; a key with more is linked by shared neighbours.
+#: Most fingerprints under one key that a single task compares; those of a key with more meet again under longer keys.
 CROWDED = 50_000
 
 
@@ -135,47 +135,43 @@ def _linker(starts: list[int], bits: int):
     return link
 
 
-def _shared_neighbours(crowd: DataFrame, bits: int) -> DataFrame:
-    """Links of very large groups, with work in proportion to their prints.
-
-    Two prints differ in at most ``bits`` bits exactly if one of them with
-    half of these bits turned (rounded down) equals the other with the rest
-    turned.  All that reach a value by the smaller number of turns are
-    linked to the smallest of them, and so is each that reaches it by the
-    larger number.
-    """
-    spark = crowd.sparkSession
-    near, far = bits // 2, bits - bits // 2
-    masks = [(0, 0)]
-    for n in range(1, far + 1):
-        masks += [(m | 1 << i, n) for m, k in masks if k == n - 1 for i in range(m.bit_length(), 64)]
-    table = F.broadcast(spark.createDataFrame([(_signed(m), n) for m, n in masks], "mask long, turned int"))  # 2,081 rows at most
-    reached = crowd.join(table).select("print", F.col("print").bitwiseXOR(F.col("mask")).alias("value"), "turned")
-    hubs = reached.filter(F.col("turned") <= near).groupBy("value").agg(F.min("print").alias("hub"))
-    return reached.join(hubs, "value").filter("print != hub").select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct()
+def _narrower(mask: int, bits: int) -> list[int]:
+    """Masks that each take in one of ``bits`` + 1 shares of the bits that ``mask`` leaves out."""
+    free = [i for i in range(64) if not mask >> i & 1]
+    cuts = [n * len(free) // (bits + 1) for n in range(bits + 2)]
+    return [mask | sum(1 << i for i in free[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def near_links(prints: DataFrame, bits: int = 3, crowded: int = CROWDED) -> DataFrame:
     """Links (a, b) between distinct fingerprints, enough to connect all within ``bits`` bits of each other.
 
-    ``prints`` has one long column ``print`` of distinct values.
+    ``prints`` has one long column ``print`` of distinct values.  Prints
+    under a crowded key meet again under longer keys: of ``bits`` + 1 shares
+    of the bits outside the key, two near prints agree in one at least.  So
+    no group that a task compares is larger than ``crowded``, or the 2 **
+    ``bits`` prints that can differ in the last few bits.
     """
-    keys = _ring_keys(bits)
-    slots = F.array(*[F.struct(F.lit(i).cast("byte").alias("slot"), F.col("print").bitwiseAND(F.lit(_signed(mask))).alias("key"))
-                      for i, (_, mask) in enumerate(keys)])
-    keyed = prints.select("print", F.explode(slots).alias("k")).select("k.slot", "k.key", "print")
-    crowds = keyed.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    path = scratch_path(prints.sparkSession, "keys")
-    crowds.write.parquet(path)
-    crowds = prints.sparkSession.read.parquet(path)
-    met = keyed.join(crowds.filter(F.col("n") <= crowded).select("slot", "key"), ["slot", "key"])
-    sort = ["slot", "key", "print"]
-    links = met.repartition("slot", "key").sortWithinPartitions(*sort).select(*sort).mapInArrow(
-        _linker([start for start, _ in keys], bits), "a long, b long")
-    if crowds.filter(F.col("n") > crowded).isEmpty():
-        return links
-    crowd = keyed.join(crowds.filter(F.col("n") > crowded), ["slot", "key"], "left_semi").select("print").distinct()
-    return links.union(_shared_neighbours(crowd, bits))
+    spark, limit = prints.sparkSession, max(crowded, 2**bits)
+    ways = _ring_keys(bits)
+    keyed = prints.select("print", F.explode(F.array(*[F.lit(i) for i in range(len(ways))])).alias("slot"))
+    links = None
+    while True:
+        masks = F.array(*[F.lit(_signed(mask)) for _, mask in ways])
+        keyed = keyed.select("slot", F.col("print").bitwiseAND(F.get(masks, F.col("slot"))).alias("key"), "print")
+        path = scratch_path(spark, "keys")
+        keyed.groupBy("slot", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).write.parquet(path)
+        shared = spark.read.parquet(path)
+        met = keyed.join(shared.filter(F.col("n") <= limit).select("slot", "key"), ["slot", "key"])
+        found = met.repartition("slot", "key").sortWithinPartitions("slot", "key", "print").select("slot", "key", "print").mapInArrow(
+            _linker([start for start, _ in ways], bits), "a long, b long")
+        links = found if links is None else links.union(found)
+        crowds = shared.filter(F.col("n") > limit).select("slot", "key")
+        if crowds.isEmpty():
+            return links
+        shares = F.array(*[F.lit(i) for i in range(bits + 1)])
+        keyed = keyed.join(crowds, ["slot", "key"], "left_semi").select("print", "slot", F.explode(shares).alias("share")).select(
+            "print", (F.col("slot") * (bits + 1) + F.col("share")).alias("slot"))
+        ways = [(start, narrower) for start, mask in ways for narrower in _narrower(mask, bits)]
 
 
 def _fingerprinter(shingle: int):

@@ -90,7 +90,7 @@ def test_simhash_links_all_prints_within_three_bits(spark):
     for p in prints:
         want.setdefault(find(p), set()).add(p)
     table = spark.createDataFrame([(simhash._signed(p),) for p in prints], "print long")
-    for crowded in (50_000, 1):  # by comparison, and by shared neighbours
+    for crowded in (50_000, 1):  # under the first keys, and under longer ones
         groups = {}
         for node, top in component_roots(simhash.near_links(table, 3, crowded)).collect():
             groups.setdefault(top, set()).add(node % (1 << 64))
