@@ -3,10 +3,12 @@
 Design notes for large inputs:
 
 * "Latest version per key" is an aggregate of ``max(struct(order...,
-  payload...))``.  It combines map-side, so a key that holds a third of all
-  rows is reduced inside each input task before the shuffle, unlike a
-  ``row_number`` window that sorts a whole group in one task.  Grouping on a
-  64-bit key hash first keeps its sort cheap.
+  payload...))``, which sorts its rows.  A file split can hold many millions of
+  them, so they are first dealt into partitions of limited size, by key.  Adaptive
+  execution splits the partition of a key that holds a third of all rows; each
+  part is reduced before the parts meet, unlike a ``row_number`` window that
+  sorts a whole group in one task.  Grouping on a 64-bit key hash first keeps
+  the sort cheap.
 * An upsert is one more aggregate over the union of base and update rows,
   keyed like the target table, with the update side ranked first.  One
   shuffle replaces "dedupe base, anti-join, union".
@@ -33,7 +35,9 @@ def latest(df: DataFrame, key: Sequence[str], order: Sequence[str], payload: Seq
     fields sort lowest.  Returns ``key + order + payload`` columns.
     """
     best = F.max(F.struct(*[F.col(c) for c in list(order) + list(payload)])).alias("_best")
-    return df.groupBy(_key_hash(key), *key).agg(best).select(*key, *[F.col("_best." + c).alias(c) for c in list(order) + list(payload)])
+    # Not a grouping column: so the parts of a split key are still brought together afterwards.
+    dealt = df.select(*key, *order, *payload, F.hash(*key).alias("_near")).hint("rebalance", F.col("_near"))
+    return dealt.groupBy(_key_hash(key), *key).agg(best).select(*key, *[F.col("_best." + c).alias(c) for c in list(order) + list(payload)])
 
 
 #: Share of all rows above which a key counts as hot.

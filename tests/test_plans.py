@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridloom.plans import base, harmonize, land, national, network, retime, revisions, topology
+from gridloom.plans import base, harmonize, land, national, network, quality, retime, revisions, topology
 from gridloom.sources.tables import Inputs
 
 
@@ -72,3 +72,13 @@ def test_join_count_does_not_grow_with_the_crosswalk(spark, tables):
         return plan_text(df).count("Join")
 
     assert joins(3) == joins(60)
+
+
+@pytest.mark.parametrize("job", [national.current_national_rows_batch, quality.national_value_outliers, base.current_base_rows])
+def test_lines_are_dealt_into_limited_partitions_before_they_are_sorted(spark, data_dir, job):
+    nodes = plan_text(job(spark, f"{data_dir}/sf0.001")).split("\n")
+    scan = next(i for i, node in enumerate(nodes) if "FileScan parquet" in node)
+    steps = [node for node in reversed(nodes[:scan]) if "Sort" in node or "Exchange" in node]
+    assert "REBALANCE" in steps[0]
+    # A key whose partition was split is reduced in each part before the parts meet.
+    assert "SortAggregate" in steps[2] and "Exchange hashpartitioning" in steps[3]
