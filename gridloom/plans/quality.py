@@ -54,7 +54,7 @@ def national_value_outliers_from(national_rows: DataFrame, fence: float = 3.0, a
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
     stats = cur.groupBy("param").agg(q.alias("q")).select(
         "param", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    rows = cur.join(stats, "param")
+    rows = cur.join(F.broadcast(stats), "param")  # one row per parameter; a shuffle would put all values of one in a task
     iqr = F.col("q3") - F.col("q1")
     share_bad = F.col("param").isin(list(SHARE_PARAMETERS)) & ((F.col("value") < 0) | (F.col("value") > 1))
     far = (F.col("value") < F.col("q1") - F.lit(fence) * iqr) | (F.col("value") > F.col("q3") + F.lit(fence) * iqr)

@@ -82,3 +82,13 @@ def test_lines_are_dealt_into_limited_partitions_before_they_are_sorted(spark, d
     assert "REBALANCE" in steps[0]
     # A key whose partition was split is reduced in each part before the parts meet.
     assert "SortAggregate" in steps[2] and "Exchange hashpartitioning" in steps[3]
+
+
+def test_outliers_are_found_without_a_shuffle_by_parameter(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with values too large to be sent to every task
+    try:
+        text = plan_text(quality.national_value_outliers(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
