@@ -37,7 +37,7 @@ def test_capacity_factor_mean_over_source_timeslices(spark, tables):
             nat("CapacityFactor", "HYD_A", 0.5025, ts="S1D1", line=2),
             nat("CapacityFactor", "HYD_B", 0.4569, ts="WET", line=3),
             nat("CapacityFactor", "HYD_B", None, ts="DRY", line=4),  # null value: dropped
-            nat("CapacityFactor", "HYD_A", 0.9, ts=None, line=5),  # no timeslice: dropped
+            nat("CapacityFactor", "HYD_A", 0.9, ts=None, line=5),  # no timeslice: counts like any other
             nat("CapacityFactor", "OTHER", 0.1, ts="S1D1", line=6),  # unmapped
         ],
         crosswalk=[cw("CRIXX", "PowerPlants", "HYD", ["HYD_A", "HYD_B", "HYD_A"]), cw("CRIXX", "PowerPlants", "EMP", None)],
@@ -46,7 +46,7 @@ def test_capacity_factor_mean_over_source_timeslices(spark, tables):
     out = rows(harmonize.capacity_factor(spark, root))
     hyd = [r for r in out if r[1] == "PWRHYDCRIXX01"]
     assert len(hyd) == 8
-    assert all(r[3] == 2022 and r[4] == pytest.approx((0.5025 + 0.4569) / 2) for r in hyd)
+    assert all(r[3] == 2022 and r[4] == pytest.approx((0.5025 + 0.4569 + 0.9) / 3) for r in hyd)
     assert ("GLOBAL", "PWRCOACRIXX01", "S1D1", 2022, 0.3) in out
 
 
